@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, over the raw tables.
+
+Each statement reads the tables as views named after them and restates the
+query's definition directly, as an independent check of the Spark plans.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
