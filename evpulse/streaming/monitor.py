@@ -156,7 +156,7 @@ def start_alert_counts(samples: DataFrame, rules: list[alerts.AlertRule], sink:
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def _await(*queries: StreamingQuery) -> None:
+def await_all(*queries: StreamingQuery) -> None:
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
@@ -171,14 +171,14 @@ def threshold_alerts_stream(spark: SparkSession, tables_dir: str, state_dir: str
     from evpulse.plans import tables
 
     state = state_dir or run_dir(spark, "alerts_stream")
-    _await(start_alerts(_stream_of_table(spark, tables_dir), tables.rules(spark, tables_dir),
+    await_all(start_alerts(_stream_of_table(spark, tables_dir), tables.rules(spark, tables_dir),
                         f"{state}/alerts", f"{state}/checkpoints/alerts"))
     return spark.read.parquet(f"{state}/alerts")
 
 
 def count_windows_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     state = state_dir or run_dir(spark, "windows_stream")
-    _await(start_count_windows(_stream_of_table(spark, tables_dir), f"{state}/windows",
+    await_all(start_count_windows(_stream_of_table(spark, tables_dir), f"{state}/windows",
                                f"{state}/checkpoints/windows"))
     return spark.read.schema(COUNT_WINDOW_SCHEMA).parquet(f"{state}/windows")
 
@@ -186,7 +186,7 @@ def count_windows_stream(spark: SparkSession, tables_dir: str, state_dir: str |
 def time_windows_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                         lateness: str = "10 seconds") -> DataFrame:
     state = state_dir or run_dir(spark, "time_windows_stream")
-    _await(start_time_windows(_stream_of_table(spark, tables_dir, lateness), f"{state}/windows",
+    await_all(start_time_windows(_stream_of_table(spark, tables_dir, lateness), f"{state}/windows",
                               f"{state}/checkpoints/windows"))
     return spark.read.parquet(f"{state}/windows")
 
@@ -195,7 +195,7 @@ def alert_counts_stream(spark: SparkSession, tables_dir: str, state_dir: str | N
     from evpulse.plans import tables
 
     state = state_dir or run_dir(spark, "alert_counts_stream")
-    _await(start_alert_counts(_stream_of_table(spark, tables_dir), tables.rules(spark, tables_dir),
+    await_all(start_alert_counts(_stream_of_table(spark, tables_dir), tables.rules(spark, tables_dir),
                               f"{state}/counts", f"{state}/checkpoints/counts"))
     return spark.read.parquet(f"{state}/counts")
 
@@ -208,7 +208,7 @@ def monitor_job(spark: SparkSession, tables_dir: str, state_dir: str | None = No
     rules = tables.rules(spark, tables_dir)
     qa = start_alerts(_stream_of_table(spark, tables_dir), rules, f"{state}/alerts", f"{state}/checkpoints/alerts")
     qw = start_count_windows(_stream_of_table(spark, tables_dir), f"{state}/windows", f"{state}/checkpoints/windows")
-    _await(qa, qw)
+    await_all(qa, qw)
     a = spark.read.parquet(f"{state}/alerts")
     w = spark.read.schema(COUNT_WINDOW_SCHEMA).parquet(f"{state}/windows")
     return windows.monitor_summary(w, a)
