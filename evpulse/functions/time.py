@@ -12,30 +12,31 @@ from evpulse.functions.numeric import col
 TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,3})?$"
 
 
+# Characters trimmed from both ends of the text before parsing.
+_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_space(c: str | Column) -> Column:
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return F.trim(col(c), F.lit(_SPACE))
 
 
 def parse_timestamp(c: str | Column) -> Column:
     """Parse telemetry time text as a UTC timestamp; anything else is null.
 
     The text must match the pattern and be a real calendar time (month 13 or
-    February 30 give null). The result is independent of the session time zone.
+    February 30 give null). One regular expression checks the shape; the fields
+    sit at fixed positions and are cut with ``substr``. The result is independent
+    of the session time zone.
     """
     s = strip_space(c)
-    part = [F.regexp_extract(s, TIMESTAMP_PATTERN, i) for i in range(1, 8)]
-    seconds = part[5].cast("decimal(9,6)") + F.coalesce(
-        F.when(part[6] != "", part[6].cast("decimal(9,6)")), F.lit(0).cast("decimal(9,6)")
-    )
-    made = F.try_make_timestamp(
-        part[0].cast("int"),
-        part[1].cast("int"),
-        part[2].cast("int"),
-        part[3].cast("int"),
-        part[4].cast("int"),
-        seconds,
-        F.lit("UTC"),
-    )
+
+    def part(pos: int, n: int) -> Column:
+        return F.substring(s, pos, n).cast("int")
+
+    frac = F.substring(s, 20, 4)
+    seconds = F.substring(s, 18, 2).cast("decimal(9,6)") + F.when(frac != "", frac.cast("decimal(9,6)")).otherwise(
+        F.lit(0).cast("decimal(9,6)"))
+    made = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds, F.lit("UTC"))
     return F.when(s.rlike(TIMESTAMP_PATTERN), made)
 
 

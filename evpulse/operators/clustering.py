@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,9 @@ from pyspark.sql import functions as F
 from evpulse.config import CLUSTERS, ClusterSettings
 
 
+POINTS_PER_PARTITION = 200_000
+
+
 def _distance(centre: list[float], features: tuple[str, ...]) -> Column:
     return F.sqrt(sum(((F.col(c) - F.lit(float(x))) ** 2 for c, x in zip(features, centre)), F.lit(0.0)))
 
@@ -26,17 +31,25 @@ def vehicle_clusters(scaled: DataFrame, s: ClusterSettings = CLUSTERS) -> DataFr
     points = scaled.select("vehicle_id", *feats).persist()
     n = points.count()
     k = min(s.k, n)
+    # One k-means iteration is a job per restart over this table; size its partitions to
+    # the number of vehicles so that small fleets do not pay for empty tasks.
+    points = points.repartition(max(1, -(-n // POINTS_PER_PARTITION))).persist()
     if k <= 1:
         one = points.select("vehicle_id", *feats, F.lit(0).alias("cluster"))
     else:
-        assembled = VectorAssembler(inputCols=list(feats), outputCol="_features").transform(points)
-        best = None
-        for i in range(s.restarts):
+        assembled = VectorAssembler(inputCols=list(feats), outputCol="_features").transform(points).persist()
+
+        def fit(i: int):
             model = KMeans(k=k, seed=s.seed + i, maxIter=s.max_iter, tol=1e-9, featuresCol="_features",
                            predictionCol="_cluster", initMode="k-means||").fit(assembled)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0] - 1e-12:
-                best = (cost, model)
+            return model.summary.trainingCost, i, model
+
+        # Restarts are independent small jobs over the per-vehicle table; submitting them
+        # together lets the scheduler run them side by side. The lowest cost wins, ties by seed.
+        with ThreadPoolExecutor(max_workers=min(s.restarts, 8)) as pool:
+            fits = list(pool.map(fit, range(s.restarts)))
+        best = min(fits, key=lambda f: (f[0], f[1]))
+        best = (best[0], best[2])
         model = best[1]
         centres = [list(map(float, c)) for c in model.clusterCenters()]
         order = sorted(range(len(centres)), key=lambda i: centres[i])

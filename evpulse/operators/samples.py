@@ -37,8 +37,10 @@ def valid_samples(raw: DataFrame) -> DataFrame:
 
     The repeat removal is a hash aggregate with a map-side partial step, so even a
     frame re-sent millions of times is reduced on the map side before the shuffle.
+    Invalid times are dropped after it, which keeps the time parsed once per row
+    (a filter below the projection would evaluate the parse twice).
     """
-    return normalise(raw).where(F.col("ts").isNotNull()).dropDuplicates(list(TELEMETRY_COLUMNS))
+    return normalise(raw).dropDuplicates(list(TELEMETRY_COLUMNS)).where(F.col("ts").isNotNull())
 
 
 def with_seq(samples: DataFrame, keys: tuple[str, ...] = ("vehicle_id",)) -> DataFrame:
