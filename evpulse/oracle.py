@@ -1,9 +1,219 @@
 """Reference SQL (DuckDB dialect) stating what some queries return, over the raw tables.
 
 Each statement reads the tables as views named after them and restates the
-query's definition directly, as an independent check of the Spark plans.
+query's definition directly: valid samples (time text of the accepted shape and a
+real calendar time, NaN read as null, exact repeats once), rounding half to even
+at two decimals on ``x * 100``, and means of exact decimal sums.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+_SIGNALS = (
+    "speed", "throttle", "brake", "steering_angle", "battery_soc", "battery_voltage", "battery_current",
+    "battery_temperature", "motor_temperature", "motor_rpm", "motor_torque", "cabin_temperature", "ac_power",
+)
+_DOUBLES = _SIGNALS + ("latitude", "longitude")
+_COLUMNS = ("timestamp", "vehicle_id") + _SIGNALS + ("charging_status", "latitude", "longitude", "driving_profile")
+
+
+def _nan_free() -> str:
+    return ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" if c in _DOUBLES else c for c in _COLUMNS)
+
+
+# Valid samples as a CTE named ``valid`` with the parsed time ``ts``.
+VALID_SAMPLES = f"""
+clean AS (SELECT DISTINCT {_nan_free()} FROM telemetry),
+parsed AS (
+  SELECT *, trim(timestamp) AS _s FROM clean
+),
+timed AS (
+  SELECT * EXCLUDE (_s),
+    CASE WHEN regexp_full_match(_s, '\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,3}})?')
+         THEN try_strptime(substr(_s, 1, 10) || ' ' || substr(_s, 12, 8) || '.' || rpad(substr(_s, 21), 3, '0'),
+                           '%Y-%m-%d %H:%M:%S.%g')
+    END AS ts
+  FROM parsed
+),
+valid AS (SELECT * FROM timed WHERE ts IS NOT NULL)"""
+
+
+def r2(x: str) -> str:
+    return f"(round_even(({x}) * 100, 0) / 100)"
+
+
+def mean(x: str) -> str:
+    return f"(sum(CAST({x} AS DECIMAL(30,6)))::DOUBLE / count({x}))"
+
+
+def _clamp(x: str) -> str:
+    return f"least(100.0, greatest(0.0, {x}))"
+
+
+DATA_OVERVIEW = f"""
+WITH {VALID_SAMPLES}
+SELECT count(*) AS records, count(DISTINCT vehicle_id) AS vehicles, min(ts) AS start_time, max(ts) AS end_time,
+""" + ",\n".join(
+    f"{r2(mean(c))} AS {n}_avg, {r2(f'max({c})')} AS {n}_max, {r2(f'min({c})')} AS {n}_min"
+    for n, c in (("speed", "speed"), ("soc", "battery_soc"), ("battery_temp", "battery_temperature"),
+                 ("motor_temp", "motor_temperature"), ("throttle", "throttle"), ("brake", "brake"))
+) + "\nFROM valid"
+
+RECORD_COUNTS = f"""
+WITH {VALID_SAMPLES}
+SELECT 'vehicle_id' AS dimension, vehicle_id AS value, count(*) AS n FROM valid GROUP BY vehicle_id
+UNION ALL
+SELECT 'driving_profile', driving_profile, count(*) FROM valid GROUP BY driving_profile
+"""
+
+_HEALTH_INPUTS = f"""
+inputs AS (
+  SELECT vehicle_id,
+    {mean('motor_temperature')} AS avg_motor_temp, max(motor_temperature) AS max_motor_temp,
+    {mean('battery_temperature')} AS avg_battery_temp, max(battery_temperature) AS max_battery_temp,
+    {mean('battery_voltage')} AS avg_voltage, min(battery_voltage) AS min_voltage, max(battery_voltage) AS max_voltage,
+    {mean('throttle')} AS avg_throttle, max(throttle) AS max_throttle, {mean('brake')} AS avg_brake,
+    {mean('speed')} AS avg_speed
+  FROM valid GROUP BY vehicle_id
+),
+raw_scores AS (
+  SELECT *,
+    {_clamp('''CASE WHEN avg_motor_temp <= 120 THEN 100 - avg_motor_temp / 120 * 20
+         WHEN avg_motor_temp <= 150 THEN 80 - (avg_motor_temp - 120) / 30 * 30
+         ELSE 50 - least(50.0, (avg_motor_temp - 150) / 30 * 50) END''')} AS motor_raw,
+    {_clamp('''0.6 * (CASE WHEN avg_battery_temp <= 45 THEN 100 - avg_battery_temp / 45 * 15
+               WHEN avg_battery_temp <= 55 THEN 85 - (avg_battery_temp - 45) / 10 * 35
+               ELSE 50 - least(50.0, (avg_battery_temp - 55) / 5 * 50) END)
+      + 0.4 * greatest(0.0, 100 - abs(avg_voltage - 350) / 50 * 30
+               - CASE WHEN min_voltage < 280 THEN 20 ELSE 0 END - CASE WHEN max_voltage > 420 THEN 20 ELSE 0 END)''')}
+      AS battery_raw,
+    {_clamp('0.5 * (100 - (max_throttle * 0.3 + avg_brake * 0.2)) + 0.5 * (100 - least(30.0, avg_speed / 5))')}
+      AS operation_raw
+  FROM inputs
+),
+rounded AS (
+  SELECT *, {r2('motor_raw')} AS motor_score, {r2('battery_raw')} AS battery_score,
+    {r2('operation_raw')} AS operation_score
+  FROM raw_scores
+),
+overall AS (
+  SELECT *, (0.30 * motor_score + 0.55 * battery_score + 0.15 * operation_score) / 1.0 AS overall_raw FROM rounded
+)"""
+
+
+def _level(x: str) -> str:
+    return (f"CASE WHEN {x} >= 90 THEN 'excellent' WHEN {x} >= 80 THEN 'good' WHEN {x} >= 60 THEN 'normal' "
+            f"WHEN {x} >= 40 THEN 'warning' ELSE 'critical' END")
+
+
+HEALTH_SCORES = f"""
+WITH {VALID_SAMPLES},
+{_HEALTH_INPUTS}
+SELECT vehicle_id, motor_score, battery_score, operation_score, {r2('overall_raw')} AS overall_score,
+  {_level('motor_raw')} AS motor_level, {_level('battery_raw')} AS battery_level,
+  {_level('operation_raw')} AS operation_level, {_level('overall_raw')} AS overall_level
+FROM overall
+"""
+
+FLEET_HEALTH_KPIS = f"""
+WITH {VALID_SAMPLES},
+{_HEALTH_INPUTS},
+scores AS (SELECT {r2('overall_raw')} AS overall_score FROM overall)
+SELECT count(*) AS vehicles, {r2(mean('overall_score'))} AS mean_score, min(overall_score) AS min_score,
+  max(overall_score) AS max_score, count(*) FILTER (WHERE overall_score >= 80) AS good_or_better,
+  count(*) FILTER (WHERE overall_score < 60) AS below_normal
+FROM scores
+"""
+
+_ALERTS = f"""
+rules AS (
+  SELECT * FROM alert_rules
+  WHERE enabled AND signal IN ({", ".join(f"'{c}'" for c in _COLUMNS)}) AND comparison IN ('>', '<')
+),
+signal_values AS (
+  SELECT v.ts, v.vehicle_id, s.signal, s.value
+  FROM valid v, LATERAL (VALUES {", ".join(f"('{c}', v.{c})" for c in _SIGNALS)}) AS s(signal, value)
+),
+alerts AS (
+  SELECT sv.ts AS timestamp, sv.vehicle_id, r.alert_type, r.alert_name, r.severity, sv.value, r.threshold, r.unit,
+    r.rule_order,
+    r.alert_name || ': ' || printf('%.1f', round_even(sv.value * 10, 0) / 10) || ' ' || r.unit
+      || ' (limit ' || printf('%.1f', r.threshold) || ' ' || r.unit || ')' AS message
+  FROM signal_values sv JOIN rules r ON r.signal = sv.signal
+  WHERE (r.comparison = '>' AND sv.value > r.threshold) OR (r.comparison = '<' AND sv.value < r.threshold)
+)"""
+
+THRESHOLD_ALERTS = f"""
+WITH {VALID_SAMPLES},
+{_ALERTS}
+SELECT * FROM alerts
+"""
+
+ALERT_STATISTICS = f"""
+WITH {VALID_SAMPLES},
+{_ALERTS}
+SELECT 'total' AS dimension, 'all' AS value, count(*) AS n FROM alerts
+UNION ALL SELECT 'severity', severity, count(*) FROM alerts GROUP BY severity
+UNION ALL SELECT 'alert_type', alert_type, count(*) FROM alerts GROUP BY alert_type
+"""
+
+_ORDER = ", ".join(["ts"] + [f"{c} ASC NULLS FIRST" for c in _COLUMNS if c != "vehicle_id"])
+
+SAMPLE_INDEX = f"""
+WITH {VALID_SAMPLES}
+SELECT vehicle_id, row_number() OVER (PARTITION BY vehicle_id ORDER BY {_ORDER}) - 1 AS seq, ts FROM valid
+"""
+
+COUNT_WINDOWS = f"""
+WITH {VALID_SAMPLES},
+indexed AS (SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY {_ORDER}) - 1 AS seq FROM valid),
+counts AS (SELECT vehicle_id, count(*) AS n FROM indexed GROUP BY vehicle_id),
+windows AS (
+  SELECT c.vehicle_id, w.k AS window_id FROM counts c, range(0, greatest(0, (c.n - 100) // 50 + 1)) AS w(k)
+)
+SELECT w.vehicle_id, w.window_id, min(i.ts) AS window_start, max(i.ts) AS window_end, count(*) AS record_count,
+  {r2(mean('i.motor_temperature'))} AS avg_motor_temp, {r2('max(i.motor_temperature)')} AS max_motor_temp,
+  {r2(mean('i.battery_temperature'))} AS avg_battery_temp, {r2('max(i.battery_temperature)')} AS max_battery_temp,
+  {r2(mean('i.battery_voltage'))} AS avg_battery_voltage, {r2('min(i.battery_voltage)')} AS min_battery_voltage,
+  {r2('max(i.battery_voltage)')} AS max_battery_voltage, {r2('stddev_pop(i.battery_voltage)')} AS voltage_std,
+  {r2(mean('i.battery_current'))} AS avg_battery_current, {r2('max(i.battery_current)')} AS max_battery_current,
+  {r2(mean('i.speed'))} AS avg_speed, {r2(mean('i.throttle'))} AS avg_throttle, {r2(mean('i.brake'))} AS avg_brake
+FROM windows w JOIN indexed i ON i.vehicle_id = w.vehicle_id AND i.seq >= w.window_id * 50
+  AND i.seq < w.window_id * 50 + 100
+GROUP BY w.vehicle_id, w.window_id
+"""
+
+LATEST_SNAPSHOT_READ = """
+SELECT path, size_bytes, modified_at FROM snapshot_files
+WHERE regexp_full_match(regexp_extract(path, '([^/]*)$', 1), 'ev_can_data_.*\\.csv')
+ORDER BY path DESC LIMIT 1
+"""
+
+HEALTH_TREND = """
+WITH reports AS (SELECT DISTINCT * FROM health_log WHERE overall_score IS NOT NULL),
+agg AS (
+  SELECT vehicle_id, count(*) AS report_count,
+    arg_min(overall_score, (report_time, overall_score)) AS first_score,
+    arg_max(overall_score, (report_time, overall_score)) AS last_score,
+    sum(CAST(overall_score AS DECIMAL(30,6)))::DOUBLE / count(*) AS mean_score
+  FROM reports GROUP BY vehicle_id HAVING count(*) >= 2
+)
+SELECT vehicle_id, report_count, first_score, last_score,
+  round_even((last_score - first_score) * 100, 0) / 100 AS score_change,
+  CASE WHEN round_even((last_score - first_score) * 100, 0) / 100 > 5 THEN 'improving'
+       WHEN round_even((last_score - first_score) * 100, 0) / 100 < -5 THEN 'declining' ELSE 'stable' END AS trend,
+  round_even(mean_score * 100, 0) / 100 AS average_score
+FROM agg
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "data_overview": DATA_OVERVIEW,
+    "record_counts": RECORD_COUNTS,
+    "health_scores": HEALTH_SCORES,
+    "fleet_health_kpis": FLEET_HEALTH_KPIS,
+    "threshold_alerts": THRESHOLD_ALERTS,
+    "alert_statistics": ALERT_STATISTICS,
+    "sample_index": SAMPLE_INDEX,
+    "count_windows": COUNT_WINDOWS,
+    "latest_snapshot_read": LATEST_SNAPSHOT_READ,
+    "health_trend": HEALTH_TREND,
+}
