@@ -55,29 +55,28 @@ def _stat(fn, v: np.ndarray) -> float | None:
     return None if v.size == 0 else float(fn(v))
 
 
-def _window_row(vehicle: str, wid: int, rows: list[list]) -> dict:
-    ts = [r[0] for r in rows]
-    cols = {name: np.array([np.nan if r[i + 1] is None else r[i + 1] for r in rows], dtype="float64")
-            for i, name in enumerate(_MEASURE_INPUTS)}
-    mt, bt, bv, bc = (cols[c] for c in _MEASURE_INPUTS[:4])
-    out = {
+def _window_row(vehicle: str, wid: int, ts: np.ndarray, vals: np.ndarray) -> dict:
+    """Measures of one full window: ``ts`` in microseconds, ``vals`` one column per measure input."""
+    col = {name: vals[:, i] for i, name in enumerate(_MEASURE_INPUTS)}
+    mt, bt, bv, bc = (col[c] for c in _MEASURE_INPUTS[:4])
+    return {
         "vehicle_id": vehicle, "window_id": wid,
-        "window_start": pd.Timestamp(ts[0], unit="us", tz="UTC"),
-        "window_end": pd.Timestamp(ts[-1], unit="us", tz="UTC"),
-        "record_count": len(rows),
+        "window_start": pd.Timestamp(int(ts[0]), unit="us", tz="UTC"),
+        "window_end": pd.Timestamp(int(ts[-1]), unit="us", tz="UTC"),
+        "record_count": len(ts),
         "avg_motor_temp": _r2(_exact_mean(mt)), "max_motor_temp": _r2(_stat(np.max, mt)),
         "avg_battery_temp": _r2(_exact_mean(bt)), "max_battery_temp": _r2(_stat(np.max, bt)),
         "avg_battery_voltage": _r2(_exact_mean(bv)), "min_battery_voltage": _r2(_stat(np.min, bv)),
         "max_battery_voltage": _r2(_stat(np.max, bv)), "voltage_std": _r2(_stat(lambda a: np.std(a, ddof=0), bv)),
         "avg_battery_current": _r2(_exact_mean(bc)), "max_battery_current": _r2(_stat(np.max, bc)),
-        "avg_speed": _r2(_exact_mean(cols["speed"])), "avg_throttle": _r2(_exact_mean(cols["throttle"])),
-        "avg_brake": _r2(_exact_mean(cols["brake"])),
+        "avg_speed": _r2(_exact_mean(col["speed"])), "avg_throttle": _r2(_exact_mean(col["throttle"])),
+        "avg_brake": _r2(_exact_mean(col["brake"])),
     }
-    return out
 
 
-def _row_key(row: pd.Series) -> str:
-    return json.dumps([None if pd.isna(row[c]) else row[c] for c in _TIE], default=str)
+def _row_keys(pdf: pd.DataFrame) -> pd.Series:
+    """A text key per row over the raw columns, to recognise a repeat of an accepted sample."""
+    return pdf[_TIE].astype(str).agg("|".join, axis=1)
 
 
 def _make_window_fn(size: int, slide: int):
@@ -86,28 +85,37 @@ def _make_window_fn(size: int, slide: int):
         if state.exists:
             last_ts, last_keys, buffer, next_id = state.get
             last_keys = set(json.loads(last_keys))
-            buffer = json.loads(buffer)
+            held = np.array(json.loads(buffer), dtype="float64").reshape(-1, 1 + len(_MEASURE_INPUTS))
         else:
-            last_ts, last_keys, buffer, next_id = None, set(), [], 0
+            last_ts, last_keys, next_id = None, set(), 0
+            held = np.empty((0, 1 + len(_MEASURE_INPUTS)))
         pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.assign(_us=pdf["ts"].astype("int64") // 1000 if pdf["ts"].dtype.kind == "M"
-                         else pdf["ts"].map(lambda t: int(pd.Timestamp(t).value // 1000)))
+        us = pdf["ts"].astype("datetime64[us, UTC]").astype("int64") if pdf["ts"].dtype.kind == "M" else \
+            pd.to_datetime(pdf["ts"], utc=True).astype("datetime64[us, UTC]").astype("int64")
+        pdf = pdf.assign(_us=us.to_numpy(), _key=_row_keys(pdf))
         pdf = pdf.sort_values(["_us", *_TIE], na_position="first", kind="mergesort")
+        pdf = pdf.drop_duplicates(["_us", "_key"])
+        if last_ts is not None:
+            stale = (pdf["_us"] < last_ts) | ((pdf["_us"] == last_ts) & pdf["_key"].isin(last_keys))
+            pdf = pdf[~stale]
+        if len(pdf):
+            newest = int(pdf["_us"].iloc[-1])
+            at_newest = set(pdf.loc[pdf["_us"] == newest, "_key"])
+            last_keys = (last_keys | at_newest) if newest == last_ts else at_newest
+            last_ts = newest
+            fresh = np.column_stack([pdf["_us"].to_numpy(dtype="float64")]
+                                    + [pdf[c].to_numpy(dtype="float64", na_value=np.nan) for c in _MEASURE_INPUTS])
+            held = np.vstack([held, fresh])
         emitted = []
-        for _, row in pdf.iterrows():
-            us = int(row["_us"])
-            rk = _row_key(row)
-            if last_ts is not None and (us < last_ts or (us == last_ts and rk in last_keys)):
-                continue
-            if last_ts is None or us > last_ts:
-                last_ts, last_keys = us, set()
-            last_keys.add(rk)
-            buffer.append([us] + [None if pd.isna(row[c]) else float(row[c]) for c in _MEASURE_INPUTS])
-            if len(buffer) >= size:
-                emitted.append(_window_row(vehicle, next_id, buffer[:size]))
-                next_id += 1
-                buffer = buffer[slide:]
-        state.update((last_ts, json.dumps(sorted(last_keys)), json.dumps(buffer), next_id))
+        start = 0
+        while len(held) - start >= size:
+            window = held[start:start + size]
+            emitted.append(_window_row(vehicle, next_id, window[:, 0].astype("int64"), window[:, 1:]))
+            next_id += 1
+            start += slide
+        held = held[start:]
+        rest = [[None if np.isnan(x) else float(x) for x in row] for row in held.tolist()]
+        state.update((last_ts, json.dumps(sorted(last_keys)), json.dumps(rest), next_id))
         if emitted:
             out = pd.DataFrame(emitted)
             yield out[[f.name for f in COUNT_WINDOW_SCHEMA.fields]]
