@@ -74,6 +74,14 @@ def _window_row(vehicle: str, wid: int, ts: np.ndarray, vals: np.ndarray) -> dic
     }
 
 
+def _micros(ts: pd.Series) -> np.ndarray:
+    """Microseconds since the epoch. Spark passes timestamps without a zone, in the
+    session time zone, which the monitor requires to be UTC."""
+    t = pd.to_datetime(ts)
+    t = t.dt.tz_localize("UTC") if t.dt.tz is None else t.dt.tz_convert("UTC")
+    return t.astype("datetime64[us, UTC]").astype("int64").to_numpy()
+
+
 def _row_keys(pdf: pd.DataFrame) -> pd.Series:
     """A text key per row over the raw columns, to recognise a repeat of an accepted sample."""
     return pdf[_TIE].astype(str).agg("|".join, axis=1)
@@ -90,9 +98,7 @@ def _make_window_fn(size: int, slide: int):
             last_ts, last_keys, next_id = None, set(), 0
             held = np.empty((0, 1 + len(_MEASURE_INPUTS)))
         pdf = pd.concat(list(batches), ignore_index=True)
-        us = pdf["ts"].astype("datetime64[us, UTC]").astype("int64") if pdf["ts"].dtype.kind == "M" else \
-            pd.to_datetime(pdf["ts"], utc=True).astype("datetime64[us, UTC]").astype("int64")
-        pdf = pdf.assign(_us=us.to_numpy(), _key=_row_keys(pdf))
+        pdf = pdf.assign(_us=_micros(pdf["ts"]), _key=_row_keys(pdf))
         pdf = pdf.sort_values(["_us", *_TIE], na_position="first", kind="mergesort")
         pdf = pdf.drop_duplicates(["_us", "_key"])
         if last_ts is not None:
