@@ -23,21 +23,14 @@ def strip_space(c: str | Column) -> Column:
 def parse_timestamp(c: str | Column) -> Column:
     """Parse telemetry time text as a UTC timestamp; anything else is null.
 
-    The text must match the pattern and be a real calendar time (month 13 or
-    February 30 give null). One regular expression checks the shape; the fields
-    sit at fixed positions and are cut with ``substr``. The result is independent
-    of the session time zone.
+    The text must match the pattern and be a real calendar time (month 13,
+    February 30 or second 60 give null). One regular expression checks the shape;
+    the text with a ``Z`` zone suffix is then cast to a timestamp, which uses
+    Spark's built-in timestamp parser and makes the result independent of the
+    session time zone.
     """
     s = strip_space(c)
-
-    def part(pos: int, n: int) -> Column:
-        return F.substring(s, pos, n).cast("int")
-
-    frac = F.substring(s, 20, 4)
-    seconds = F.substring(s, 18, 2).cast("decimal(9,6)") + F.when(frac != "", frac.cast("decimal(9,6)")).otherwise(
-        F.lit(0).cast("decimal(9,6)"))
-    made = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds, F.lit("UTC"))
-    return F.when(s.rlike(TIMESTAMP_PATTERN), made)
+    return F.when(s.rlike(TIMESTAMP_PATTERN), F.concat(s, F.lit("Z")).try_cast("timestamp"))
 
 
 def _unix_days(ts: str | Column) -> Column:

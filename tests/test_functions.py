@@ -29,10 +29,22 @@ def test_exact_average_is_split_independent(spark):
 def test_timestamp_parsing(spark):
     rows = [("2024-03-01 00:00:00.1",), ("2024-03-01T01:02:03.45",), (" 2024-03-01 01:02:03 ",),
             ("2024-13-45 25:61:00.000",), ("2024-02-30 00:00:00",), ("N/A",), ("",), (None,),
-            ("1970-01-01 00:00:00.000",), ("2024-03-01 00:00:00.1234",)]
+            ("1970-01-01 00:00:00.000",), ("2024-03-01 00:00:00.1234",), ("2024-03-01 10:00:60",),
+            ("2024-02-29 23:59:59.999",), ("2023-02-29 00:00:00",), ("2024-03-01 10:00:00Z",)]
     got = one(spark, time.parse_timestamp("s").cast("string"), "s string", rows)
     assert got == ["2024-03-01 00:00:00.1", "2024-03-01 01:02:03.45", "2024-03-01 01:02:03",
-                   None, None, None, None, None, "1970-01-01 00:00:00", None]
+                   None, None, None, None, None, "1970-01-01 00:00:00", None, None,
+                   "2024-02-29 23:59:59.999", None, None]
+
+
+def test_timestamp_parsing_ignores_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2024-03-10 07:30:00",)], "s string")
+        micros = df.select(F.unix_micros(time.parse_timestamp("s"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert micros == 1710055800 * 1_000_000
 
 
 def test_time_period_bounds(spark):
