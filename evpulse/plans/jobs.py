@@ -64,26 +64,24 @@ def telemetry_quality(spark: SparkSession, tables_dir: str, block_rows: int = SA
     so no task holds a whole vehicle.
     """
     raw = read_telemetry_in_file_order(spark, tables.table_path(tables_dir, "telemetry"))
-    files = raw.select("_file").distinct().withColumn(
-        "_file_no", F.dense_rank().over(Window.orderBy("_file")) - 1)
     cols = [nan_to_null(c).alias(c) if c in DOUBLE_COLUMNS else F.col(c) for c in TELEMETRY_COLUMNS]
-    norm = raw.join(F.broadcast(files), "_file").select(
-        *cols, parse_timestamp("timestamp").alias("ts"),
-        (F.col("_file_no") * F.lit(1 << 40) + F.col("_row")).alias("_pos"))
+    norm = raw.select(*cols, parse_timestamp("timestamp").alias("ts"),
+                      F.struct("_file", "_row").alias("_pos"))
 
     per_vehicle = norm.groupBy("vehicle_id").agg(
         F.count("*").alias("rows"), F.count_if(F.col("ts").isNull()).alias("bad_timestamp"))
     distinct_rows = norm.groupBy(*TELEMETRY_COLUMNS).agg(F.min("_pos").alias("_pos"), F.first("ts").alias("ts"))
     distinct_counts = distinct_rows.groupBy("vehicle_id").agg(F.count("*").alias("_distinct"))
 
-    valid = distinct_rows.where(F.col("ts").isNotNull())
-    blk = F.floor(F.col("_pos") / block_rows)
-    valid = valid.withColumn("_blk", blk)
-    block_max = valid.groupBy("vehicle_id", "_blk").agg(F.max("ts").alias("_bmax"))
-    earlier = Window.partitionBy("vehicle_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    block_max = block_max.select("vehicle_id", "_blk", F.max("_bmax").over(earlier).alias("_carry"))
-    inside = Window.partitionBy("vehicle_id", "_blk").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = valid.withColumn("_prev", F.max("ts").over(inside)).join(block_max, ["vehicle_id", "_blk"])
+    # A block is a run of block_rows positions within one file; files follow in name order.
+    valid = distinct_rows.where(F.col("ts").isNotNull()).select(
+        "*", F.col("_pos._file").alias("_file"), F.floor(F.col("_pos._row") / block_rows).alias("_blk"))
+    block_max = valid.groupBy("vehicle_id", "_file", "_blk").agg(F.max("ts").alias("_bmax"))
+    earlier = Window.partitionBy("vehicle_id").orderBy("_file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
+    block_max = block_max.select("vehicle_id", "_file", "_blk", F.max("_bmax").over(earlier).alias("_carry"))
+    inside = Window.partitionBy("vehicle_id", "_file", "_blk").orderBy("_pos").rowsBetween(
+        Window.unboundedPreceding, -1)
+    flagged = valid.withColumn("_prev", F.max("ts").over(inside)).join(block_max, ["vehicle_id", "_file", "_blk"])
     prev_max = F.greatest("_prev", "_carry")
     null_signal = F.greatest(*[F.col(c).isNull() for c in SIGNAL_COLUMNS])
     out_of_range = (

@@ -175,3 +175,43 @@ def test_harvest_job_over_table(spark, scratch, batches):
     responses.write.parquet(os.path.join(tables_dir, "catalog_responses.parquet"))
     got = jobs.catalog_harvest_job(spark, tables_dir, os.path.join(scratch, f"s{batches}"), batches=batches)
     assert got.count() == catalog.catalog_dedup(catalog.catalog_normalize(responses)).count()
+
+
+def _late_rows_by_brute_force(rows_in_file_order: list[dict]) -> dict[str, int]:
+    """Late distinct rows per vehicle, walking rows in file order."""
+    seen, latest, late = set(), {}, {}
+    for r in rows_in_file_order:
+        key = tuple(r.get(c) for c in sorted(r))
+        v = r["vehicle_id"]
+        late.setdefault(v, 0)
+        if key in seen:
+            continue
+        seen.add(key)
+        try:
+            ts = datetime.strptime(r["timestamp"], "%Y-%m-%d %H:%M:%S.%f")
+        except (TypeError, ValueError):
+            continue
+        if v in latest and ts < latest[v]:
+            late[v] += 1
+        latest[v] = max(latest.get(v, ts), ts)
+    return late
+
+
+def test_quality_late_rows_across_files(spark, scratch):
+    first = [sample("EV-1", i) for i in range(0, 40, 2)] + [sample("EV-2", i) for i in range(12)]
+    second = [sample("EV-1", i) for i in range(1, 40, 2)] + [sample("EV-1", 45), sample("EV-2", 3),
+                                                            sample("EV-2", 30, timestamp="N/A")]
+    path = os.path.join(scratch, "tables", "telemetry.parquet")
+    frame(spark, first).coalesce(1).write.parquet(path)
+    frame(spark, second).coalesce(1).write.mode("append").parquet(path)
+    # File order is name order; read each file back in row order for the brute force.
+    names = sorted(f for f in os.listdir(path) if f.endswith(".parquet"))
+    ordered = []
+    for name in names:
+        part = spark.read.parquet(os.path.join(path, name)).select("*", F.col("_metadata.row_index").alias("_i"))
+        ordered += [{k: v for k, v in r.asDict().items() if k != "_i"} for r in part.orderBy("_i").collect()]
+    want = _late_rows_by_brute_force(ordered)
+    got = {r["vehicle_id"]: r["late_rows"]
+           for r in jobs.telemetry_quality(spark, os.path.join(scratch, "tables"), block_rows=4).collect()}
+    assert got == want
+    assert sum(want.values()) > 0
