@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from evpulse.operators import alerts, health, overview, profiles, samples, segments, windows
 from evpulse.plans import profiles as profile_plans
 from evpulse.plans import tables
+from evpulse.plans.sql import SIGNALS, VALID_SAMPLES, mean, r2
 
 
 def data_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,3 +97,33 @@ def fleet_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) of the queries above, compared with them by the tests.
+
+DATA_OVERVIEW_SQL = f"""
+WITH {VALID_SAMPLES}
+SELECT count(*) AS records, count(DISTINCT vehicle_id) AS vehicles, min(ts) AS start_time, max(ts) AS end_time,
+""" + ",\n".join(
+    f"{r2(mean(c))} AS {n}_avg, {r2(f'max({c})')} AS {n}_max, {r2(f'min({c})')} AS {n}_min"
+    for n, c in (("speed", "speed"), ("soc", "battery_soc"), ("battery_temp", "battery_temperature"),
+                 ("motor_temp", "motor_temperature"), ("throttle", "throttle"), ("brake", "brake"))
+) + "\nFROM valid"
+
+
+RECORD_COUNTS_SQL = f"""
+WITH {VALID_SAMPLES}
+SELECT 'vehicle_id' AS dimension, vehicle_id AS value, count(*) AS n FROM valid GROUP BY vehicle_id
+UNION ALL
+SELECT 'driving_profile', driving_profile, count(*) FROM valid GROUP BY driving_profile
+"""
+
+
+SIGNAL_SUMMARY_SQL = f"""
+WITH {VALID_SAMPLES}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS signal, count({c}) AS count, {r2(mean(c))} AS mean, {r2(f'stddev_samp({c})')} AS std, "
+    f"{r2(f'min({c})')} AS min, {r2(f'quantile_cont({c}, 0.25)')} AS p25, {r2(f'quantile_cont({c}, 0.5)')} AS p50, "
+    f"{r2(f'quantile_cont({c}, 0.75)')} AS p75, {r2(f'max({c})')} AS max FROM valid"
+    for c in SIGNALS
+)

@@ -9,6 +9,7 @@ from evpulse.operators import health
 from evpulse.plans import tables
 from evpulse.sources import health_log as log_source
 from evpulse.sources import store
+from evpulse.plans.sql import HEALTH_INPUTS, VALID_SAMPLES, level, mean, r2
 
 
 def health_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,3 +110,44 @@ def health_history_upsert(spark: SparkSession, tables_dir: str, state_dir: str |
     state = state_dir or run_dir(spark, "health_history")
     upsert_health_history(spark, tables.health_log(spark, tables_dir), state)
     return current_health(spark, state)
+
+
+# Reference SQL (DuckDB) of the queries above, compared with them by the tests.
+
+HEALTH_SCORES_SQL = f"""
+WITH {VALID_SAMPLES},
+{HEALTH_INPUTS}
+SELECT vehicle_id, motor_score, battery_score, operation_score, {r2('overall_raw')} AS overall_score,
+  {level('motor_raw')} AS motor_level, {level('battery_raw')} AS battery_level,
+  {level('operation_raw')} AS operation_level, {level('overall_raw')} AS overall_level
+FROM overall
+"""
+
+
+FLEET_HEALTH_KPIS_SQL = f"""
+WITH {VALID_SAMPLES},
+{HEALTH_INPUTS},
+scores AS (SELECT {r2('overall_raw')} AS overall_score FROM overall)
+SELECT count(*) AS vehicles, {r2(mean('overall_score'))} AS mean_score, min(overall_score) AS min_score,
+  max(overall_score) AS max_score, count(*) FILTER (WHERE overall_score >= 80) AS good_or_better,
+  count(*) FILTER (WHERE overall_score < 60) AS below_normal
+FROM scores
+"""
+
+
+HEALTH_TREND_SQL = """
+WITH reports AS (SELECT DISTINCT * FROM health_log WHERE overall_score IS NOT NULL),
+agg AS (
+  SELECT vehicle_id, count(*) AS report_count,
+    arg_min(overall_score, (report_time, overall_score)) AS first_score,
+    arg_max(overall_score, (report_time, overall_score)) AS last_score,
+    sum(CAST(overall_score AS DECIMAL(30,6)))::DOUBLE / count(*) AS mean_score
+  FROM reports GROUP BY vehicle_id HAVING count(*) >= 2
+)
+SELECT vehicle_id, report_count, first_score, last_score,
+  round_even((last_score - first_score) * 100, 0) / 100 AS score_change,
+  CASE WHEN round_even((last_score - first_score) * 100, 0) / 100 > 5 THEN 'improving'
+       WHEN round_even((last_score - first_score) * 100, 0) / 100 < -5 THEN 'declining' ELSE 'stable' END AS trend,
+  round_even(mean_score * 100, 0) / 100 AS average_score
+FROM agg
+"""

@@ -227,3 +227,12 @@ def catalog_harvest_job(spark: SparkSession, tables_dir: str, state_dir: str | N
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Telemetry from a CSV snapshot (header row, declared schema)."""
     return read_telemetry(spark, path, "csv")
+
+
+# Reference SQL (DuckDB) of the queries above, compared with them by the tests.
+
+LATEST_SNAPSHOT_READ_SQL = """
+SELECT path, size_bytes, modified_at FROM snapshot_files
+WHERE regexp_full_match(regexp_extract(path, '([^/]*)$', 1), 'ev_can_data_.*\\.csv')
+ORDER BY path DESC LIMIT 1
+"""

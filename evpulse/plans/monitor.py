@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evpulse.operators import alerts, windows
 from evpulse.plans import tables
+from evpulse.plans.sql import ALERTS, SAMPLE_ORDER, VALID_SAMPLES, mean, r2, window_measures
 
 
 def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,3 +51,77 @@ def recent_windows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
 def alert_search(spark: SparkSession, tables_dir: str, vehicle_id: str | None = None,
                  severity: str | None = None, limit: int = 100) -> DataFrame:
     return alerts.alert_search(threshold_alerts(spark, tables_dir), vehicle_id, severity, limit)
+
+
+# Reference SQL (DuckDB) of the queries above, compared with them by the tests.
+
+THRESHOLD_ALERTS_SQL = f"""
+WITH {VALID_SAMPLES},
+{ALERTS}
+SELECT * FROM alerts
+"""
+
+
+ALERT_STATISTICS_SQL = f"""
+WITH {VALID_SAMPLES},
+{ALERTS}
+SELECT 'total' AS dimension, 'all' AS value, count(*) AS n FROM alerts
+UNION ALL SELECT 'severity', severity, count(*) FROM alerts GROUP BY severity
+UNION ALL SELECT 'alert_type', alert_type, count(*) FROM alerts GROUP BY alert_type
+"""
+
+
+COUNT_WINDOWS_SQL = f"""
+WITH {VALID_SAMPLES},
+indexed AS (SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY {SAMPLE_ORDER}) - 1 AS seq FROM valid),
+counts AS (SELECT vehicle_id, count(*) AS n FROM indexed GROUP BY vehicle_id),
+windows AS (
+  SELECT c.vehicle_id, w.k AS window_id FROM counts c, range(0, greatest(0, (c.n - 100) // 50 + 1)) AS w(k)
+)
+SELECT w.vehicle_id, w.window_id, min(i.ts) AS window_start, max(i.ts) AS window_end, count(*) AS record_count,
+  {r2(mean('i.motor_temperature'))} AS avg_motor_temp, {r2('max(i.motor_temperature)')} AS max_motor_temp,
+  {r2(mean('i.battery_temperature'))} AS avg_battery_temp, {r2('max(i.battery_temperature)')} AS max_battery_temp,
+  {r2(mean('i.battery_voltage'))} AS avg_battery_voltage, {r2('min(i.battery_voltage)')} AS min_battery_voltage,
+  {r2('max(i.battery_voltage)')} AS max_battery_voltage, {r2('stddev_pop(i.battery_voltage)')} AS voltage_std,
+  {r2(mean('i.battery_current'))} AS avg_battery_current, {r2('max(i.battery_current)')} AS max_battery_current,
+  {r2(mean('i.speed'))} AS avg_speed, {r2(mean('i.throttle'))} AS avg_throttle, {r2(mean('i.brake'))} AS avg_brake
+FROM windows w JOIN indexed i ON i.vehicle_id = w.vehicle_id AND i.seq >= w.window_id * 50
+  AND i.seq < w.window_id * 50 + 100
+GROUP BY w.vehicle_id, w.window_id
+"""
+
+
+TIME_WINDOWS_SQL = f"""
+WITH {VALID_SAMPLES},
+placed AS (
+  SELECT v.*, make_timestamp((epoch_us(ts) // 5000000 - k) * 5000000) AS window_start
+  FROM valid v, range(0, 2) AS r(k)
+)
+SELECT vehicle_id, window_start, window_start + INTERVAL 10 SECOND AS window_end, count(*) AS record_count,
+  {window_measures()}
+FROM placed GROUP BY vehicle_id, window_start
+"""
+
+MONITOR_SUMMARY_SQL = f"""
+WITH cw AS ({COUNT_WINDOWS_SQL}),
+al AS ({THRESHOLD_ALERTS_SQL}),
+w AS (
+  SELECT vehicle_id, {r2(mean('avg_motor_temp'))} AS avg_motor_temp, {r2(mean('avg_battery_temp'))} AS avg_battery_temp,
+    {r2(mean('avg_battery_voltage'))} AS avg_voltage
+  FROM cw GROUP BY vehicle_id
+),
+per_type AS (SELECT vehicle_id, alert_type, count(*) AS n FROM al GROUP BY vehicle_id, alert_type),
+by_type AS (
+  SELECT vehicle_id, map_from_entries(list(struct_pack(k := alert_type, v := n))) AS alerts_by_type
+  FROM per_type GROUP BY vehicle_id
+),
+totals AS (
+  SELECT vehicle_id, count(*) AS total_alerts, count(*) FILTER (WHERE severity = 'critical') AS critical_alerts,
+    count(*) FILTER (WHERE severity = 'warning') AS warning_alerts
+  FROM al GROUP BY vehicle_id
+)
+SELECT w.vehicle_id, w.avg_motor_temp, w.avg_battery_temp, w.avg_voltage,
+  coalesce(t.total_alerts, 0) AS total_alerts, coalesce(t.critical_alerts, 0) AS critical_alerts,
+  coalesce(t.warning_alerts, 0) AS warning_alerts, coalesce(b.alerts_by_type, MAP {{}}) AS alerts_by_type
+FROM w LEFT JOIN totals t ON t.vehicle_id = w.vehicle_id LEFT JOIN by_type b ON b.vehicle_id = w.vehicle_id
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evpulse.operators import clustering, profiles, samples, vehicles
 from evpulse.plans import tables
+from evpulse.plans.sql import VALID_SAMPLES, mean, r2
 
 
 def sample_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,3 +63,52 @@ def profile_distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_tag_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.profile_tag_vector(user_profiles(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) of the queries above, compared with them by the tests.
+
+VEHICLE_STATS_SQL = f"""
+WITH {VALID_SAMPLES},
+stats AS (
+  SELECT vehicle_id,
+    {mean('speed')} AS avg_speed, max(speed) AS max_speed, min(speed) AS min_speed, stddev_samp(speed) AS speed_std,
+    {mean('throttle')} AS avg_throttle, max(throttle) AS max_throttle, stddev_samp(throttle) AS throttle_std,
+    {mean('brake')} AS avg_brake, max(brake) AS max_brake, stddev_samp(brake) AS brake_std,
+    {mean('battery_soc')} AS avg_battery_soc, min(battery_soc) AS min_battery_soc,
+    {mean('battery_temperature')} AS avg_battery_temp, max(battery_temperature) AS max_battery_temp,
+    {mean('motor_temperature')} AS avg_motor_temp, max(motor_temperature) AS max_motor_temp,
+    {mean('battery_voltage')} AS avg_battery_voltage, min(battery_voltage) AS min_battery_voltage,
+    max(battery_voltage) AS max_battery_voltage, {mean('battery_current')} AS avg_battery_current,
+    {mean('ac_power')} AS avg_ac_power, sum(ac_power) AS total_ac_power, count(*) AS total_records,
+    avg(abs(battery_current) * battery_voltage / 1000) AS avg_energy_rate
+  FROM valid GROUP BY vehicle_id
+)
+SELECT *, max_speed - min_speed AS speed_range, max_throttle - avg_throttle AS throttle_range,
+  max_throttle / 100 AS high_throttle_ratio, max_brake / 100 AS high_brake_ratio,
+  CASE WHEN avg_speed <= 30 AND avg_brake >= 30 THEN 'congested'
+       WHEN avg_speed BETWEEN 60 AND 120 AND throttle_std <= 15 THEN 'cruising'
+       WHEN avg_throttle >= 80 AND throttle_std >= 25 THEN 'aggressive'
+       WHEN avg_throttle <= 50 AND throttle_std <= 20 THEN 'economical'
+       ELSE 'balanced' END AS driving_scenario
+FROM stats
+"""
+
+SCENARIO_MIX_SQL = f"""
+WITH {VALID_SAMPLES},
+v AS (
+  SELECT vehicle_id, {mean('speed')} AS s, {mean('throttle')} AS t, {mean('brake')} AS b, max(speed) AS max_speed
+  FROM valid GROUP BY vehicle_id
+),
+shares AS (
+  SELECT v.*, x.scenario, x.ratio FROM v, LATERAL (VALUES
+    ('congested', CASE WHEN s <= 30 AND b >= 30 THEN 0.6::DOUBLE ELSE 0.0::DOUBLE END),
+    ('cruising', CASE WHEN s <= 30 AND b >= 30 THEN 0.0::DOUBLE WHEN s BETWEEN 60 AND 120 THEN 0.5::DOUBLE
+                      ELSE 0.0::DOUBLE END),
+    ('aggressive', CASE WHEN t >= 70 THEN t / 100 ELSE 0.0::DOUBLE END),
+    ('economical', CASE WHEN t <= 50 AND s >= 30 THEN 0.4::DOUBLE ELSE 0.0::DOUBLE END),
+    ('balanced', 0.3::DOUBLE)) AS x(scenario, ratio)
+)
+SELECT vehicle_id, scenario, ratio, CAST(floor(ratio * 100) AS INTEGER) AS percent, {r2('s')} AS avg_speed,
+  {r2('t')} AS avg_throttle, {r2('b')} AS avg_brake, {r2('max_speed')} AS max_speed
+FROM shares
+"""

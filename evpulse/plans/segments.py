@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evpulse.operators import samples, segments
 from evpulse.plans import tables
+from evpulse.plans.sql import INDEXED_SAMPLES, SAMPLE_ORDER, VALID_SAMPLES, mean, r2
 
 
 def sample_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,3 +57,124 @@ def high_value_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vehicle_test_plan(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     return segments.vehicle_test_plan(test_sequence(spark, tables_dir), n)
+
+
+# Reference SQL (DuckDB) of the queries above, compared with them by the tests.
+
+SAMPLE_INDEX_SQL = f"""
+WITH {VALID_SAMPLES}
+SELECT vehicle_id, row_number() OVER (PARTITION BY vehicle_id ORDER BY {SAMPLE_ORDER}) - 1 AS seq, ts FROM valid
+"""
+
+
+# The four condition flags of every indexed sample, as a CTE named ``flags``.
+_FLAGS = """
+flags AS (
+  SELECT *,
+    coalesce(throttle >= 70 OR (speed >= 80 AND throttle >= 35) OR motor_temperature >= 80, false) AS high_load,
+    coalesce(motor_temperature >= 100 OR battery_temperature >= 40, false) AS high_temp,
+    coalesce(battery_current <= -100
+             OR battery_soc - lag(battery_soc) OVER (PARTITION BY vehicle_id ORDER BY seq) >= 0.05, false)
+      AS rapid_charge,
+    coalesce(battery_current >= 100 AND throttle >= 50, false) AS rapid_discharge
+  FROM indexed
+)"""
+
+# Runs of at least ten consecutive flagged samples (``runs``), and their union into periods (``periods``).
+_RUNS = """
+fired AS (
+  SELECT f.vehicle_id, f.seq, c.condition FROM flags f, LATERAL (VALUES
+    ('high_load', f.high_load), ('high_temp', f.high_temp), ('rapid_charge', f.rapid_charge),
+    ('rapid_discharge', f.rapid_discharge)) AS c(condition, flag)
+  WHERE c.flag
+),
+islands AS (
+  SELECT *, seq - row_number() OVER (PARTITION BY vehicle_id, condition ORDER BY seq) AS island FROM fired
+),
+runs AS (
+  SELECT vehicle_id, condition, min(seq) AS start_index, max(seq) + 1 AS end_index
+  FROM islands GROUP BY vehicle_id, condition, island HAVING count(*) >= 10
+)"""
+
+_PERIODS = """
+reach AS (
+  SELECT *, max(end_index) OVER (PARTITION BY vehicle_id ORDER BY start_index, end_index
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach_before
+  FROM runs
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN reach_before IS NULL OR start_index > reach_before THEN 1 ELSE 0 END)
+              OVER (PARTITION BY vehicle_id ORDER BY start_index, end_index ROWS UNBOUNDED PRECEDING) AS period
+  FROM reach
+),
+periods AS (
+  SELECT vehicle_id, min(start_index) AS start_index, max(end_index) AS end_index FROM numbered
+  GROUP BY vehicle_id, period
+)"""
+
+CONDITION_FLAGS_SQL = f"""
+WITH {INDEXED_SAMPLES},
+{_FLAGS}
+SELECT vehicle_id, seq, high_load, high_temp, rapid_charge, rapid_discharge FROM flags
+"""
+
+CONDITION_RUNS_SQL = f"""
+WITH {INDEXED_SAMPLES},
+{_FLAGS},
+{_RUNS}
+SELECT * FROM runs
+"""
+
+MERGED_PERIODS_SQL = f"""
+WITH {INDEXED_SAMPLES},
+{_FLAGS},
+{_RUNS},
+{_PERIODS}
+SELECT * FROM periods
+"""
+
+
+def _c(x: str, d: int) -> str:
+    return f"least(100.0, {x} / {d} * 100)"
+
+
+STRESS_SEGMENTS_SQL = f"""
+WITH {INDEXED_SAMPLES},
+{_FLAGS},
+{_RUNS},
+{_PERIODS},
+stats AS (
+  SELECT p.vehicle_id, p.start_index, p.end_index, min(i.ts) AS start_time, max(i.ts) AS end_time,
+    (count(*) * 0.1)::DOUBLE AS duration_seconds,
+    {mean('i.throttle')} AS m_thr, {mean('i.motor_temperature')} AS m_motor,
+    {mean('abs(i.battery_current)')} AS m_abs_cur, {mean('i.battery_current')} AS m_cur,
+    {r2(mean('i.motor_temperature'))} AS avg_motor_temp, {r2('max(i.motor_temperature)')} AS max_motor_temp,
+    {r2(mean('i.battery_temperature'))} AS avg_battery_temp, {r2('max(i.battery_temperature)')} AS max_battery_temp,
+    {r2(mean('i.throttle'))} AS avg_throttle, {r2('max(i.throttle)')} AS max_throttle,
+    {r2(mean('i.speed'))} AS avg_speed, {r2('max(i.speed)')} AS max_speed,
+    {r2(mean('i.battery_current'))} AS avg_current, {r2('max(abs(i.battery_current))')} AS max_current
+  FROM periods p JOIN indexed i ON i.vehicle_id = p.vehicle_id AND i.seq >= p.start_index AND i.seq < p.end_index
+  GROUP BY p.vehicle_id, p.start_index, p.end_index
+),
+typed AS (
+  SELECT *, CASE WHEN m_thr >= 49 THEN 'high_load' WHEN m_motor >= 80 THEN 'high_temp'
+                 WHEN m_abs_cur >= 80 THEN CASE WHEN m_cur < 0 THEN 'rapid_charge' ELSE 'rapid_discharge' END
+                 ELSE 'high_load' END AS condition_type
+  FROM stats
+),
+scored AS (
+  SELECT *, {r2(f"""CASE condition_type
+      WHEN 'high_load' THEN (0.4 * {_c('max_throttle', 80)} + 0.3 * {_c('max_speed', 150)}
+                             + 0.3 * {_c('max_motor_temp', 150)}) / 3
+      WHEN 'high_temp' THEN (0.5 * {_c('max_motor_temp', 150)} + 0.5 * {_c('max_battery_temp', 55)}) / 2
+      WHEN 'rapid_charge' THEN (0.6 * {_c('max_current', 150)} + 0.4 * {_c('avg_battery_temp', 45)}) / 2
+      ELSE (0.5 * {_c('max_current', 150)} + 0.5 * {_c('max_throttle', 100)}) / 2 END""")} AS severity_score
+  FROM typed
+)
+SELECT vehicle_id, row_number() OVER (PARTITION BY vehicle_id ORDER BY start_index) - 1 AS segment_id,
+  start_index, end_index, start_time, end_time, duration_seconds, condition_type, avg_motor_temp, max_motor_temp,
+  avg_battery_temp, max_battery_temp, avg_throttle, max_throttle, avg_speed, max_speed, avg_current, max_current,
+  severity_score,
+  CASE WHEN severity_score >= 80 THEN 'high' WHEN severity_score >= 50 THEN 'medium' ELSE 'ordinary' END AS test_value
+FROM scored
+"""

@@ -10,20 +10,29 @@ from collections import Counter
 import duckdb
 import pytest
 
-from evpulse.oracle import ORACLE_SQL
-from evpulse.plans import fleet, health, jobs, monitor, segments
-
-SPARK_QUERIES = {
-    "data_overview": fleet.data_overview,
-    "record_counts": fleet.record_counts,
-    "health_scores": health.health_scores,
-    "fleet_health_kpis": health.fleet_health_kpis,
-    "threshold_alerts": monitor.threshold_alerts,
-    "alert_statistics": monitor.alert_statistics,
-    "sample_index": segments.sample_index,
-    "count_windows": monitor.count_windows,
-    "latest_snapshot_read": jobs.latest_snapshot_read,
-    "health_trend": health.health_trend,
+from evpulse.plans import fleet, health, jobs, monitor, profiles, segments
+
+# Each query with the reference SQL kept beside its code.
+CASES = {
+    "data_overview": (fleet.data_overview, fleet.DATA_OVERVIEW_SQL),
+    "record_counts": (fleet.record_counts, fleet.RECORD_COUNTS_SQL),
+    "health_scores": (health.health_scores, health.HEALTH_SCORES_SQL),
+    "fleet_health_kpis": (health.fleet_health_kpis, health.FLEET_HEALTH_KPIS_SQL),
+    "health_trend": (health.health_trend, health.HEALTH_TREND_SQL),
+    "threshold_alerts": (monitor.threshold_alerts, monitor.THRESHOLD_ALERTS_SQL),
+    "alert_statistics": (monitor.alert_statistics, monitor.ALERT_STATISTICS_SQL),
+    "count_windows": (monitor.count_windows, monitor.COUNT_WINDOWS_SQL),
+    "sample_index": (segments.sample_index, segments.SAMPLE_INDEX_SQL),
+    "latest_snapshot_read": (jobs.latest_snapshot_read, jobs.LATEST_SNAPSHOT_READ_SQL),
+    "signal_summary": (fleet.signal_summary, fleet.SIGNAL_SUMMARY_SQL),
+    "vehicle_stats": (profiles.vehicle_stats, profiles.VEHICLE_STATS_SQL),
+    "scenario_mix": (profiles.scenario_mix, profiles.SCENARIO_MIX_SQL),
+    "time_windows": (monitor.time_windows, monitor.TIME_WINDOWS_SQL),
+    "monitor_summary": (monitor.monitor_summary, monitor.MONITOR_SUMMARY_SQL),
+    "condition_flags": (segments.condition_flags, segments.CONDITION_FLAGS_SQL),
+    "condition_runs": (segments.condition_runs, segments.CONDITION_RUNS_SQL),
+    "merged_periods": (segments.merged_periods, segments.MERGED_PERIODS_SQL),
+    "stress_segments": (segments.stress_segments, segments.STRESS_SEGMENTS_SQL),
 }
 
 TABLES = ("telemetry", "alert_rules", "snapshot_files", "health_log")
@@ -34,24 +43,24 @@ def norm(v):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(sorted((k, norm(x)) for k, x in v.items()))
     return v
 
 
-@pytest.fixture(scope="module")
-def tables(data_dir):
-    return os.path.join(data_dir, "sf0.01")
-
-
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, tables, name):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_dir, folder, name):
+    tables = os.path.join(data_dir, folder)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
-    rel = con.execute(ORACLE_SQL[name])
+    query, sql = CASES[name]
+    rel = con.execute(sql)
     want_cols = [d[0] for d in rel.description]
     want = Counter(tuple(norm(v) for v in r) for r in rel.fetchall())
-    df = SPARK_QUERIES[name](spark, tables)
+    df = query(spark, tables)
     assert df.columns == want_cols
     got = Counter(tuple(norm(v) for v in r) for r in df.collect())
     assert sum(got.values()) == sum(want.values())
