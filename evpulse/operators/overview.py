@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evpulse.functions.numeric import exact_avg, r2
@@ -35,11 +35,58 @@ def data_overview(samples: DataFrame) -> DataFrame:
     return samples.agg(*aggs)
 
 
+SUMMARY_QUANTILES: tuple[float, ...] = (0.25, 0.5, 0.75)
+
+
+def signal_values(samples: DataFrame, signals: tuple[str, ...] = SIGNAL_COLUMNS) -> DataFrame:
+    """Long form ``(signal, value)`` of the non-null readings of ``signals``."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("signal"), F.col(c).cast("double").alias("value")) for c in signals])
+    return samples.select(F.inline(pairs)).where(F.col("value").isNotNull())
+
+
+def exact_quantiles(values: DataFrame, key: str, value: str, quantiles: tuple[float, ...]) -> DataFrame:
+    """Exact quantiles of ``value`` per ``key``, one column ``q0, q1, ...`` per quantile.
+
+    Quantile ``q`` interpolates linearly between the order statistics around
+    position ``q * (n - 1)`` (0-based). Values are first counted per
+    ``(key, value)`` with map-side combining, so the shuffle carries one row per
+    distinct value and task; a window per key then accumulates the counts in value
+    order and each order statistic is the value whose count range holds its rank.
+    A key holds one row per distinct value, which sensor readings with two
+    decimals bound by their physical range, however many samples there are.
+    """
+    counts = values.groupBy(key, value).agg(F.count("*").alias("_c"))
+    upto = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.select(key, value, "_c", F.sum("_c").over(upto).alias("_end"),
+                           F.sum("_c").over(Window.partitionBy(key)).alias("_n"))
+    first, end = F.col("_end") - F.col("_c"), F.col("_end")
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((first <= rank) & (rank < end), F.col(value)))
+
+    aggs = [F.max("_n").alias("_n")]
+    for i, q in enumerate(quantiles):
+        pos = (F.col("_n") - 1) * q
+        aggs += [at(F.floor(pos)).alias(f"_lo{i}"), at(F.ceil(pos)).alias(f"_hi{i}")]
+    picked = ranked.groupBy(key).agg(*aggs)
+    out = [F.col(key)]
+    for i, q in enumerate(quantiles):
+        pos = (F.col("_n") - 1) * q
+        lo_rank, hi_rank, lo, hi = F.floor(pos), F.ceil(pos), F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        out.append(
+            F.when((lo_rank == hi_rank) | (lo == hi), lo)
+            .otherwise((hi_rank - pos) * lo + (pos - lo_rank) * hi)
+            .alias(f"q{i}"))
+    return picked.select(*out)
+
+
 def signal_summary(samples: DataFrame, signals: tuple[str, ...] = SIGNAL_COLUMNS) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per signal.
 
-    One pass with every statistic of every signal; exact quartiles hold one count
-    per distinct value, which two-decimal sensor readings bound by their range.
+    Moments and extremes are one global aggregate, which always yields a row for
+    every signal (statistics of no values are null). Quartiles are exact and
+    distributed (``exact_quantiles``); their table has one row per signal and is
+    joined to the moments by broadcast.
     """
     aggs = []
     for c in signals:
@@ -48,7 +95,6 @@ def signal_summary(samples: DataFrame, signals: tuple[str, ...] = SIGNAL_COLUMNS
             r2(exact_avg(c)).alias(f"{c}__mean"),
             r2(F.stddev_samp(c)).alias(f"{c}__std"),
             r2(F.min(c)).alias(f"{c}__min"),
-            F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"),
             r2(F.max(c)).alias(f"{c}__max"),
         ]
     wide = samples.agg(*aggs)
@@ -59,14 +105,15 @@ def signal_summary(samples: DataFrame, signals: tuple[str, ...] = SIGNAL_COLUMNS
             F.col(f"{c}__mean").alias("mean"),
             F.col(f"{c}__std").alias("std"),
             F.col(f"{c}__min").alias("min"),
-            r2(F.col(f"{c}__q")[0]).alias("p25"),
-            r2(F.col(f"{c}__q")[1]).alias("p50"),
-            r2(F.col(f"{c}__q")[2]).alias("p75"),
             F.col(f"{c}__max").alias("max"),
         )
         for c in signals
     ])
-    return wide.select(F.inline(rows))
+    moments = wide.select(F.inline(rows))
+    quartiles = exact_quantiles(signal_values(samples, signals), "signal", "value", SUMMARY_QUANTILES)
+    return moments.join(F.broadcast(quartiles), "signal", "left").select(
+        "signal", "count", "mean", "std", "min",
+        r2("q0").alias("p25"), r2("q1").alias("p50"), r2("q2").alias("p75"), "max")
 
 
 def signal_quantiles_approx(samples: DataFrame, quantiles: tuple[float, ...] = APPROX_QUANTILES,

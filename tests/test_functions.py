@@ -104,3 +104,24 @@ def test_severity_and_test_value(spark):
     assert got[1] == 89.77
     assert one(spark, segments.test_value("s"), "s double", [(80.0,), (79.99,), (50.0,), (49.9,)]) == [
         "high", "medium", "medium", "ordinary"]
+
+
+def test_exact_quantiles_match_numpy(spark):
+    from evpulse.operators.overview import exact_quantiles
+
+    rng = np.random.default_rng(7)
+    groups = {
+        "ties": [1.0] * 5 + [2.0] * 3 + [7.5] * 4,
+        "one": [3.25],
+        "two": [-1.0, 4.0],
+        "spread": list(np.round(rng.normal(50, 20, 501), 2)),
+        "negative": [-5.5, -5.5, -0.01, 0.0, 0.0, 12.34, 99.99],
+    }
+    rows = [(k, float(v)) for k, vs in groups.items() for v in vs]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(5)
+    qs = (0.0, 0.25, 0.5, 0.75, 0.9, 1.0)
+    got = {r["k"]: [r[f"q{i}"] for i in range(len(qs))] for r in exact_quantiles(df, "k", "v", qs).collect()}
+    assert set(got) == set(groups)
+    for k, vs in groups.items():
+        want = np.quantile(np.array(vs), qs, method="linear")
+        assert np.allclose(got[k], want, rtol=0, atol=1e-9), k
