@@ -83,7 +83,9 @@ def _micros(ts: pd.Series) -> np.ndarray:
 
 
 def _row_keys(pdf: pd.DataFrame) -> pd.Series:
-    """A text key per row over the raw columns, to recognise a repeat of an accepted sample."""
+    """A text key per row over the raw columns, to recognise a repeat of an accepted sample.
+
+    Only rows at the latest accepted time need one, so the row-wise join stays small."""
     return pdf[_TIE].astype(str).agg("|".join, axis=1)
 
 
@@ -98,15 +100,18 @@ def _make_window_fn(size: int, slide: int):
             last_ts, last_keys, next_id = None, set(), 0
             held = np.empty((0, 1 + len(_MEASURE_INPUTS)))
         pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.assign(_us=_micros(pdf["ts"]), _key=_row_keys(pdf))
+        pdf = pdf.assign(_us=_micros(pdf["ts"]))
         pdf = pdf.sort_values(["_us", *_TIE], na_position="first", kind="mergesort")
-        pdf = pdf.drop_duplicates(["_us", "_key"])
+        pdf = pdf.drop_duplicates(["_us", *_TIE])
         if last_ts is not None:
-            stale = (pdf["_us"] < last_ts) | ((pdf["_us"] == last_ts) & pdf["_key"].isin(last_keys))
+            stale = pdf["_us"].to_numpy() < last_ts
+            tied = pdf["_us"].to_numpy() == last_ts
+            if tied.any():
+                stale[tied] = _row_keys(pdf[tied]).isin(last_keys).to_numpy()
             pdf = pdf[~stale]
         if len(pdf):
             newest = int(pdf["_us"].iloc[-1])
-            at_newest = set(pdf.loc[pdf["_us"] == newest, "_key"])
+            at_newest = set(_row_keys(pdf[pdf["_us"] == newest]))
             last_keys = (last_keys | at_newest) if newest == last_ts else at_newest
             last_ts = newest
             fresh = np.column_stack([pdf["_us"].to_numpy(dtype="float64")]
