@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from evpulse.config import SAMPLES, SEGMENTS, SegmentSettings
 from evpulse.functions import segments as G
-from evpulse.functions.numeric import exact_avg, r2
+from evpulse.functions.numeric import exact_avg, exact_sum, r2
 from evpulse.operators.samples import rank_by_position, with_halo
 
 FLAG_INPUTS: tuple[str, ...] = (
@@ -152,7 +152,7 @@ def segment_summary(segments: DataFrame, vehicles: DataFrame, s: SegmentSettings
     """Per-vehicle totals; a vehicle without segments gets zeros."""
     agg = segments.groupBy("vehicle_id").agg(
         F.count("*").alias("segments"),
-        F.sum("duration_seconds").alias("total_seconds"),
+        exact_sum("duration_seconds").cast("double").alias("total_seconds"),
         exact_avg("severity_score").alias("_avg"),
         F.max("severity_score").alias("max_severity"),
         F.count_if(F.col("test_value") == "high").alias("high_value"),
@@ -173,7 +173,7 @@ def segment_summary(segments: DataFrame, vehicles: DataFrame, s: SegmentSettings
 def segment_type_summary(segments: DataFrame) -> DataFrame:
     return segments.groupBy("vehicle_id", "condition_type").agg(
         F.count("*").alias("segments"),
-        F.sum("duration_seconds").alias("total_seconds"),
+        exact_sum("duration_seconds").cast("double").alias("total_seconds"),
         r2(exact_avg("severity_score")).alias("avg_severity"),
     )
 
@@ -186,7 +186,7 @@ def test_sequence(segments: DataFrame, max_minutes: float = SEGMENTS.max_minutes
 def _sequence_totals(df: DataFrame) -> list[Column]:
     return [
         F.count("*").alias("segments"),
-        F.coalesce(r2(F.sum("duration_seconds") / 60), F.lit(0.0)).alias("total_minutes"),
+        F.coalesce(r2(exact_sum("duration_seconds").cast("double") / 60), F.lit(0.0)).alias("total_minutes"),
         F.count_if(F.col("test_value") == "high").alias("high_value"),
         r2(exact_avg("severity_score")).alias("avg_severity"),
     ]
@@ -221,7 +221,7 @@ def vehicle_test_plan(sequence: DataFrame, n: int = 20, block_rows: int = SAMPLE
     """Each vehicle's first ``n`` sequence segments, with totals over all of them."""
     totals = sequence.groupBy("vehicle_id").agg(
         F.count("*").alias("total_segments"),
-        r2(F.sum("duration_seconds") / 60).alias("total_minutes"),
+        r2(exact_sum("duration_seconds").cast("double") / 60).alias("total_minutes"),
         r2(exact_avg("severity_score")).alias("avg_severity"),
         F.count_if(F.col("test_value") == "high").alias("high_value"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from evpulse.config import CLUSTERS, ClusterSettings
 from evpulse.functions import features, profiles
-from evpulse.functions.numeric import exact_avg, r2
+from evpulse.functions.numeric import exact_avg, exact_sum, r2
 
 STAT_COLUMNS: tuple[str, ...] = (
     "avg_speed", "max_speed", "min_speed", "speed_std",
@@ -53,7 +53,7 @@ def vehicle_aggregates(samples: DataFrame, keys: tuple[str, ...] = ("vehicle_id"
         F.max("battery_voltage").alias("max_battery_voltage"),
         exact_avg("battery_current").alias("avg_battery_current"),
         exact_avg("ac_power").alias("avg_ac_power"),
-        F.sum("ac_power").alias("total_ac_power"),
+        exact_sum("ac_power").cast("double").alias("total_ac_power"),
         F.count("*").alias("total_records"),
         F.avg(energy).alias("avg_energy_rate"),
     )

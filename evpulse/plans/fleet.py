@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from evpulse.operators import alerts, health, overview, profiles, samples, segments, windows
 from evpulse.plans import profiles as profile_plans
 from evpulse.plans import tables
-from evpulse.plans.sql import SIGNALS, VALID_SAMPLES, mean, r2
+from evpulse.plans.sql import INDEXED_SAMPLES, SIGNALS, VALID_SAMPLES, mean, r2
 
 
 def data_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,3 +127,10 @@ WITH {VALID_SAMPLES}
     f"{r2(f'quantile_cont({c}, 0.75)')} AS p75, {r2(f'max({c})')} AS max FROM valid"
     for c in SIGNALS
 )
+
+TELEMETRY_PREVIEW_SQL = f"""
+WITH {INDEXED_SAMPLES}
+SELECT vehicle_id, seq, ts, speed, throttle, brake, battery_soc, battery_voltage, battery_current,
+  battery_temperature, motor_temperature, driving_profile
+FROM indexed ORDER BY vehicle_id, seq LIMIT 10
+"""

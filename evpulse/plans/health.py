@@ -9,7 +9,7 @@ from evpulse.operators import health
 from evpulse.plans import tables
 from evpulse.sources import health_log as log_source
 from evpulse.sources import store
-from evpulse.plans.sql import HEALTH_INPUTS, VALID_SAMPLES, level, mean, r2
+from evpulse.plans.sql import HEALTH_INPUTS, VALID_SAMPLES, health_inputs, level, mean, r2
 
 
 def health_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,3 +151,29 @@ SELECT vehicle_id, report_count, first_score, last_score,
   round_even(mean_score * 100, 0) / 100 AS average_score
 FROM agg
 """
+
+LEAST_HEALTHY_VEHICLES_SQL = f"""
+WITH hs AS ({HEALTH_SCORES_SQL}),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY overall_score ASC NULLS LAST, vehicle_id) AS INTEGER) AS rank, * FROM hs
+)
+SELECT rank, vehicle_id, overall_score, overall_level, motor_score, battery_score, operation_score
+FROM ranked WHERE rank <= 10
+"""
+
+HEALTH_TREND_BY_DAY_SQL = f"""
+WITH {VALID_SAMPLES},
+valid_days AS (SELECT *, CAST(ts AS DATE) AS day FROM valid),
+{health_inputs('valid_days', 'vehicle_id, day')},
+daily AS (SELECT vehicle_id, day, {r2('overall_raw')} AS score FROM overall),
+agg AS (
+  SELECT vehicle_id, count(*) AS report_count, arg_min(score, day) AS first_score, arg_max(score, day) AS last_score,
+    {mean('score')} AS mean_score
+  FROM daily GROUP BY vehicle_id HAVING count(*) >= 2
+)
+SELECT vehicle_id, report_count, first_score, last_score, {r2('last_score - first_score')} AS score_change,
+  CASE WHEN {r2('last_score - first_score')} > 5 THEN 'improving'
+       WHEN {r2('last_score - first_score')} < -5 THEN 'declining' ELSE 'stable' END AS trend,
+  {r2('mean_score')} AS average_score
+FROM agg
+"""

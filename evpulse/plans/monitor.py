@@ -125,3 +125,38 @@ SELECT w.vehicle_id, w.avg_motor_temp, w.avg_battery_temp, w.avg_voltage,
   coalesce(t.warning_alerts, 0) AS warning_alerts, coalesce(b.alerts_by_type, MAP {{}}) AS alerts_by_type
 FROM w LEFT JOIN totals t ON t.vehicle_id = w.vehicle_id LEFT JOIN by_type b ON b.vehicle_id = w.vehicle_id
 """
+
+MONITOR_COUNTS_SQL = f"""
+WITH cw AS ({COUNT_WINDOWS_SQL}),
+samples AS (WITH {VALID_SAMPLES} SELECT count(*) AS n FROM valid)
+SELECT (SELECT n FROM samples) AS records_processed, (SELECT count(*) FROM cw) AS windows_emitted,
+  10 AS window_size_s, 5 AS window_slide_s
+"""
+
+VOLTAGE_FLUCTUATION_ALERTS_SQL = f"""
+WITH cw AS ({COUNT_WINDOWS_SQL}),
+rule AS (SELECT * FROM alert_rules WHERE alert_type = 'voltage_fluctuation')
+SELECT cw.window_end AS timestamp, cw.vehicle_id, cw.window_id, r.alert_type, r.alert_name, r.severity,
+  cw.voltage_std AS value, r.threshold
+FROM cw JOIN rule r ON cw.voltage_std > r.threshold
+"""
+
+RECENT_WINDOWS_SQL = f"""
+WITH cw AS ({COUNT_WINDOWS_SQL}),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY window_end DESC, vehicle_id DESC, window_id DESC) AS INTEGER) AS rank, *
+  FROM cw
+)
+SELECT rank, vehicle_id, window_id, window_end, avg_motor_temp, avg_battery_temp, avg_battery_voltage, voltage_std
+FROM ranked WHERE rank <= 10
+"""
+
+RECENT_ALERTS_SQL = f"""
+WITH al AS ({THRESHOLD_ALERTS_SQL}),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY timestamp DESC, vehicle_id DESC, rule_order DESC, alert_type DESC,
+                                          value DESC) AS INTEGER) AS rank, *
+  FROM al
+)
+SELECT rank, timestamp, vehicle_id, alert_type, severity, value FROM ranked WHERE rank <= 20
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evpulse.operators import clustering, profiles, samples, vehicles
 from evpulse.plans import tables
-from evpulse.plans.sql import VALID_SAMPLES, mean, r2
+from evpulse.plans.sql import VALID_SAMPLES, exact_sum, mean, r2
 
 
 def sample_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ stats AS (
     {mean('motor_temperature')} AS avg_motor_temp, max(motor_temperature) AS max_motor_temp,
     {mean('battery_voltage')} AS avg_battery_voltage, min(battery_voltage) AS min_battery_voltage,
     max(battery_voltage) AS max_battery_voltage, {mean('battery_current')} AS avg_battery_current,
-    {mean('ac_power')} AS avg_ac_power, sum(ac_power) AS total_ac_power, count(*) AS total_records,
+    {mean('ac_power')} AS avg_ac_power, {exact_sum('ac_power')} AS total_ac_power, count(*) AS total_records,
     avg(abs(battery_current) * battery_voltage / 1000) AS avg_energy_rate
   FROM valid GROUP BY vehicle_id
 )
@@ -112,3 +112,25 @@ SELECT vehicle_id, scenario, ratio, CAST(floor(ratio * 100) AS INTEGER) AS perce
   {r2('t')} AS avg_throttle, {r2('b')} AS avg_brake, {r2('max_speed')} AS max_speed
 FROM shares
 """
+
+SAMPLE_TIME_FEATURES_SQL = f"""
+WITH {VALID_SAMPLES},
+clock AS (
+  SELECT vehicle_id, ts, CAST(hour(ts) AS INTEGER) AS hour, CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week FROM valid
+)
+SELECT vehicle_id, ts, hour, day_of_week, CASE WHEN day_of_week >= 5 THEN 1 ELSE 0 END AS is_weekend,
+  CASE WHEN hour BETWEEN 7 AND 9 THEN 'morning_peak' WHEN hour BETWEEN 17 AND 19 THEN 'evening_peak'
+       WHEN hour >= 22 OR hour <= 6 THEN 'night' ELSE 'daytime' END AS time_period
+FROM clock
+"""
+
+SAMPLE_DERIVED_FEATURES_SQL = f"""
+WITH {VALID_SAMPLES}
+SELECT vehicle_id, ts,
+  CASE WHEN throttle > 50 THEN 1 WHEN brake > 30 THEN -1 ELSE 0 END AS acceleration_proxy,
+  abs(battery_current) * battery_voltage / 1000 AS energy_rate_kw,
+  (motor_torque + 300) / 800 * 100 AS motor_load_pct,
+  CASE WHEN battery_soc < 15 THEN 'low' WHEN battery_soc < 30 THEN 'medium_low' WHEN battery_soc < 70 THEN 'medium'
+       ELSE 'high' END AS soc_level
+FROM valid
+"""

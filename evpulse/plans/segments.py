@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evpulse.operators import samples, segments
 from evpulse.plans import tables
-from evpulse.plans.sql import INDEXED_SAMPLES, SAMPLE_ORDER, VALID_SAMPLES, mean, r2
+from evpulse.plans.sql import INDEXED_SAMPLES, SAMPLE_ORDER, VALID_SAMPLES, exact_sum, mean, r2
 
 
 def sample_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ WITH {INDEXED_SAMPLES},
 {_PERIODS},
 stats AS (
   SELECT p.vehicle_id, p.start_index, p.end_index, min(i.ts) AS start_time, max(i.ts) AS end_time,
-    (count(*) * 0.1)::DOUBLE AS duration_seconds,
+    count(*) * 0.1::DOUBLE AS duration_seconds,
     {mean('i.throttle')} AS m_thr, {mean('i.motor_temperature')} AS m_motor,
     {mean('abs(i.battery_current)')} AS m_abs_cur, {mean('i.battery_current')} AS m_cur,
     {r2(mean('i.motor_temperature'))} AS avg_motor_temp, {r2('max(i.motor_temperature)')} AS max_motor_temp,
@@ -178,3 +178,75 @@ SELECT vehicle_id, row_number() OVER (PARTITION BY vehicle_id ORDER BY start_ind
   CASE WHEN severity_score >= 80 THEN 'high' WHEN severity_score >= 50 THEN 'medium' ELSE 'ordinary' END AS test_value
 FROM scored
 """
+
+# The test sequence (segments of at most 60 minutes each) as a CTE named ``sq``.
+_SEQUENCE = f"""seg AS ({STRESS_SEGMENTS_SQL}),
+sq AS (
+  SELECT vehicle_id, segment_id, condition_type, start_time, end_time, duration_seconds, max_motor_temp,
+    max_battery_temp, max_throttle, max_speed, severity_score, test_value
+  FROM seg WHERE duration_seconds <= 3600
+)"""
+
+SEGMENT_SUMMARY_SQL = f"""
+WITH seg AS ({STRESS_SEGMENTS_SQL}),
+vehicles AS (WITH {VALID_SAMPLES} SELECT DISTINCT vehicle_id FROM valid),
+agg AS (
+  SELECT vehicle_id, count(*) AS segments, {exact_sum('duration_seconds')} AS total_seconds,
+    {mean('severity_score')} AS mean_severity, max(severity_score) AS max_severity,
+    count(*) FILTER (WHERE test_value = 'high') AS high_value
+  FROM seg GROUP BY vehicle_id
+)
+SELECT v.vehicle_id, 'accelerated test ' || v.vehicle_id AS test_name, coalesce(a.segments, 0) AS segments,
+  coalesce(a.total_seconds, 0.0::DOUBLE) AS total_seconds,
+  coalesce({r2('a.total_seconds / 60')}, 0.0::DOUBLE) AS total_minutes,
+  coalesce({r2('a.mean_severity')}, 0.0::DOUBLE) AS avg_severity,
+  coalesce(a.max_severity, 0.0::DOUBLE) AS max_severity, coalesce(a.high_value, 0) AS high_value
+FROM vehicles v LEFT JOIN agg a ON a.vehicle_id = v.vehicle_id
+"""
+
+SEGMENT_TYPE_SUMMARY_SQL = f"""
+WITH seg AS ({STRESS_SEGMENTS_SQL})
+SELECT vehicle_id, condition_type, count(*) AS segments, {exact_sum('duration_seconds')} AS total_seconds,
+  {r2(mean('severity_score'))} AS avg_severity
+FROM seg GROUP BY vehicle_id, condition_type
+"""
+
+TEST_SEQUENCE_SQL = f"""
+WITH {_SEQUENCE}
+SELECT * FROM sq
+"""
+
+SEQUENCE_KPIS_SQL = f"""
+WITH {_SEQUENCE}
+SELECT NULL::VARCHAR AS condition_type, count(*) AS segments,
+  coalesce({r2(exact_sum('duration_seconds') + ' / 60')}, 0.0::DOUBLE) AS total_minutes,
+  count(*) FILTER (WHERE test_value = 'high') AS high_value, {r2(mean('severity_score'))} AS avg_severity
+FROM sq
+UNION ALL
+SELECT condition_type, count(*), coalesce({r2(exact_sum('duration_seconds') + ' / 60')}, 0.0::DOUBLE),
+  count(*) FILTER (WHERE test_value = 'high'), {r2(mean('severity_score'))}
+FROM sq GROUP BY condition_type
+"""
+
+SEVERITY_HISTOGRAM_SQL = f"""
+WITH {_SEQUENCE},
+banded AS (
+  SELECT condition_type, CAST(least(floor(severity_score / 5.0), 19) AS INTEGER) AS bin FROM sq
+  WHERE severity_score BETWEEN 0 AND 100
+)
+SELECT condition_type, bin, bin * 5.0::DOUBLE AS lo, (bin + 1) * 5.0::DOUBLE AS hi, count(*) AS n
+FROM banded GROUP BY condition_type, bin
+"""
+
+VEHICLE_TEST_PLAN_SQL = f"""
+WITH {_SEQUENCE},
+totals AS (
+  SELECT vehicle_id, count(*) AS total_segments, {r2(exact_sum('duration_seconds') + ' / 60')} AS total_minutes,
+    {r2(mean('severity_score'))} AS avg_severity, count(*) FILTER (WHERE test_value = 'high') AS high_value
+  FROM sq GROUP BY vehicle_id
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY segment_id) AS pos FROM sq)
+SELECT r.vehicle_id, r.segment_id, r.condition_type, r.duration_seconds, r.severity_score, t.total_segments,
+  t.total_minutes, t.avg_severity, t.high_value
+FROM ranked r JOIN totals t ON t.vehicle_id = r.vehicle_id WHERE r.pos <= 20
+"""

@@ -43,6 +43,10 @@ def r2(x: str) -> str:
     return f"(round_even(({x}) * 100, 0) / 100)"
 
 
+def exact_sum(x: str) -> str:
+    return f"sum(CAST({x} AS DECIMAL(30,6)))::DOUBLE"
+
+
 def mean(x: str) -> str:
     return f"(sum(CAST({x} AS DECIMAL(30,6)))::DOUBLE / count({x}))"
 
@@ -51,15 +55,17 @@ def clamp(x: str) -> str:
     return f"least(100.0, greatest(0.0, {x}))"
 
 
-HEALTH_INPUTS = f"""
+def health_inputs(source: str = "valid", keys: str = "vehicle_id") -> str:
+    """Health statistics and scores per ``keys`` of ``source`` as CTEs ending in ``overall``."""
+    return f"""
 inputs AS (
-  SELECT vehicle_id,
+  SELECT {keys},
     {mean('motor_temperature')} AS avg_motor_temp, max(motor_temperature) AS max_motor_temp,
     {mean('battery_temperature')} AS avg_battery_temp, max(battery_temperature) AS max_battery_temp,
     {mean('battery_voltage')} AS avg_voltage, min(battery_voltage) AS min_voltage, max(battery_voltage) AS max_voltage,
     {mean('throttle')} AS avg_throttle, max(throttle) AS max_throttle, {mean('brake')} AS avg_brake,
     {mean('speed')} AS avg_speed
-  FROM valid GROUP BY vehicle_id
+  FROM {source} GROUP BY {keys}
 ),
 raw_scores AS (
   SELECT *,
@@ -86,6 +92,9 @@ overall AS (
 )"""
 
 
+HEALTH_INPUTS = health_inputs()
+
+
 def level(x: str) -> str:
     return (f"CASE WHEN {x} >= 90 THEN 'excellent' WHEN {x} >= 80 THEN 'good' WHEN {x} >= 60 THEN 'normal' "
             f"WHEN {x} >= 40 THEN 'warning' ELSE 'critical' END")

@@ -33,6 +33,21 @@ CASES = {
     "condition_runs": (segments.condition_runs, segments.CONDITION_RUNS_SQL),
     "merged_periods": (segments.merged_periods, segments.MERGED_PERIODS_SQL),
     "stress_segments": (segments.stress_segments, segments.STRESS_SEGMENTS_SQL),
+    "sample_time_features": (profiles.sample_time_features, profiles.SAMPLE_TIME_FEATURES_SQL),
+    "sample_derived_features": (profiles.sample_derived_features, profiles.SAMPLE_DERIVED_FEATURES_SQL),
+    "telemetry_preview": (fleet.telemetry_preview, fleet.TELEMETRY_PREVIEW_SQL),
+    "monitor_counts": (monitor.monitor_counts, monitor.MONITOR_COUNTS_SQL),
+    "voltage_fluctuation_alerts": (monitor.voltage_fluctuation_alerts, monitor.VOLTAGE_FLUCTUATION_ALERTS_SQL),
+    "recent_windows": (monitor.recent_windows, monitor.RECENT_WINDOWS_SQL),
+    "recent_alerts": (monitor.recent_alerts, monitor.RECENT_ALERTS_SQL),
+    "least_healthy_vehicles": (health.least_healthy_vehicles, health.LEAST_HEALTHY_VEHICLES_SQL),
+    "health_trend_by_day": (health.health_trend_by_day, health.HEALTH_TREND_BY_DAY_SQL),
+    "segment_summary": (segments.segment_summary, segments.SEGMENT_SUMMARY_SQL),
+    "segment_type_summary": (segments.segment_type_summary, segments.SEGMENT_TYPE_SUMMARY_SQL),
+    "test_sequence": (segments.test_sequence, segments.TEST_SEQUENCE_SQL),
+    "sequence_kpis": (segments.sequence_kpis, segments.SEQUENCE_KPIS_SQL),
+    "severity_histogram": (segments.severity_histogram, segments.SEVERITY_HISTOGRAM_SQL),
+    "vehicle_test_plan": (segments.vehicle_test_plan, segments.VEHICLE_TEST_PLAN_SQL),
 }
 
 TABLES = ("telemetry", "alert_rules", "snapshot_files", "health_log")
