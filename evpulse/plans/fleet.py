@@ -134,3 +134,6 @@ SELECT vehicle_id, seq, ts, speed, throttle, brake, battery_soc, battery_voltage
   battery_temperature, motor_temperature, driving_profile
 FROM indexed ORDER BY vehicle_id, seq LIMIT 10
 """
+
+# Every row of the table, repeats kept and unchanged, whatever the split into snapshots.
+FLEET_UNION_SQL = "SELECT * FROM telemetry"

@@ -160,3 +160,22 @@ ranked AS (
 )
 SELECT rank, timestamp, vehicle_id, alert_type, severity, value FROM ranked WHERE rank <= 20
 """
+
+ALERT_SEARCH_SQL = f"""
+WITH al AS ({THRESHOLD_ALERTS_SQL}),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY timestamp, vehicle_id, rule_order, alert_type, value) AS INTEGER) AS rank, *
+  FROM al
+),
+top AS (SELECT * FROM ranked WHERE rank <= 100),
+by_severity AS (
+  SELECT map_from_entries(list(struct_pack(k := severity, v := n))) AS by_severity
+  FROM (SELECT severity, count(*) AS n FROM top GROUP BY severity)
+),
+by_type AS (
+  SELECT map_from_entries(list(struct_pack(k := alert_type, v := n))) AS by_type
+  FROM (SELECT alert_type, count(*) AS n FROM top GROUP BY alert_type)
+)
+SELECT rank, timestamp, vehicle_id, alert_type, severity, value, message, by_severity, by_type
+FROM top, by_severity, by_type
+"""

@@ -67,9 +67,8 @@ def profile_tag_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) of the queries above, compared with them by the tests.
 
-VEHICLE_STATS_SQL = f"""
-WITH {VALID_SAMPLES},
-stats AS (
+# Per-vehicle statistics as a CTE named ``stats``.
+_VEHICLE_STATS = f"""stats AS (
   SELECT vehicle_id,
     {mean('speed')} AS avg_speed, max(speed) AS max_speed, min(speed) AS min_speed, stddev_samp(speed) AS speed_std,
     {mean('throttle')} AS avg_throttle, max(throttle) AS max_throttle, stddev_samp(throttle) AS throttle_std,
@@ -82,7 +81,11 @@ stats AS (
     {mean('ac_power')} AS avg_ac_power, {exact_sum('ac_power')} AS total_ac_power, count(*) AS total_records,
     avg(abs(battery_current) * battery_voltage / 1000) AS avg_energy_rate
   FROM valid GROUP BY vehicle_id
-)
+)"""
+
+VEHICLE_STATS_SQL = f"""
+WITH {VALID_SAMPLES},
+{_VEHICLE_STATS}
 SELECT *, max_speed - min_speed AS speed_range, max_throttle - avg_throttle AS throttle_range,
   max_throttle / 100 AS high_throttle_ratio, max_brake / 100 AS high_brake_ratio,
   CASE WHEN avg_speed <= 30 AND avg_brake >= 30 THEN 'congested'
@@ -134,3 +137,64 @@ SELECT vehicle_id, ts,
        ELSE 'high' END AS soc_level
 FROM valid
 """
+
+_FEATURES = ("avg_speed", "avg_throttle", "avg_brake", "throttle_std", "brake_std", "speed_std")
+
+SCALED_FEATURES_SQL = f"""
+WITH {VALID_SAMPLES},
+{_VEHICLE_STATS},
+filled AS (SELECT vehicle_id, {", ".join(f"coalesce({c}, 50.0) AS {c}" for c in _FEATURES)} FROM stats),
+bounds AS (SELECT {", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in _FEATURES)} FROM filled)
+SELECT vehicle_id, {", ".join(
+    f"CASE WHEN hi_{c} > lo_{c} THEN ({c} - lo_{c}) / (hi_{c} - lo_{c}) ELSE 0.0::DOUBLE END AS {c}"
+    for c in _FEATURES)}
+FROM filled, bounds
+"""
+
+_RANGE_ANXIETY = """0.6 * CASE WHEN min_battery_soc < 5 THEN 100.0 WHEN min_battery_soc < 15 THEN 80.0
+                      WHEN min_battery_soc < 20 THEN 50.0 ELSE greatest(0.0, 30 - 3 * (min_battery_soc - 20)) END
+         + 0.4 * CASE WHEN avg_battery_soc < 30 THEN 80.0 WHEN avg_battery_soc < 50 THEN 50.0
+                      ELSE greatest(0.0, 30 - 0.6 * (avg_battery_soc - 50)) END"""
+
+# The seven 0-100 driver tags per vehicle as a CTE named ``tags``, and in long form as
+# ``tag_long``; least and greatest skip nulls.
+_TAGS = f"""tags AS (
+  SELECT vehicle_id,
+    {r2("least(100.0, greatest(0.0, 0.6 * (0.3 * avg_throttle + 0.4 * max_throttle + 0.3 * throttle_std)"
+        " + 0.4 * (0.3 * avg_brake + 0.7 * max_brake)))")} AS driving_aggression_index,
+    {r2("(least(100.0, 10 * avg_ac_power) + least(100.0, total_ac_power / total_records * 100)) / 2")}
+      AS ac_dependency,
+    {r2("least(100.0, greatest(0.0, (1 - greatest(0.0, (20 - min_battery_soc) / 20)) * 50"
+        " + (avg_battery_soc - 30) / 70 * 50))")} AS charging_preference,
+    (CASE WHEN avg_battery_temp > 40 THEN 25.0 ELSE 0.0 END + CASE WHEN max_battery_temp > 50 THEN 25.0 ELSE 0.0 END
+     + CASE WHEN avg_motor_temp > 80 THEN 25.0 ELSE 0.0 END + CASE WHEN max_motor_temp > 120 THEN 25.0 ELSE 0.0 END
+    )::DOUBLE AS high_temp_exposure,
+    {r2("(least(100.0, max_throttle) + least(100.0, 3 * throttle_std)) / 2")} AS rapid_accel_frequency,
+    {r2("0.4 * avg_brake + 0.4 * least(100.0, max_brake) + 0.2 * least(100.0, 3 * brake_std)")}
+      AS braking_intensity,
+    {r2(_RANGE_ANXIETY)} AS range_anxiety
+  FROM stats
+),
+tag_long AS (
+  SELECT t.vehicle_id, x.tag, x.value FROM tags t, LATERAL (VALUES
+    ('driving_aggression_index', t.driving_aggression_index), ('ac_dependency', t.ac_dependency),
+    ('charging_preference', t.charging_preference), ('high_temp_exposure', t.high_temp_exposure),
+    ('rapid_accel_frequency', t.rapid_accel_frequency), ('braking_intensity', t.braking_intensity),
+    ('range_anxiety', t.range_anxiety)) AS x(tag, value)
+)"""
+
+PROFILE_TAG_VECTOR_SQL = f"""
+WITH {VALID_SAMPLES},
+{_VEHICLE_STATS},
+{_TAGS}
+SELECT vehicle_id, tag, value FROM tag_long
+"""
+
+TAG_STATISTICS_SQL = f"""
+WITH {VALID_SAMPLES},
+{_VEHICLE_STATS},
+{_TAGS}
+SELECT tag, {r2(mean('value'))} AS mean, {r2('stddev_samp(value)')} AS std, {r2('min(value)')} AS min,
+  {r2('max(value)')} AS max, (SELECT count(*) FROM tags) AS total_users
+FROM tag_long GROUP BY tag
+"""

@@ -27,6 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from evpulse.config import WINDOWS, WindowSettings
 from evpulse.operators import alerts, windows
+from evpulse.plans.monitor import COUNT_WINDOWS_SQL, MONITOR_SUMMARY_SQL, THRESHOLD_ALERTS_SQL
 from evpulse.schema import COUNT_WINDOW_SCHEMA, TELEMETRY_COLUMNS
 from evpulse.session import run_dir
 from evpulse.streaming.source import DEFAULT_LATENESS, stream_samples, telemetry_stream
@@ -232,3 +233,14 @@ def monitor_job(spark: SparkSession, tables_dir: str, state_dir: str | None = No
     w = spark.read.schema(COUNT_WINDOW_SCHEMA).parquet(f"{state}/windows")
     return windows.monitor_summary(w, a)
 
+
+# Reference SQL (DuckDB) of the stream queries above, compared with them by the tests. Once
+# the whole table has been delivered, the streams give what the batch queries give: alerts
+# (as distinct rows), windows over the accepted samples, counts of the alerts, and the summary.
+THRESHOLD_ALERTS_STREAM_SQL = THRESHOLD_ALERTS_SQL
+COUNT_WINDOWS_STREAM_SQL = COUNT_WINDOWS_SQL
+MONITOR_JOB_SQL = MONITOR_SUMMARY_SQL
+ALERT_COUNTS_STREAM_SQL = f"""
+WITH al AS ({THRESHOLD_ALERTS_SQL})
+SELECT severity, alert_type, count(*) AS n FROM al GROUP BY severity, alert_type
+"""

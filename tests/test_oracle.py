@@ -11,6 +11,7 @@ import duckdb
 import pytest
 
 from evpulse.plans import fleet, health, jobs, monitor, profiles, segments
+from evpulse.streaming import monitor as streaming
 
 # Each query with the reference SQL kept beside its code.
 CASES = {
@@ -48,6 +49,15 @@ CASES = {
     "sequence_kpis": (segments.sequence_kpis, segments.SEQUENCE_KPIS_SQL),
     "severity_histogram": (segments.severity_histogram, segments.SEVERITY_HISTOGRAM_SQL),
     "vehicle_test_plan": (segments.vehicle_test_plan, segments.VEHICLE_TEST_PLAN_SQL),
+    "fleet_union": (fleet.fleet_union, fleet.FLEET_UNION_SQL),
+    "scaled_features": (profiles.scaled_features, profiles.SCALED_FEATURES_SQL),
+    "profile_tag_vector": (profiles.profile_tag_vector, profiles.PROFILE_TAG_VECTOR_SQL),
+    "tag_statistics": (profiles.tag_statistics, profiles.TAG_STATISTICS_SQL),
+    "alert_search": (monitor.alert_search, monitor.ALERT_SEARCH_SQL),
+    "threshold_alerts_stream": (streaming.threshold_alerts_stream, streaming.THRESHOLD_ALERTS_STREAM_SQL),
+    "count_windows_stream": (streaming.count_windows_stream, streaming.COUNT_WINDOWS_STREAM_SQL),
+    "alert_counts_stream": (streaming.alert_counts_stream, streaming.ALERT_COUNTS_STREAM_SQL),
+    "monitor_job": (streaming.monitor_job, streaming.MONITOR_JOB_SQL),
 }
 
 TABLES = ("telemetry", "alert_rules", "snapshot_files", "health_log")
