@@ -30,7 +30,9 @@ def vehicle_clusters(scaled: DataFrame, s: ClusterSettings = CLUSTERS) -> DataFr
     feats = s.features
     points = scaled.select("vehicle_id", *feats).persist()
     n = points.count()
-    k = min(s.k, n)
+    # k-means cannot place more centres than there are distinct points; with fewer
+    # distinct points than k, each distinct point becomes its own cluster.
+    k = min(s.k, n, points.select(*feats).distinct().limit(s.k).count())
     # One k-means iteration is a job per restart over this table; size its partitions to
     # the number of vehicles so that small fleets do not pay for empty tasks.
     points = points.repartition(max(1, -(-n // POINTS_PER_PARTITION))).persist()
