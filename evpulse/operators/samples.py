@@ -52,7 +52,12 @@ def with_seq(samples: DataFrame, keys: tuple[str, ...] = ("vehicle_id",)) -> Dat
     order = [*keys, "ts", *TIE_BREAK]
     ranged = samples.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = ranged.withColumn("_rid", F.monotonically_increasing_id())
-    ranged = ranged.withColumn("_range", F.shiftright("_rid", 33))
+    # The per-range counts below and the rows they are joined back to must come from
+    # one partitioning. Two plan branches would each sample their own range bounds
+    # (from rows whose order varies between runs) and could coalesce ranges
+    # differently, so the ranged rows are written once to the shared checkpoint
+    # folder (``spark.checkpoint.dir``), which also cuts the lineage if an executor is lost.
+    ranged = ranged.withColumn("_range", F.shiftright("_rid", 33)).checkpoint(eager=True)
     # One row per range and vehicle: where the vehicle starts in the range and how
     # many of its rows the range holds. Its size is bounded by ranges + vehicles.
     spans = ranged.groupBy("_range", *keys).agg(F.min("_rid").alias("_first"), F.count("*").alias("_n"))

@@ -12,6 +12,8 @@ from evpulse.functions.time import parse_timestamp, utc_date
 from evpulse.operators import health, samples, segments
 from evpulse.plans import profiles as profile_plans
 from evpulse.plans import tables
+from evpulse.plans.segments import TEST_SEQUENCE_SQL
+from evpulse.plans.sql import VALID_SAMPLES
 from evpulse.schema import DOUBLE_COLUMNS, SIGNAL_COLUMNS, TELEMETRY_COLUMNS
 from evpulse.session import run_dir
 from evpulse.sources import catalog, store
@@ -236,3 +238,21 @@ SELECT path, size_bytes, modified_at FROM snapshot_files
 WHERE regexp_full_match(regexp_extract(path, '([^/]*)$', 1), 'ev_can_data_.*\\.csv')
 ORDER BY path DESC LIMIT 1
 """
+
+
+TELEMETRY_INGEST_SQL = f"""
+WITH {VALID_SAMPLES}
+SELECT vehicle_id, ts, CAST(ts AS DATE) AS event_date, timestamp, speed, throttle, brake, steering_angle, battery_soc,
+  battery_voltage, battery_current, battery_temperature, motor_temperature, motor_rpm, motor_torque,
+  cabin_temperature, ac_power, charging_status, latitude, longitude, driving_profile
+FROM valid
+"""
+
+FLEET_BATCH_JOB_SQL = f"""
+WITH vehicles AS (WITH {VALID_SAMPLES} SELECT count(DISTINCT vehicle_id) AS n FROM valid),
+sequence AS (SELECT count(*) AS n FROM ({TEST_SEQUENCE_SQL}))
+SELECT 'vehicle_stats' AS "table", n AS row_count FROM vehicles
+UNION ALL SELECT 'user_profiles', n FROM vehicles
+UNION ALL SELECT 'health_reports', n FROM vehicles
+UNION ALL SELECT 'test_sequence', n FROM sequence
+"""

@@ -58,6 +58,8 @@ CASES = {
     "count_windows_stream": (streaming.count_windows_stream, streaming.COUNT_WINDOWS_STREAM_SQL),
     "alert_counts_stream": (streaming.alert_counts_stream, streaming.ALERT_COUNTS_STREAM_SQL),
     "monitor_job": (streaming.monitor_job, streaming.MONITOR_JOB_SQL),
+    "telemetry_ingest": (jobs.telemetry_ingest, jobs.TELEMETRY_INGEST_SQL),
+    "fleet_batch_job": (jobs.fleet_batch_job, jobs.FLEET_BATCH_JOB_SQL),
 }
 
 TABLES = ("telemetry", "alert_rules", "snapshot_files", "health_log")
