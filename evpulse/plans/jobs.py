@@ -256,3 +256,68 @@ UNION ALL SELECT 'user_profiles', n FROM vehicles
 UNION ALL SELECT 'health_reports', n FROM vehicles
 UNION ALL SELECT 'test_sequence', n FROM sequence
 """
+
+
+# Listings of all stored responses (without the file lists) as a CTE named ``listings``.
+_LISTINGS = """
+ok AS (
+  SELECT response_id, source, body FROM catalog_responses
+  WHERE source IN ('figshare', 'zenodo', 'mendeley') AND json_valid(body)
+),
+arrays AS (
+  SELECT response_id, source,
+    CASE source WHEN 'figshare' THEN json_extract(body, '$.items') WHEN 'zenodo' THEN json_extract(body, '$.hits.hits')
+         ELSE json_extract(body, '$.data') END AS arr
+  FROM ok
+),
+items AS (
+  SELECT a.response_id, a.source, CAST(e.key AS INTEGER) AS pos, e.value AS item
+  FROM arrays a, json_each(a.arr) e WHERE json_type(a.arr) = 'ARRAY'
+),
+listings AS (
+  SELECT response_id, pos, source, item, json_extract_string(item, '$.id') AS id,
+    CASE source WHEN 'figshare' THEN json_extract_string(item, '$.title')
+                WHEN 'zenodo' THEN json_extract_string(item, '$.metadata.title')
+                ELSE json_extract_string(item, '$.name') END AS title,
+    CASE WHEN source = 'mendeley' THEN NULL ELSE json_extract_string(item, '$.doi') END AS doi,
+    CASE source WHEN 'figshare' THEN json_extract_string(item, '$.url')
+                WHEN 'zenodo' THEN json_extract_string(item, '$.links.self')
+                ELSE json_extract_string(item, '$.href') END AS url,
+    CASE source WHEN 'figshare' THEN json_extract_string(item, '$.published_date')
+                WHEN 'zenodo' THEN json_extract_string(item, '$.metadata.publication_date')
+                ELSE json_extract_string(item, '$.created') END AS published_date
+  FROM items
+)"""
+
+# The item's file list as JSON text: as stored for figshare and mendeley, only key, size
+# and type of each file for zenodo (absent fields left out), [] when there is none.
+_FILES = """CASE WHEN source = 'zenodo' THEN
+    CASE WHEN json_type(item, '$.files') = 'ARRAY' THEN
+      '[' || coalesce((
+        SELECT string_agg('{' || concat_ws(',',
+            CASE WHEN coalesce(json_type(f.value, '$.key'), 'NULL') <> 'NULL'
+                 THEN '"key":' || to_json(json_extract_string(f.value, '$.key')) END,
+            CASE WHEN json_type(f.value, '$.size') IN ('UBIGINT', 'BIGINT')
+                 THEN '"size":' || json_extract_string(f.value, '$.size') END,
+            CASE WHEN coalesce(json_type(f.value, '$.type'), 'NULL') <> 'NULL'
+                 THEN '"type":' || to_json(json_extract_string(f.value, '$.type')) END) || '}',
+          ',' ORDER BY CAST(f.key AS INTEGER))
+        FROM json_each(json_extract(item, '$.files')) f), '') || ']'
+    ELSE '[]' END
+  ELSE CASE WHEN coalesce(json_type(item, '$.files'), 'NULL') = 'NULL' THEN '[]'
+            ELSE json_extract(item, '$.files')::VARCHAR END END"""
+
+CATALOG_NORMALIZE_SQL = f"""
+WITH {_LISTINGS}
+SELECT response_id, pos, source, id, title, doi, url, {_FILES} AS files, published_date FROM listings
+"""
+
+CATALOG_DEDUP_SQL = f"""
+WITH {_LISTINGS},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source, id ORDER BY response_id, pos) AS nth,
+    count(*) OVER (PARTITION BY source, id) AS copies
+  FROM listings
+)
+SELECT source, id, response_id, pos, title, doi, url, published_date, copies FROM ranked WHERE nth = 1
+"""

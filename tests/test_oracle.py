@@ -60,9 +60,11 @@ CASES = {
     "monitor_job": (streaming.monitor_job, streaming.MONITOR_JOB_SQL),
     "telemetry_ingest": (jobs.telemetry_ingest, jobs.TELEMETRY_INGEST_SQL),
     "fleet_batch_job": (jobs.fleet_batch_job, jobs.FLEET_BATCH_JOB_SQL),
+    "catalog_dedup": (jobs.catalog_dedup, jobs.CATALOG_DEDUP_SQL),
+    "catalog_normalize": (jobs.catalog_normalize, jobs.CATALOG_NORMALIZE_SQL),
 }
 
-TABLES = ("telemetry", "alert_rules", "snapshot_files", "health_log")
+TABLES = ("telemetry", "alert_rules", "snapshot_files", "health_log", "catalog_responses")
 
 
 def norm(v):
