@@ -321,3 +321,8 @@ ranked AS (
 )
 SELECT source, id, response_id, pos, title, doi, url, published_date, copies FROM ranked WHERE nth = 1
 """
+
+# The listing table after every stored response has been harvested.
+CATALOG_HARVEST_JOB_SQL = f"""
+SELECT source, id, response_id, pos, title, doi, url, published_date FROM ({CATALOG_DEDUP_SQL})
+"""

@@ -138,7 +138,10 @@ def _c(x: str, d: int) -> str:
     return f"least(100.0, {x} / {d} * 100)"
 
 
-STRESS_SEGMENTS_SQL = f"""
+def _stress_segments_sql(full_scale: bool = False) -> str:
+    """Stress segments; ``full_scale`` keeps the weighted severity sum undivided."""
+    d3, d2 = ("", "") if full_scale else (" / 3", " / 2")
+    return f"""
 WITH {INDEXED_SAMPLES},
 {_FLAGS},
 {_RUNS},
@@ -165,10 +168,10 @@ typed AS (
 scored AS (
   SELECT *, {r2(f"""CASE condition_type
       WHEN 'high_load' THEN (0.4 * {_c('max_throttle', 80)} + 0.3 * {_c('max_speed', 150)}
-                             + 0.3 * {_c('max_motor_temp', 150)}) / 3
-      WHEN 'high_temp' THEN (0.5 * {_c('max_motor_temp', 150)} + 0.5 * {_c('max_battery_temp', 55)}) / 2
-      WHEN 'rapid_charge' THEN (0.6 * {_c('max_current', 150)} + 0.4 * {_c('avg_battery_temp', 45)}) / 2
-      ELSE (0.5 * {_c('max_current', 150)} + 0.5 * {_c('max_throttle', 100)}) / 2 END""")} AS severity_score
+                             + 0.3 * {_c('max_motor_temp', 150)}){d3}
+      WHEN 'high_temp' THEN (0.5 * {_c('max_motor_temp', 150)} + 0.5 * {_c('max_battery_temp', 55)}){d2}
+      WHEN 'rapid_charge' THEN (0.6 * {_c('max_current', 150)} + 0.4 * {_c('avg_battery_temp', 45)}){d2}
+      ELSE (0.5 * {_c('max_current', 150)} + 0.5 * {_c('max_throttle', 100)}){d2} END""")} AS severity_score
   FROM typed
 )
 SELECT vehicle_id, row_number() OVER (PARTITION BY vehicle_id ORDER BY start_index) - 1 AS segment_id,
@@ -179,6 +182,9 @@ SELECT vehicle_id, row_number() OVER (PARTITION BY vehicle_id ORDER BY start_ind
 FROM scored
 """
 
+
+STRESS_SEGMENTS_SQL = _stress_segments_sql()
+
 # The test sequence (segments of at most 60 minutes each) as a CTE named ``sq``.
 _SEQUENCE = f"""seg AS ({STRESS_SEGMENTS_SQL}),
 sq AS (
@@ -250,3 +256,9 @@ SELECT r.vehicle_id, r.segment_id, r.condition_type, r.duration_seconds, r.sever
   t.total_minutes, t.avg_severity, t.high_value
 FROM ranked r JOIN totals t ON t.vehicle_id = r.vehicle_id WHERE r.pos <= 20
 """
+
+HIGH_VALUE_SEGMENTS_SQL = f"""
+WITH seg AS ({_stress_segments_sql(full_scale=True)})
+SELECT vehicle_id, segment_id, condition_type, duration_seconds, severity_score, start_time FROM seg
+WHERE duration_seconds <= 3600 AND test_value = 'high'
+"""

@@ -62,6 +62,8 @@ CASES = {
     "fleet_batch_job": (jobs.fleet_batch_job, jobs.FLEET_BATCH_JOB_SQL),
     "catalog_dedup": (jobs.catalog_dedup, jobs.CATALOG_DEDUP_SQL),
     "catalog_normalize": (jobs.catalog_normalize, jobs.CATALOG_NORMALIZE_SQL),
+    "catalog_harvest_job": (jobs.catalog_harvest_job, jobs.CATALOG_HARVEST_JOB_SQL),
+    "high_value_segments": (segments.high_value_segments, segments.HIGH_VALUE_SEGMENTS_SQL),
 }
 
 TABLES = ("telemetry", "alert_rules", "snapshot_files", "health_log", "catalog_responses")
