@@ -67,8 +67,9 @@ def _long(df: DataFrame, section: str, key: Column, metrics: list[str]) -> DataF
 
 def fleet_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The analysis report's figures as ``(section, key, metric, value)`` rows."""
-    valid = tables.valid_samples(spark, tables_dir)
-    indexed = samples.with_seq(valid)
+    # Every section reads the same indexed samples, so the raw table is validated once.
+    indexed = tables.indexed_samples(spark, tables_dir)
+    valid = indexed.drop("seq")
     rules = tables.rules(spark, tables_dir)
     ov = overview.data_overview(valid)
     ov_metrics = [c for c in ov.columns if c not in ("start_time", "end_time")]

@@ -26,7 +26,10 @@ def voltage_fluctuation_alerts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def monitor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return windows.monitor_summary(count_windows(spark, tables_dir), threshold_alerts(spark, tables_dir))
+    """Windows and alerts from one set of indexed samples, so the raw table is validated once."""
+    indexed = tables.indexed_samples(spark, tables_dir)
+    found = alerts.threshold_alerts(indexed.drop("seq"), tables.rules(spark, tables_dir))
+    return windows.monitor_summary(windows.count_windows(indexed), found)
 
 
 def alert_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,10 +37,8 @@ def alert_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monitor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid = tables.valid_samples(spark, tables_dir)
-    from evpulse.operators.samples import with_seq
-
-    return windows.monitor_counts(valid, windows.count_windows(with_seq(valid)))
+    indexed = tables.indexed_samples(spark, tables_dir)
+    return windows.monitor_counts(indexed, windows.count_windows(indexed))
 
 
 def recent_alerts(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:

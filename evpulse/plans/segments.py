@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evpulse.operators import samples, segments
+from evpulse.operators import segments
 from evpulse.plans import tables
 from evpulse.plans.sql import INDEXED_SAMPLES, SAMPLE_ORDER, VALID_SAMPLES, exact_sum, mean, r2
 
@@ -30,9 +30,9 @@ def stress_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid = tables.valid_samples(spark, tables_dir)
-    vehicles = valid.select("vehicle_id").distinct()
-    return segments.segment_summary(segments.stress_segments(samples.with_seq(valid)), vehicles)
+    indexed = tables.indexed_samples(spark, tables_dir)
+    vehicles = indexed.select("vehicle_id").distinct()
+    return segments.segment_summary(segments.stress_segments(indexed), vehicles)
 
 
 def segment_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
