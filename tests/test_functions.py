@@ -27,6 +27,7 @@ def test_exact_average_is_split_independent(spark):
 
 
 def test_timestamp_parsing(spark):
+    # Made-up time texts: valid shapes, impossible dates and times, and junk.
     rows = [("2024-03-01 00:00:00.1",), ("2024-03-01T01:02:03.45",), (" 2024-03-01 01:02:03 ",),
             ("2024-13-45 25:61:00.000",), ("2024-02-30 00:00:00",), ("N/A",), ("",), (None,),
             ("1970-01-01 00:00:00.000",), ("2024-03-01 00:00:00.1234",), ("2024-03-01 10:00:60",),

@@ -19,6 +19,7 @@ from tests.rows import frame, sample
 
 
 def test_decode_scores_and_alerts(spark):
+    # Made-up saved report texts, including a cut-off dict and a bare message.
     rows = [
         ("{'motor': np.float64(90.44), 'battery': 83.2, 'operation': np.float64(86.29)}", "[]"),
         ("{'motor': 74.15, 'battery': 68.64}", "['Hard acceleration: max 86.2 %', \"it's hot\"]"),
@@ -153,6 +154,7 @@ def test_quality_report_against_brute_force(spark, scratch):
     rows.insert(20, sample("EV-1", 5))
     rows.insert(30, dict(rows[29]))
     rows.insert(40, sample("EV-1", 7, speed=99.0))
+    # Made-up bad rows: an unreadable time and out-of-range readings.
     rows.append(sample("EV-1", 3, timestamp="N/A"))
     rows.append(sample("EV-1", 60, speed=-1.0, battery_voltage=0.0))
     rows.append(sample("EV-2", 1, motor_temperature=None))
