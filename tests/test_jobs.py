@@ -217,3 +217,44 @@ def test_quality_late_rows_across_files(spark, scratch):
            for r in jobs.telemetry_quality(spark, os.path.join(scratch, "tables"), block_rows=4).collect()}
     assert got == want
     assert sum(want.values()) > 0
+
+
+def _literal_scores(text):
+    """Scores decoded by Python's literal parser, numbers unwrapped from ``np.float64(...)``."""
+    import ast
+    import re
+
+    if text is None or not text.strip():
+        return None
+    try:
+        value = ast.literal_eval(re.sub(r"np\.float64\(([^()]*)\)", r"\1", text.strip()))
+    except (ValueError, SyntaxError):
+        return None
+    if not isinstance(value, dict) or not all(isinstance(v, (int, float)) for v in value.values()):
+        return None
+    return {k: float(v) for k, v in value.items()}
+
+
+def _literal_alerts(text):
+    import ast
+
+    try:
+        value = ast.literal_eval(text.strip())
+    except (ValueError, SyntaxError):
+        return [text]
+    if isinstance(value, list) and all(isinstance(v, str) for v in value):
+        return value
+    return [text]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_health_log_decoding_matches_python_literals(spark, data_dir, folder):
+    tables_dir = os.path.join(data_dir, folder)
+    raw = spark.read.parquet(os.path.join(tables_dir, "health_log.parquet")).select(
+        "component_scores", "critical_alerts").collect()
+    got = health_plans.health_log_load(spark, tables_dir).select("component_scores", "critical_alerts").collect()
+    assert len(got) == len(raw)
+    want = sorted((repr(_literal_scores(r[0]) and sorted(_literal_scores(r[0]).items())), repr(_literal_alerts(r[1])))
+                  for r in raw)
+    have = sorted((repr(r[0] and sorted(r[0].items())), repr(list(r[1]))) for r in got)
+    assert have == want
