@@ -6,6 +6,7 @@ import json
 import os
 from datetime import datetime
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -258,3 +259,24 @@ def test_health_log_decoding_matches_python_literals(spark, data_dir, folder):
                   for r in raw)
     have = sorted((repr(r[0] and sorted(r[0].items())), repr(list(r[1]))) for r in got)
     assert have == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_current_reports_match_brute_force(spark, data_dir, scratch, folder):
+    tables_dir = os.path.join(data_dir, folder)
+    log = pd.read_parquet(os.path.join(tables_dir, "health_log.parquet"))
+    cols = ["vehicle_id", "overall_score", "overall_level", "component_scores", "report_time", "critical_alerts",
+            "summary"]
+    distinct = log[cols].drop_duplicates()
+    want = {}
+    for vid, g in distinct.groupby("vehicle_id"):
+        # Latest time, then the larger score (null lowest), then the summary that sorts last.
+        g = g.assign(_score=g["overall_score"].fillna(-np.inf)).sort_values(["report_time", "_score", "summary"])
+        last = g.iloc[-1]
+        score = None if pd.isna(last["overall_score"]) else float(last["overall_score"])
+        want[vid] = (pd.Timestamp(last["report_time"]).to_pydatetime().replace(tzinfo=None), score,
+                     last["summary"], len(g))
+    got = health_plans.health_history_upsert(spark, tables_dir, os.path.join(scratch, folder)).collect()
+    have = {r["vehicle_id"]: (r["report_time"].replace(tzinfo=None), r["overall_score"], r["summary"],
+                              r["report_count"]) for r in got}
+    assert have == want
