@@ -43,11 +43,14 @@ def valid_samples(raw: DataFrame) -> DataFrame:
     return normalise(raw).dropDuplicates(list(TELEMETRY_COLUMNS)).where(F.col("ts").isNotNull())
 
 
-def with_seq(samples: DataFrame, keys: tuple[str, ...] = ("vehicle_id",)) -> DataFrame:
+def with_seq(samples: DataFrame, keys: tuple[str, ...] = ("vehicle_id",),
+             keep: tuple[str, ...] | None = None) -> DataFrame:
     """Add ``seq``: 0-based position of each sample within its vehicle by time.
 
     Samples with equal ``ts`` are ordered by the raw columns in table order
-    (ascending, nulls first). ``samples`` must hold each row once.
+    (ascending, nulls first). ``samples`` must hold each row once. ``keep`` names
+    the columns to return besides the keys and ``seq`` (default: all); the others
+    are dropped once the rows are numbered, before the sorted rows are written.
     """
     order = [*keys, "ts", *TIE_BREAK]
     ranged = samples.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -57,7 +60,10 @@ def with_seq(samples: DataFrame, keys: tuple[str, ...] = ("vehicle_id",)) -> Dat
     # (from rows whose order varies between runs) and could coalesce ranges
     # differently, so the ranged rows are written once to the shared checkpoint
     # folder (``spark.checkpoint.dir``), which also cuts the lineage if an executor is lost.
-    ranged = ranged.withColumn("_range", F.shiftright("_rid", 33)).checkpoint(eager=True)
+    ranged = ranged.withColumn("_range", F.shiftright("_rid", 33))
+    if keep is not None:
+        ranged = ranged.select(*keys, *[c for c in keep if c not in (*keys, "seq")], "_rid", "_range")
+    ranged = ranged.checkpoint(eager=True)
     # One row per range and vehicle: where the vehicle starts in the range and how
     # many of its rows the range holds. Its size is bounded by ranges + vehicles.
     spans = ranged.groupBy("_range", *keys).agg(F.min("_rid").alias("_first"), F.count("*").alias("_n"))

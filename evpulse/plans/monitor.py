@@ -14,7 +14,7 @@ def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return windows.count_windows(tables.indexed_samples(spark, tables_dir))
+    return windows.count_windows(tables.indexed_samples(spark, tables_dir, windows.WINDOW_INPUTS))
 
 
 def time_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

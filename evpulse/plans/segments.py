@@ -9,12 +9,17 @@ from evpulse.plans import tables
 from evpulse.plans.sql import INDEXED_SAMPLES, SAMPLE_ORDER, VALID_SAMPLES, exact_sum, mean, r2
 
 
+def _indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indexed samples with only the columns the condition flags and segment statistics read."""
+    return tables.indexed_samples(spark, tables_dir, segments.FLAG_INPUTS)
+
+
 def sample_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.indexed_samples(spark, tables_dir).select("vehicle_id", "seq", "ts")
+    return tables.indexed_samples(spark, tables_dir, ("ts",)).select("vehicle_id", "seq", "ts")
 
 
 def condition_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.condition_flags(tables.indexed_samples(spark, tables_dir))
+    return segments.condition_flags(_indexed(spark, tables_dir))
 
 
 def condition_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,15 +27,15 @@ def condition_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merged_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.merged_periods(tables.indexed_samples(spark, tables_dir))
+    return segments.merged_periods(_indexed(spark, tables_dir))
 
 
 def stress_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.stress_segments(tables.indexed_samples(spark, tables_dir))
+    return segments.stress_segments(_indexed(spark, tables_dir))
 
 
 def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    indexed = tables.indexed_samples(spark, tables_dir)
+    indexed = _indexed(spark, tables_dir)
     vehicles = indexed.select("vehicle_id").distinct()
     return segments.segment_summary(segments.stress_segments(indexed), vehicles)
 
@@ -52,7 +57,7 @@ def severity_histogram(spark: SparkSession, tables_dir: str, bins: int = 20) ->
 
 
 def high_value_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.high_value_segments(tables.indexed_samples(spark, tables_dir))
+    return segments.high_value_segments(_indexed(spark, tables_dir))
 
 
 def vehicle_test_plan(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:

@@ -21,9 +21,9 @@ def valid_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return samples.valid_samples(raw_telemetry(spark, tables_dir))
 
 
-def indexed_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid samples with their per-vehicle ``seq``."""
-    return samples.with_seq(valid_samples(spark, tables_dir))
+def indexed_samples(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Valid samples with their per-vehicle ``seq``; ``columns`` limits what else is kept."""
+    return samples.with_seq(valid_samples(spark, tables_dir), keep=columns)
 
 
 def rules(spark: SparkSession, tables_dir: str) -> list[alerts.AlertRule]:
