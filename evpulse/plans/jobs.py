@@ -38,7 +38,12 @@ def ingest_telemetry(raw: DataFrame, out_dir: str) -> dict[str, str]:
     clean = good.withColumn("event_date", utc_date("ts")).select(*CLEAN_COLUMNS)
     bad = norm.where(F.col("ts").isNull()).select(*TELEMETRY_COLUMNS, F.lit("bad_timestamp").alias("reason"))
     paths = {"samples": f"{out_dir}/samples", "quarantine": f"{out_dir}/quarantine"}
-    clean.repartition("event_date").write.mode("overwrite").partitionBy("event_date").parquet(paths["samples"])
+    # Range partitioning splits a busy day or a hot vehicle over many tasks (hashing by day would
+    # put a whole day in one task); sorting within partitions clusters each file by vehicle and time,
+    # so Parquet statistics let later reads skip row groups.
+    layout = ("event_date", "vehicle_id", "ts")
+    (clean.repartitionByRange(*layout).sortWithinPartitions(*layout)
+     .write.mode("overwrite").partitionBy("event_date").parquet(paths["samples"]))
     bad.write.mode("overwrite").parquet(paths["quarantine"])
     return paths
 
