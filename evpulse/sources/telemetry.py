@@ -45,15 +45,30 @@ def latest_snapshot(listing: DataFrame, pattern: str = SNAPSHOT_NAME_PATTERN) ->
 
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """List files under ``folder`` (path, size, modification time) without reading their bytes."""
-    df = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    """List files under ``folder`` and its subfolders (path, size, modification time) without reading
+    their bytes; hidden files such as checksums and ``_SUCCESS`` markers are left out."""
+    df = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+          .load(folder))
     return df.select(F.col("path"), F.col("length").alias("size_bytes"),
                      F.col("modificationTime").alias("modified_at"))
 
 
+def list_snapshots(spark: SparkSession, folder: str, pattern: str = SNAPSHOT_NAME_PATTERN) -> DataFrame:
+    """Snapshots under ``folder``: single files, or folders of part files as Spark writes them.
+
+    A part file whose folder name matches ``pattern`` counts toward that folder, listed
+    with the total size and the latest modification time of its parts.
+    """
+    files = list_files(spark, folder)
+    parent = F.regexp_extract(F.col("path"), r"([^/]*)/[^/]*$", 1)
+    unit = F.when(parent.rlike(pattern), F.regexp_replace(F.col("path"), r"/[^/]*$", "")).otherwise(F.col("path"))
+    return files.groupBy(unit.alias("path")).agg(
+        F.sum("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at"))
+
+
 def read_latest_snapshot(spark: SparkSession, folder: str, fmt: str = "csv") -> DataFrame | None:
     """Read the snapshot named last under ``folder``; ``None`` when there is none."""
-    rows = latest_snapshot(list_files(spark, folder)).collect()
+    rows = latest_snapshot(list_snapshots(spark, folder)).collect()
     if not rows:
         return None
     return read_telemetry(spark, rows[0]["path"], fmt)

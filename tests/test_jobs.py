@@ -280,3 +280,22 @@ def test_current_reports_match_brute_force(spark, data_dir, scratch, folder):
     have = {r["vehicle_id"]: (r["report_time"].replace(tzinfo=None), r["overall_score"], r["summary"],
                               r["report_count"]) for r in got}
     assert have == want
+
+
+def test_csv_snapshot_round_trip_picks_latest_name(spark, data_dir, scratch):
+    from evpulse.sources.telemetry import read_latest_snapshot, read_telemetry, write_snapshot
+
+    table = read_telemetry(spark, os.path.join(data_dir, "odd", "telemetry.parquet"))
+    folder = os.path.join(scratch, "snapshots")
+    write_snapshot(table.limit(5), folder, "20240301_080000")
+    write_snapshot(table, folder, "20240302_080000")
+    got = read_latest_snapshot(spark, folder, fmt="csv")
+
+    def rows(df):
+        out = []
+        for r in df.collect():
+            out.append(tuple("nan" if isinstance(v, float) and v != v else v for v in r))
+        return sorted(out, key=repr)
+
+    assert got.columns == table.columns
+    assert rows(got) == rows(table)
