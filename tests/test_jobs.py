@@ -299,3 +299,34 @@ def test_csv_snapshot_round_trip_picks_latest_name(spark, data_dir, scratch):
 
     assert got.columns == table.columns
     assert rows(got) == rows(table)
+
+
+def test_result_tables_round_trip_and_rerun_replaces(spark, data_dir, scratch):
+    from evpulse.operators import health as health_ops
+    from evpulse.operators import samples as sample_ops
+    from evpulse.operators import segments as segment_ops
+    from evpulse.operators import vehicles
+    from evpulse.plans import tables
+
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "results")
+    first = {r["table"]: r["row_count"] for r in jobs.fleet_batch_job(spark, tables_dir, out).collect()}
+    again = {r["table"]: r["row_count"] for r in jobs.fleet_batch_job(spark, tables_dir, out).collect()}
+    assert first == again and set(first) == {"vehicle_stats", "user_profiles", "health_reports", "test_sequence"}
+    stored = jobs.read_result_tables(spark, out)
+    valid = tables.valid_samples(spark, tables_dir)
+    stamp = valid.agg(F.max("ts")).first()[0]
+    fresh = {
+        "vehicle_stats": vehicles.vehicle_stats(valid),
+        "health_reports": health_ops.health_reports(valid, F.lit(stamp).cast("timestamp")),
+        "test_sequence": segment_ops.test_sequence(segment_ops.stress_segments(sample_ops.with_seq(valid))),
+    }
+    for name, df in fresh.items():
+        got = stored[name]
+        assert got.columns == df.columns, name
+        assert got.count() == df.count() == first[name], name
+        assert got.exceptAll(df).count() == 0 and df.exceptAll(got).count() == 0, name
+    # Only the tables that exist are loaded.
+    partial = os.path.join(scratch, "partial")
+    stored["vehicle_stats"].write.parquet(os.path.join(partial, "vehicle_stats"))
+    assert set(jobs.read_result_tables(spark, partial)) == {"vehicle_stats"}
