@@ -1,34 +1,36 @@
 """Versioned Parquet tables for jobs that must restart without duplicates.
 
-A job writes every output of one step into ``<root>/v=<n>/<name>`` and then a
-commit marker ``<root>/_commits/<n>``. Readers take the highest committed
-version, so a step stopped half-way is invisible and is redone on restart. Old
-versions stay in place as the job's history.
+A job writes every output of one step into ``<root>/v=<n>/<name>`` and then
+appends ``n`` to the commit table ``<root>/_commits``. Readers take the highest
+committed version, so a step stopped half-way is invisible and is redone on
+restart. Old versions stay in place as the job's history.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def try_read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` when there is none."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    return try_read(spark, path) is not None
 
 
 def committed_version(spark: SparkSession, root: str) -> int:
     """Highest committed version under ``root``; 0 when there is none."""
-    fs, p = _fs(spark, f"{root}/_commits")
-    if not fs.exists(p):
+    commits = try_read(spark, f"{root}/_commits")
+    if commits is None:
         return 0
-    versions = [int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit()]
-    return max(versions, default=0)
+    return int(commits.agg(F.max("version")).first()[0] or 0)
 
 
 def read_version(spark: SparkSession, root: str, name: str, version: int | None = None) -> DataFrame | None:
@@ -43,6 +45,6 @@ def commit(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> int:
     v = committed_version(spark, root) + 1
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{root}/v={v}/{name}")
-    fs, p = _fs(spark, f"{root}/_commits/{v}")
-    fs.create(p, True).close()
+    marker = spark.createDataFrame([(v,)], "version long").coalesce(1)
+    marker.write.mode("append").parquet(f"{root}/_commits")
     return v
