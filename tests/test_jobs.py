@@ -330,3 +330,65 @@ def test_result_tables_round_trip_and_rerun_replaces(spark, data_dir, scratch):
     partial = os.path.join(scratch, "partial")
     stored["vehicle_stats"].write.parquet(os.path.join(partial, "vehicle_stats"))
     assert set(jobs.read_result_tables(spark, partial)) == {"vehicle_stats"}
+
+
+def _valid_time(text):
+    """The accepted time text: date, space or T, time, optional 1-3 digit fraction; a real time."""
+    import re
+    from datetime import datetime as dt_
+
+    if text is None:
+        return None
+    s = text.strip(" \t\n\r\f\v")
+    m = re.fullmatch(r"(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,3})?", s)
+    if not m:
+        return None
+    try:
+        return dt_.strptime(f"{m.group(1)} {m.group(2)}{m.group(3) or '.0'}", "%Y-%m-%d %H:%M:%S.%f")
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quality_report_on_tables_against_brute_force(spark, data_dir, folder):
+    from evpulse.schema import SIGNAL_COLUMNS, TELEMETRY_COLUMNS
+
+    tables_dir = os.path.join(data_dir, folder)
+    pdf = pd.read_parquet(os.path.join(tables_dir, "telemetry.parquet"))[list(TELEMETRY_COLUMNS)]
+    want = {}
+    seen, latest = set(), {}
+    for row in pdf.itertuples(index=False):
+        r = row._asdict()
+        v = r["vehicle_id"]
+        w = want.setdefault(v, {"rows": 0, "bad_timestamp": 0, "repeated_rows": 0, "late_rows": 0,
+                                "null_signals": 0, "out_of_range": 0})
+        w["rows"] += 1
+        ts = _valid_time(r["timestamp"])
+        if ts is None:
+            w["bad_timestamp"] += 1
+        key = tuple(None if (isinstance(x, float) and np.isnan(x)) else x for x in r.values())
+        if key in seen:
+            w["repeated_rows"] += 1
+            continue
+        seen.add(key)
+        if ts is None:
+            continue
+        if v in latest and ts < latest[v]:
+            w["late_rows"] += 1
+        latest[v] = max(latest.get(v, ts), ts)
+        sig = [r[c] for c in SIGNAL_COLUMNS]
+        if any(x is None or (isinstance(x, float) and np.isnan(x)) for x in sig):
+            w["null_signals"] += 1
+
+        def lt(x, y):
+            return x is not None and not np.isnan(x) and x < y
+
+        def gt(x, y):
+            return x is not None and not np.isnan(x) and x > y
+
+        if (lt(r["speed"], 0) or lt(r["battery_soc"], 0) or gt(r["battery_soc"], 100)
+                or lt(r["battery_voltage"], 200) or gt(r["battery_voltage"], 500) or gt(r["motor_temperature"], 250)):
+            w["out_of_range"] += 1
+    got = {r["vehicle_id"]: {k: r[k] for k in want[next(iter(want))]}
+           for r in jobs.telemetry_quality(spark, tables_dir).collect()}
+    assert got == want
