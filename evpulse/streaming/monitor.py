@@ -1,9 +1,10 @@
 """Streaming monitor: alerts, count windows, time windows and running alert counts.
 
-Each output is its own checkpointed query. Alerts and windows go to Parquet file
-sinks in append mode, whose commit log makes every micro-batch land exactly once,
-also after a stop and restart from the checkpoint. Running counts are a stateful
-aggregate written whole at every trigger.
+Each output is its own checkpointed query, and every micro-batch lands exactly once,
+also after a stop and restart from the checkpoint. Vehicles upload at different
+times, so alerts, counts and count windows never drop a sample for being behind other
+vehicles; only event-time windows have a lateness bound. Running counts are a stateful
+aggregate written whole, in a new version, at every trigger.
 
 Count windows keep per-vehicle state with ``applyInPandasWithState``: fewer than
 ``N`` accepted samples, the last accepted time and the next window number. A
@@ -30,7 +31,7 @@ from evpulse.operators import alerts, windows
 from evpulse.plans.monitor import COUNT_WINDOWS_SQL, MONITOR_SUMMARY_SQL, THRESHOLD_ALERTS_SQL
 from evpulse.schema import COUNT_WINDOW_SCHEMA, TELEMETRY_COLUMNS
 from evpulse.session import run_dir
-from evpulse.streaming.source import DEFAULT_LATENESS, stream_samples, telemetry_stream
+from evpulse.streaming.source import stream_samples, telemetry_stream
 
 _TIE = [c for c in TELEMETRY_COLUMNS if c != "vehicle_id"]
 _MEASURE_INPUTS = ("motor_temperature", "battery_temperature", "battery_voltage", "battery_current",
@@ -142,11 +143,27 @@ def count_windows_stream_frame(samples: DataFrame, s: WindowSettings = WINDOWS)
         fn, COUNT_WINDOW_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
+def _write_batches(stream: DataFrame, sink: str, checkpoint: str, mode: str, prepare, available_now: bool) -> StreamingQuery:
+    """Writes every micro-batch to its own ``batch=<n>`` folder; a repeated batch replaces itself, so none counts twice."""
+    def write(batch: DataFrame, number: int) -> None:
+        prepare(batch).write.mode("overwrite").parquet(f"{sink}/batch={number}")
+
+    w = stream.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
 def start_alerts(samples: DataFrame, rules: list[alerts.AlertRule], sink: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
-    w = alerts.threshold_alerts(samples, rules).writeStream.format("parquet").outputMode("append")
-    w = w.option("path", sink).option("checkpointLocation", checkpoint)
-    return (w.trigger(availableNow=True) if available_now else w).start()
+    """Alerts of all samples, however late; samples repeated within a micro-batch alert once."""
+    def found(batch: DataFrame) -> DataFrame:
+        breaching = batch.where(F.size(alerts.breaches(alerts.sample_rules(rules))) > 0)
+        return alerts.threshold_alerts(breaching.dropDuplicates(), rules)
+
+    return _write_batches(samples, sink, checkpoint, "append", found, available_now)
+
+
+def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    return spark.read.parquet(sink).drop("batch")
 
 
 def start_count_windows(samples: DataFrame, sink: str, checkpoint: str, s: WindowSettings = WINDOWS,
@@ -167,13 +184,20 @@ def start_time_windows(samples: DataFrame, sink: str, checkpoint: str, s: Window
 
 def start_alert_counts(samples: DataFrame, rules: list[alerts.AlertRule], sink: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    counts = alerts.threshold_alerts(samples, rules).groupBy("severity", "alert_type").agg(F.count("*").alias("n"))
+    """Running counts over all samples; a repeated sample counts once, in whichever micro-batch it comes.
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+    The state that recognises repeats holds the breaching samples only.
+    """
+    breaching = samples.where(F.size(alerts.breaches(alerts.sample_rules(rules))) > 0).dropDuplicates([*TELEMETRY_COLUMNS, "ts"])
+    counts = alerts.threshold_alerts(breaching, rules).groupBy("severity", "alert_type").agg(F.count("*").alias("n"))
+    return _write_batches(counts, sink, checkpoint, "complete", lambda batch: batch, available_now)
 
-    w = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return (w.trigger(availableNow=True) if available_now else w).start()
+
+def read_alert_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """The counts after the latest micro-batch."""
+    counts = spark.read.parquet(sink)
+    latest = counts.agg(F.max("batch")).first()[0]
+    return counts.where(F.col("batch") == F.lit(latest)).drop("batch")
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -183,8 +207,12 @@ def await_all(*queries: StreamingQuery) -> None:
             raise RuntimeError(str(q.exception()))
 
 
-def _stream_of_table(spark: SparkSession, tables_dir: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    return stream_samples(telemetry_stream(spark, tables_dir, glob="telemetry.parquet"), lateness)
+def _stream_of_table(spark: SparkSession, tables_dir: str, lateness: str | None = None) -> DataFrame:
+    """The telemetry table as a stream, stored as one file or as a folder of files.
+
+    The path is a pattern that matches the table only, since a stream takes a single file by pattern alone.
+    """
+    return stream_samples(telemetry_stream(spark, f"{tables_dir.rstrip('/')}/telemetry.parque[t]"), lateness)
 
 
 def threshold_alerts_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -193,7 +221,7 @@ def threshold_alerts_stream(spark: SparkSession, tables_dir: str, state_dir: str
     state = state_dir or run_dir(spark, "alerts_stream")
     await_all(start_alerts(_stream_of_table(spark, tables_dir), tables.rules(spark, tables_dir),
                         f"{state}/alerts", f"{state}/checkpoints/alerts"))
-    return spark.read.parquet(f"{state}/alerts")
+    return read_alerts(spark, f"{state}/alerts")
 
 
 def count_windows_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -217,7 +245,7 @@ def alert_counts_stream(spark: SparkSession, tables_dir: str, state_dir: str | N
     state = state_dir or run_dir(spark, "alert_counts_stream")
     await_all(start_alert_counts(_stream_of_table(spark, tables_dir), tables.rules(spark, tables_dir),
                               f"{state}/counts", f"{state}/checkpoints/counts"))
-    return spark.read.parquet(f"{state}/counts")
+    return read_alert_counts(spark, f"{state}/counts")
 
 
 def monitor_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -229,7 +257,7 @@ def monitor_job(spark: SparkSession, tables_dir: str, state_dir: str | None = No
     qa = start_alerts(_stream_of_table(spark, tables_dir), rules, f"{state}/alerts", f"{state}/checkpoints/alerts")
     qw = start_count_windows(_stream_of_table(spark, tables_dir), f"{state}/windows", f"{state}/checkpoints/windows")
     await_all(qa, qw)
-    a = spark.read.parquet(f"{state}/alerts")
+    a = read_alerts(spark, f"{state}/alerts")
     w = spark.read.schema(COUNT_WINDOW_SCHEMA).parquet(f"{state}/windows")
     return windows.monitor_summary(w, a)
 
