@@ -4,17 +4,19 @@ Every analysis starts from *valid samples*: raw rows whose timestamp parses,
 with NaN read as null and rows equal in all 19 columns kept once.
 
 Ordering a vehicle's samples is the one step that cannot be split by vehicle: a
-single vehicle may hold a large share of the fleet's rows. ``with_seq`` therefore
-sorts the whole table by range (Spark samples the keys and cuts a hot vehicle
-into many ranges), numbers rows inside each range, and adds the count of the
-vehicle's rows in earlier ranges, taken from a summary with one row per range and
-vehicle. Later ordered operators work on blocks of consecutive ``seq`` values
-(``block_rows``), so no task ever holds a whole vehicle.
+single vehicle may hold a large share of the fleet's rows. Samples are therefore
+placed by vehicle and hour. Repeats are removed and rows numbered within an hour
+(about 36,000 samples at 10 Hz), and each hour adds the number of samples in the
+vehicle's earlier hours, taken from a summary with one row per vehicle and hour.
+A vehicle whose clock stands still puts all its samples into one hour; that task
+sorts them on disk, so it is slow but does not fail. Later ordered operators work
+on blocks of consecutive ``seq`` values (``block_rows``), so no task ever holds a
+whole vehicle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evpulse.config import SAMPLES
@@ -43,36 +45,35 @@ def valid_samples(raw: DataFrame) -> DataFrame:
     return normalise(raw).dropDuplicates(list(TELEMETRY_COLUMNS)).where(F.col("ts").isNotNull())
 
 
+def _hour() -> Column:
+    return F.floor(F.unix_micros("ts") / 3_600_000_000)
+
+
+def valid_samples_by_hour(raw: DataFrame) -> DataFrame:
+    """The rows of ``valid_samples``, placed by vehicle and ``_hour`` in the one shuffle that ordering them needs."""
+    placed = normalise(raw).where(F.col("ts").isNotNull()).withColumn("_hour", _hour()).repartition("vehicle_id", "_hour")
+    return placed.dropDuplicates([*TELEMETRY_COLUMNS, "ts", "_hour"])
+
+
 def with_seq(samples: DataFrame, keys: tuple[str, ...] = ("vehicle_id",),
              keep: tuple[str, ...] | None = None) -> DataFrame:
     """Add ``seq``: 0-based position of each sample within its vehicle by time.
 
     Samples with equal ``ts`` are ordered by the raw columns in table order
     (ascending, nulls first). ``samples`` must hold each row once. ``keep`` names
-    the columns to return besides the keys and ``seq`` (default: all); the others
-    are dropped once the rows are numbered, before the sorted rows are written.
+    the columns to return besides the keys and ``seq`` (default: all).
     """
-    order = [*keys, "ts", *TIE_BREAK]
-    ranged = samples.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("_rid", F.monotonically_increasing_id())
-    # The per-range counts below and the rows they are joined back to must come from
-    # one partitioning. Two plan branches would each sample their own range bounds
-    # (from rows whose order varies between runs) and could coalesce ranges
-    # differently, so the ranged rows are written once to the shared checkpoint
-    # folder (``spark.checkpoint.dir``), which also cuts the lineage if an executor is lost.
-    ranged = ranged.withColumn("_range", F.shiftright("_rid", 33))
+    if "_hour" not in samples.columns:
+        samples = samples.withColumn("_hour", _hour())
+    within = Window.partitionBy(*keys, "_hour").orderBy("ts", *TIE_BREAK)
+    numbered = samples.withColumn("_at", F.row_number().over(within))
     if keep is not None:
-        ranged = ranged.select(*keys, *[c for c in keep if c not in (*keys, "seq")], "_rid", "_range")
-    ranged = ranged.checkpoint(eager=True)
-    # One row per range and vehicle: where the vehicle starts in the range and how
-    # many of its rows the range holds. Its size is bounded by ranges + vehicles.
-    spans = ranged.groupBy("_range", *keys).agg(F.min("_rid").alias("_first"), F.count("*").alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.select("_range", *keys, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    out = ranged.join(spans, ["_range", *keys])
-    return out.withColumn("seq", (F.col("_before") + F.col("_rid") - F.col("_first")).cast("long")).drop(
-        "_rid", "_range", "_first", "_before"
-    )
+        numbered = numbered.select(*keys, *[c for c in keep if c not in (*keys, "seq")], "_hour", "_at")
+    hours = samples.groupBy(*keys, "_hour").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(*keys, "_hour", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    out = numbered.join(hours, [*keys, "_hour"])
+    return out.withColumn("seq", (F.col("_before") + F.col("_at") - 1).cast("long")).drop("_hour", "_at", "_before")
 
 
 def rank_by_position(df: DataFrame, keys: list[str], pos: str, out: str,

@@ -68,7 +68,7 @@ def _long(df: DataFrame, section: str, key: Column, metrics: list[str]) -> DataF
 def fleet_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The analysis report's figures as ``(section, key, metric, value)`` rows."""
     # Every section reads the same indexed samples, so the raw table is validated once.
-    indexed = tables.indexed_samples(spark, tables_dir)
+    indexed = tables.indexed_samples(spark, tables_dir, reused=True)
     valid = indexed.drop("seq")
     rules = tables.rules(spark, tables_dir)
     ov = overview.data_overview(valid)

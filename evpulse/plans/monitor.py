@@ -27,7 +27,7 @@ def voltage_fluctuation_alerts(spark: SparkSession, tables_dir: str) -> DataFram
 
 def monitor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windows and alerts from one set of indexed samples, so the raw table is validated once."""
-    indexed = tables.indexed_samples(spark, tables_dir)
+    indexed = tables.indexed_samples(spark, tables_dir, reused=True)
     found = alerts.threshold_alerts(indexed.drop("seq"), tables.rules(spark, tables_dir))
     return windows.monitor_summary(windows.count_windows(indexed), found)
 
@@ -37,7 +37,7 @@ def alert_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monitor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    indexed = tables.indexed_samples(spark, tables_dir)
+    indexed = tables.indexed_samples(spark, tables_dir, reused=True)
     return windows.monitor_counts(indexed, windows.count_windows(indexed))
 
 

@@ -11,7 +11,7 @@ from evpulse.plans.sql import INDEXED_SAMPLES, SAMPLE_ORDER, VALID_SAMPLES, exac
 
 def _indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indexed samples with only the columns the condition flags and segment statistics read."""
-    return tables.indexed_samples(spark, tables_dir, segments.FLAG_INPUTS)
+    return tables.indexed_samples(spark, tables_dir, segments.FLAG_INPUTS, reused=True)
 
 
 def sample_index(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,9 +21,14 @@ def valid_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return samples.valid_samples(raw_telemetry(spark, tables_dir))
 
 
-def indexed_samples(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
-    """Valid samples with their per-vehicle ``seq``; ``columns`` limits what else is kept."""
-    return samples.with_seq(valid_samples(spark, tables_dir), keep=columns)
+def indexed_samples(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None,
+                    reused: bool = False) -> DataFrame:
+    """Valid samples with their per-vehicle ``seq``; ``columns`` limits what else is kept.
+
+    ``reused`` writes them once to the shared checkpoint folder, for queries that read them several times.
+    """
+    indexed = samples.with_seq(samples.valid_samples_by_hour(raw_telemetry(spark, tables_dir)), keep=columns)
+    return indexed.checkpoint() if reused else indexed
 
 
 def rules(spark: SparkSession, tables_dir: str) -> list[alerts.AlertRule]:
