@@ -1,7 +1,7 @@
 """Component health scores, levels and the overall score, as column expressions.
 
-Branches follow the scoring rules in order; a null statistic falls through to the
-last branch, and ``least``/``greatest`` skip nulls.
+Branches follow the scoring rules in order. A component with a missing statistic has no
+score and no level, and the overall score leaves it out.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from evpulse.config import HEALTH, HealthSettings
-from evpulse.functions.numeric import clamp, col, r2
+from evpulse.functions.numeric import clamp, col
 
 
 def motor_raw(avg_temp: str | Column) -> Column:
@@ -21,7 +21,7 @@ def motor_raw(avg_temp: str | Column) -> Column:
         .when(t <= 150, 80 - (t - 120) / 30 * 30)
         .otherwise(50 - F.least(F.lit(50.0), (t - 150) / 30 * 50))
     )
-    return clamp(score)
+    return F.when(t.isNotNull(), clamp(score))
 
 
 def battery_raw(avg_temp: str | Column, avg_v: str | Column, min_v: str | Column, max_v: str | Column) -> Column:
@@ -38,14 +38,15 @@ def battery_raw(avg_temp: str | Column, avg_v: str | Column, min_v: str | Column
         - F.when(col(min_v) < 280, 20).otherwise(0)
         - F.when(col(max_v) > 420, 20).otherwise(0)
     )
-    return clamp(0.6 * temp + 0.4 * F.greatest(F.lit(0.0), volt))
+    return F.when(t.isNotNull() & col(avg_v).isNotNull(), clamp(0.6 * temp + 0.4 * F.greatest(F.lit(0.0), volt)))
 
 
 def operation_raw(max_throttle: str | Column, avg_brake: str | Column, avg_speed: str | Column) -> Column:
     """Operation score from pedal use and speed, clamped, not rounded."""
     pedal = 100 - (col(max_throttle) * 0.3 + col(avg_brake) * 0.2)
     speed = 100 - F.least(F.lit(30.0), col(avg_speed) / 5)
-    return clamp(0.5 * pedal + 0.5 * speed)
+    known = pedal.isNotNull() & col(avg_speed).isNotNull()
+    return F.when(known, clamp(0.5 * pedal + 0.5 * speed))
 
 
 def health_level(score: str | Column, s: HealthSettings = HEALTH) -> Column:
@@ -55,7 +56,7 @@ def health_level(score: str | Column, s: HealthSettings = HEALTH) -> Column:
         .when(x >= s.good, "good")
         .when(x >= s.normal, "normal")
         .when(x >= s.warning, "warning")
-        .otherwise("critical")
+        .when(x.isNotNull(), "critical")
     )
 
 
@@ -65,7 +66,3 @@ def overall_raw(motor: str | Column, battery: str | Column, operation: str | Col
     total = sum((F.coalesce(c * w, F.lit(0.0)) for c, w in parts), F.lit(0.0))
     weight = sum((F.when(c.isNotNull(), F.lit(w)).otherwise(0.0) for c, w in parts), F.lit(0.0))
     return F.when(weight > 0, total / weight).otherwise(F.lit(0.0))
-
-
-def overall_score(motor: str | Column, battery: str | Column, operation: str | Column, s: HealthSettings = HEALTH) -> Column:
-    return r2(overall_raw(motor, battery, operation, s))

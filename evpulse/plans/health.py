@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evpulse.functions.time import utc_date
 from evpulse.operators import health
+from evpulse.operators.samples import normalise
 from evpulse.plans import tables
 from evpulse.sources import health_log as log_source
 from evpulse.sources import store
 from evpulse.plans.sql import HEALTH_INPUTS, VALID_SAMPLES, health_inputs, level, mean, r2
+from evpulse.session import run_dir
 
 
 def health_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,21 +27,47 @@ def component_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.component_health(tables.valid_samples(spark, tables_dir))
 
 
-def health_reports(spark: SparkSession, tables_dir: str, report_time: str | None = None) -> DataFrame:
-    """Reports stamped with ``report_time`` (default: the time of the latest valid sample)."""
-    s = tables.valid_samples(spark, tables_dir)
+def health_reports(spark: SparkSession, tables_dir: str, report_time: str | None = None,
+                   history_path: str | None = None) -> DataFrame:
+    """Reports stamped with ``report_time`` (default: the time of the latest valid sample), appended to the history."""
     if report_time is None:
-        stamp = s.agg(F.max("ts").alias("t")).first()["t"]
-        when = F.lit(stamp).cast("timestamp")
-    else:
-        when = F.lit(report_time).cast("timestamp")
-    return health.health_reports(s, when)
+        report_time = normalise(tables.raw_telemetry(spark, tables_dir)).agg(F.max("ts")).first()[0]
+    history = history_path or f"{run_dir(spark, 'health_reports')}/history"
+    reports = health.health_reports(tables.valid_samples(spark, tables_dir), F.lit(report_time).cast("timestamp"))
+    append_reports(spark, reports, history)
+    stored = read_report_history(spark, history).where(F.col("report_time") == F.lit(report_time).cast("timestamp"))
+    return stored.select(*reports.columns)
 
 
-def append_reports(reports: DataFrame, history_path: str) -> None:
-    """Append reports to a history table partitioned by report date."""
-    (reports.withColumn("report_date", F.to_date("report_time"))
-     .write.mode("append").partitionBy("report_date").parquet(history_path))
+def append_reports(spark: SparkSession, reports: DataFrame, history_path: str) -> None:
+    """Append reports to a history table partitioned by report date.
+
+    A report that the history already has (same vehicle and time) is left out, so running a
+    date again adds nothing and changes nothing.
+    """
+    reports = reports.withColumn("report_date", F.to_date("report_time"))
+    if store.exists(spark, history_path):
+        stored = read_report_history(spark, history_path).select("vehicle_id", "report_time")
+        reports = reports.join(stored, ["vehicle_id", "report_time"], "left_anti").select(*reports.columns)
+    reports.write.mode("append").partitionBy("report_date").parquet(history_path)
+
+
+def read_report_history(spark: SparkSession, history_path: str) -> DataFrame:
+    return spark.read.parquet(history_path).withColumn("report_date", F.col("report_date").cast("date"))
+
+
+def health_report_history(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
+    """One report per vehicle and UTC day of driving, appended to the history and read back from it.
+
+    All days are scored in one pass; each is stamped with its last second.
+    """
+    history = history_path or f"{run_dir(spark, 'health_report_history')}/history"
+    daily = tables.valid_samples(spark, tables_dir).withColumn("_day", utc_date("ts"))
+    end_of_day = F.col("_day").cast("timestamp") + F.expr("INTERVAL '23:59:59' HOUR TO SECOND")
+    append_reports(spark, health.health_reports(daily, end_of_day, keys=("vehicle_id", "_day")), history)
+    return read_report_history(spark, history).select(
+        "vehicle_id", "report_date", "overall_score", "overall_level", "component_scores", "report_time",
+        "critical_alerts", "summary_score", "weak_components", "summary")
 
 
 def health_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,8 +134,6 @@ def current_health(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def health_history_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge the whole health log into a fresh current-report table and return it."""
-    from evpulse.session import run_dir
-
     state = state_dir or run_dir(spark, "health_history")
     upsert_health_history(spark, tables.health_log(spark, tables_dir), state)
     return current_health(spark, state)

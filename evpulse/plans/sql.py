@@ -69,16 +69,16 @@ inputs AS (
 ),
 raw_scores AS (
   SELECT *,
-    {clamp('''CASE WHEN avg_motor_temp <= 120 THEN 100 - avg_motor_temp / 120 * 20
+    CASE WHEN avg_motor_temp IS NOT NULL THEN {clamp('''CASE WHEN avg_motor_temp <= 120 THEN 100 - avg_motor_temp / 120 * 20
          WHEN avg_motor_temp <= 150 THEN 80 - (avg_motor_temp - 120) / 30 * 30
-         ELSE 50 - least(50.0, (avg_motor_temp - 150) / 30 * 50) END''')} AS motor_raw,
-    {clamp('''0.6 * (CASE WHEN avg_battery_temp <= 45 THEN 100 - avg_battery_temp / 45 * 15
+         ELSE 50 - least(50.0, (avg_motor_temp - 150) / 30 * 50) END''')} END AS motor_raw,
+    CASE WHEN avg_battery_temp IS NOT NULL AND avg_voltage IS NOT NULL THEN {clamp('''0.6 * (CASE WHEN avg_battery_temp <= 45 THEN 100 - avg_battery_temp / 45 * 15
                WHEN avg_battery_temp <= 55 THEN 85 - (avg_battery_temp - 45) / 10 * 35
                ELSE 50 - least(50.0, (avg_battery_temp - 55) / 5 * 50) END)
       + 0.4 * greatest(0.0, 100 - abs(avg_voltage - 350) / 50 * 30
-               - CASE WHEN min_voltage < 280 THEN 20 ELSE 0 END - CASE WHEN max_voltage > 420 THEN 20 ELSE 0 END)''')}
+               - CASE WHEN min_voltage < 280 THEN 20 ELSE 0 END - CASE WHEN max_voltage > 420 THEN 20 ELSE 0 END)''')} END
       AS battery_raw,
-    {clamp('0.5 * (100 - (max_throttle * 0.3 + avg_brake * 0.2)) + 0.5 * (100 - least(30.0, avg_speed / 5))')}
+    CASE WHEN max_throttle + avg_brake + avg_speed IS NOT NULL THEN {clamp('0.5 * (100 - (max_throttle * 0.3 + avg_brake * 0.2)) + 0.5 * (100 - least(30.0, avg_speed / 5))')} END
       AS operation_raw
   FROM inputs
 ),
@@ -88,7 +88,9 @@ rounded AS (
   FROM raw_scores
 ),
 overall AS (
-  SELECT *, (0.30 * motor_score + 0.55 * battery_score + 0.15 * operation_score) / 1.0 AS overall_raw FROM rounded
+  SELECT *, coalesce((coalesce(0.30 * motor_score, 0) + coalesce(0.55 * battery_score, 0) + coalesce(0.15 * operation_score, 0))
+      / nullif(CASE WHEN motor_score IS NULL THEN 0 ELSE 0.30 END + CASE WHEN battery_score IS NULL THEN 0 ELSE 0.55 END
+               + CASE WHEN operation_score IS NULL THEN 0 ELSE 0.15 END, 0), 0) AS overall_raw FROM rounded
 )"""
 
 
@@ -97,7 +99,7 @@ HEALTH_INPUTS = health_inputs()
 
 def level(x: str) -> str:
     return (f"CASE WHEN {x} >= 90 THEN 'excellent' WHEN {x} >= 80 THEN 'good' WHEN {x} >= 60 THEN 'normal' "
-            f"WHEN {x} >= 40 THEN 'warning' ELSE 'critical' END")
+            f"WHEN {x} >= 40 THEN 'warning' WHEN {x} IS NOT NULL THEN 'critical' END")
 
 
 ALERTS = f"""
