@@ -17,7 +17,9 @@ def try_read(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or ``None`` when there is none."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

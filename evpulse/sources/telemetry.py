@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from evpulse.schema import TELEMETRY_COLUMNS, TELEMETRY_SCHEMA
 
 # A snapshot file name: ev_can_data_<anything>.csv, case-sensitive, ending exactly in .csv.
-SNAPSHOT_NAME_PATTERN = r"^ev_can_data_.*\.csv$"
+SNAPSHOT_NAME_PATTERN = r"^ev_can_data_.*\.csv\z"
 
 
 def read_telemetry(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
