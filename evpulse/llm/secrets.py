@@ -73,17 +73,19 @@ def located(text: Column, pattern: str, kind: int, found: Column) -> Column:
 def window_entropy(text: Column, width: int = WINDOW) -> Column:
     """The highest entropy, in bits per character, of any ``width`` successive characters of an ASCII string."""
     weight = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(0.0)
-    code = lambda at: F.ascii(F.substring(text, at, 1))
+    codes = F.transform(F.split(text, ""), F.ascii)
+    left = F.slice(F.concat(F.array_repeat(F.lit(-1), width), codes), 1, F.size(codes))
+    steps = F.arrays_zip(codes.alias("new"), left.alias("old"), F.sequence(F.lit(1), F.size(codes)).alias("at"))
     zero = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"))
 
-    def slide(s: Column, at: Column) -> Column:
-        new, old = code(at), F.when(at > width, code(at - width)).otherwise(-1)
+    def slide(s: Column, x: Column) -> Column:
+        new, old = x["new"], x["old"]
         change = lambda n, i: n + F.when(i == new, 1).otherwise(0) - F.when(i == old, 1).otherwise(0)
         more, less = F.element_at(s["counts"], new + 1), F.element_at(s["counts"], F.greatest(old, F.lit(0)) + 1)
         total = s["sum"] + F.when(new == old, 0.0).otherwise(weight(more + 1) - weight(more) + F.when(old >= 0, weight(less - 1) - weight(less)).otherwise(0.0))
-        return F.struct(F.transform(s["counts"], change).alias("counts"), total.alias("sum"), F.when(at >= width, F.least(s["least"], total)).otherwise(s["least"]).alias("least"))
+        return F.struct(F.transform(s["counts"], change).alias("counts"), total.alias("sum"), F.when(x["at"] >= width, F.least(s["least"], total)).otherwise(s["least"]).alias("least"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(text)), zero, slide, lambda s: F.log2(F.lit(float(width))) - s["least"] / width)
+    return F.aggregate(steps, zero, slide, lambda s: F.log2(F.lit(float(width))) - s["least"] / width)
 
 
 def looks_random(candidate: Column) -> Column:
