@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evpulse.llm.common import by_bytes, flat_bytes, held_out, read_table
+from evpulse.llm.common import by_bytes, checkpointed, flat_bytes, held_out, read_table
+from evpulse.llm.linking import BROADCAST_ROWS
 
 #: Units of each direction, bytes of a stretch, stretches processed at once.
 UNITS, STRETCH, SIDE_BY_SIDE = 8, 64, 2048
@@ -158,7 +159,9 @@ def fit_language(texts: pa.Array, languages: list[str], steps: int = STEPS) -> L
 def train_language(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Learns from ``docs`` (doc_id, text, lang) that aren't held out: about ``rows`` of each language, chosen by a hash."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out()).select("doc_id", "text", "lang")
-    counts = known.groupBy("lang").agg(F.count("*").alias("n"))
+    counts = checkpointed(known.groupBy("lang").agg(F.count("*").alias("n")))
+    # One row per language: sent to the texts, which would otherwise meet language by language in a few tasks.
+    counts = F.broadcast(counts) if counts.count() <= BROADCAST_ROWS else counts
     share = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(1 << 20)) / (1 << 20)
     sample = known.join(counts, "lang").where(share < rows / F.col("n")).select("lang", "doc_id", "text").toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("doc_id", "ascending")])
