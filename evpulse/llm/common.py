@@ -41,8 +41,9 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def texts_of(column: pa.Array) -> Iterator[bytes]:
-    """The UTF-8 bytes of each text; null gives no bytes."""
-    return (x or b"" for x in column.cast(pa.binary()).to_pylist())
+    """The UTF-8 bytes of each text; null gives no bytes. Few texts at a time leave Arrow's memory."""
+    for i in range(0, len(column), 64):
+        yield from (x or b"" for x in column.slice(i, 64).cast(pa.binary()).to_pylist())
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +65,8 @@ def by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int = 8 << 2
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # Workers live on after a task; what Arrow keeps for reuse would add up from one kind of task to the next.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

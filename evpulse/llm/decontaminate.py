@@ -19,7 +19,7 @@ from evpulse.llm.common import WORD_BYTES, by_bytes, checkpointed, flat_bytes, r
 WINDOW_WORDS, SHINGLE = 10, 3
 #: Size of the filter that documents are tested with; a benchmark of any size fits, a larger one passes more candidates.
 FILTER_BITS = 1 << 24
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 19
 LOOKUP = np.frombuffer(WORD_BYTES, np.uint8)
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)

@@ -29,7 +29,7 @@ from evpulse.llm.common import by_bytes, read_table
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Encoded stretches that a worker keeps, and the longest one kept.
-KEPT, KEPT_CHARS = 600_000, 48
+KEPT, KEPT_CHARS = 250_000, 48
 #: Tokens that a document may have in the token report before it counts as too long.
 TOKEN_LIMIT = 4096
 
@@ -177,7 +177,7 @@ class PieceEncoder:
             return []
         if len(self.kept) > KEPT:
             self.kept.clear()
-        if len(self.fits) > 4 * KEPT:
+        if len(self.fits) > 2 * KEPT:
             self.fits.clear()
         parts = cut(text)
         found = list(map(self.kept.get, parts))
@@ -217,6 +217,9 @@ def encode_texts(docs: DataFrame, model_file: str, with_ids: bool = True) -> Dat
             kinds = (pa.list_(pa.int32()), pa.int64(), pa.string(), pa.string())
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), kinds)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256"])
+        # The worker may go on to other work, which needs the memory.
+        pieces.kept.clear()
+        pieces.fits.clear()
 
     out = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
     return out if with_ids else out.drop("ids")

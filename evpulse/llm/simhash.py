@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evpulse.llm.common import LOWERED, checkpointed, read_table, texts_of, whole_groups
+from evpulse.llm.common import LOWERED, by_bytes, checkpointed, read_table, texts_of, whole_groups
 from evpulse.llm.linking import components, forest, split_groups
 
 SHINGLE_WORDS, MAX_BITS, SEED = 4, 4, 42
@@ -48,7 +48,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, bits) of every row; bits is the fingerprint as a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_bytes(batches, "text"):
             bits = np.fromiter((fingerprint(t, words) for t in texts_of(batch.column("text"))), np.uint64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))], names=["doc_id", "bits"])
 
