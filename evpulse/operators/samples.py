@@ -28,10 +28,10 @@ from evpulse.schema import DOUBLE_COLUMNS, TELEMETRY_COLUMNS
 TIE_BREAK: tuple[str, ...] = tuple(c for c in TELEMETRY_COLUMNS if c != "vehicle_id")
 
 
-def normalise(raw: DataFrame) -> DataFrame:
-    """Read NaN as null in every double column and add the parsed time ``ts``."""
+def normalise(raw: DataFrame, *more: str) -> DataFrame:
+    """Read NaN as null in every double column and add the parsed time ``ts``; ``more`` names further columns to keep."""
     cols = [nan_to_null(c).alias(c) if c in DOUBLE_COLUMNS else F.col(c) for c in TELEMETRY_COLUMNS]
-    return raw.select(*cols, time.parse_timestamp("timestamp").alias("ts"))
+    return raw.select(*more, *cols, time.parse_timestamp("timestamp").alias("ts"))
 
 
 def valid_samples(raw: DataFrame) -> DataFrame:
@@ -45,13 +45,14 @@ def valid_samples(raw: DataFrame) -> DataFrame:
     return normalise(raw).dropDuplicates(list(TELEMETRY_COLUMNS)).where(F.col("ts").isNotNull())
 
 
-def _hour() -> Column:
-    return F.floor(F.unix_micros("ts") / 3_600_000_000)
+def hour_of(ts: str) -> Column:
+    """Hours since 1970 of a time."""
+    return F.floor(F.unix_micros(ts) / 3_600_000_000)
 
 
 def valid_samples_by_hour(raw: DataFrame) -> DataFrame:
     """The rows of ``valid_samples``, placed by vehicle and ``_hour`` in the one shuffle that ordering them needs."""
-    placed = normalise(raw).where(F.col("ts").isNotNull()).withColumn("_hour", _hour()).repartition("vehicle_id", "_hour")
+    placed = normalise(raw).where(F.col("ts").isNotNull()).withColumn("_hour", hour_of("ts")).repartition("vehicle_id", "_hour")
     return placed.dropDuplicates([*TELEMETRY_COLUMNS, "ts", "_hour"])
 
 
@@ -64,7 +65,7 @@ def with_seq(samples: DataFrame, keys: tuple[str, ...] = ("vehicle_id",),
     the columns to return besides the keys and ``seq`` (default: all).
     """
     if "_hour" not in samples.columns:
-        samples = samples.withColumn("_hour", _hour())
+        samples = samples.withColumn("_hour", hour_of("ts"))
     within = Window.partitionBy(*keys, "_hour").orderBy("ts", *TIE_BREAK)
     numbered = samples.withColumn("_at", F.row_number().over(within))
     if keep is not None:

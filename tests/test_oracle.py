@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from evpulse.plans import fleet, health, jobs, monitor, profiles, segments
+from evpulse.plans import deliveries, fleet, health, jobs, monitor, profiles, segments, sessions
 from evpulse.streaming import monitor as streaming
 
 # Each query with the reference SQL kept beside its code.
@@ -63,10 +63,15 @@ CASES = {
     "catalog_dedup": (jobs.catalog_dedup, jobs.CATALOG_DEDUP_SQL),
     "catalog_normalize": (jobs.catalog_normalize, jobs.CATALOG_NORMALIZE_SQL),
     "catalog_harvest_job": (jobs.catalog_harvest_job, jobs.CATALOG_HARVEST_JOB_SQL),
+    "charging_sessions": (sessions.charging_sessions, sessions.CHARGING_SESSIONS_SQL),
+    "trip_log": (sessions.trip_log, sessions.TRIP_LOG_SQL),
+    "alert_incidents": (sessions.alert_incidents, sessions.ALERT_INCIDENTS_SQL),
+    "telemetry_delivery_ingest": (deliveries.telemetry_delivery_ingest, deliveries.TELEMETRY_DELIVERY_INGEST_SQL),
+    "daily_health_inputs_job": (deliveries.daily_health_inputs_job, deliveries.DAILY_HEALTH_INPUTS_SQL),
     "high_value_segments": (segments.high_value_segments, segments.HIGH_VALUE_SEGMENTS_SQL),
 }
 
-TABLES = ("telemetry", "alert_rules", "snapshot_files", "health_log", "catalog_responses")
+TABLES = ("telemetry", "telemetry_deliveries", "alert_rules", "snapshot_files", "health_log", "catalog_responses")
 
 
 def norm(v):
