@@ -77,29 +77,6 @@ def with_seq(samples: DataFrame, keys: tuple[str, ...] = ("vehicle_id",),
     return out.withColumn("seq", (F.col("_before") + F.col("_at") - 1).cast("long")).drop("_hour", "_at", "_before")
 
 
-def rank_by_position(df: DataFrame, keys: list[str], pos: str, out: str,
-                     block_rows: int = SAMPLES.block_rows) -> DataFrame:
-    """Add ``out``: 0-based rank of each row by ``pos`` within ``keys``.
-
-    ``pos`` must be a long that is unique within ``keys`` (such as ``seq``). Rows
-    are ranked inside blocks of ``block_rows`` consecutive positions, and each
-    block adds the row count of earlier blocks from a small per-block summary, so a
-    hot key is spread over many tasks.
-    """
-    blk = F.floor(F.col(pos) / block_rows)
-    df = df.withColumn("_blk", blk)
-    counts = df.groupBy(*keys, "_blk").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select(*keys, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    inner = Window.partitionBy(*keys, "_blk").orderBy(pos)
-    ranked = df.withColumn("_local", F.row_number().over(inner) - 1)
-    return (
-        ranked.join(counts, [*keys, "_blk"])
-        .withColumn(out, (F.col("_before") + F.col("_local")).cast("long"))
-        .drop("_blk", "_before", "_local")
-    )
-
-
 def with_halo(df: DataFrame, before: int, after: int, block_rows: int = SAMPLES.block_rows) -> DataFrame:
     """Key rows by block of ``seq`` and copy edge rows into neighbouring blocks.
 

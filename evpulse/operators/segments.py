@@ -14,10 +14,8 @@ Plan shape (one shuffle of the samples):
    frame of ``min_run`` consecutive flagged samples contains it: ``sum`` over
    ``rowsBetween(-(L-1), 0)`` then ``max`` over ``rowsBetween(0, L-1)``. Covered
    samples are exactly the samples of merged periods, since touching runs merge.
-3. Consecutive covered samples share ``seq - rank``, where the rank among covered
-   samples comes from a per-block prefix count (``samples.rank_by_position``).
-4. One ``groupBy(vehicle_id, island)`` with partial aggregation gives the
-   statistics of each segment; segments that span blocks are combined there.
+3. Consecutive covered samples of a block are aggregated in that block. Pieces that touch across a block's edge are
+   then joined up per vehicle, in a result with a few rows per block (``stretches``). That also numbers the segments.
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ from pyspark.sql import functions as F
 from evpulse.config import SAMPLES, SEGMENTS, SegmentSettings
 from evpulse.functions import segments as G
 from evpulse.functions.numeric import exact_avg, exact_sum, r2
-from evpulse.operators.samples import rank_by_position, with_halo
+from evpulse.operators.samples import with_halo
 
 FLAG_INPUTS: tuple[str, ...] = (
     "vehicle_id", "seq", "ts", "speed", "throttle", "motor_temperature", "battery_temperature",
@@ -52,6 +50,24 @@ def _flag_columns(w: Window, s: SegmentSettings) -> list[Column]:
     ]
 
 
+def stretches(rows: DataFrame, keys: tuple[str, ...], block_rows: int, parts: tuple[Column, ...] = (),
+              whole: tuple[Column, ...] = ()) -> DataFrame:
+    """(keys, number, start_index, end_index, whole) of every stretch of consecutive ``seq`` in ``rows``.
+
+    ``number`` counts a key's stretches from 0. ``parts`` aggregates the rows of a block, ``whole`` those results.
+    """
+    if "_blk" not in rows.columns:
+        rows = rows.withColumn("_blk", F.floor(F.col("seq") / block_rows))
+    within = Window.partitionBy(*keys, "_blk").orderBy("seq")
+    pieces = rows.withColumn("_piece", F.col("seq") - F.row_number().over(within)).groupBy(*keys, "_blk", "_piece").agg(
+        F.min("seq").alias("start_index"), (F.max("seq") + 1).alias("end_index"), *parts)
+    across = Window.partitionBy(*keys).orderBy("start_index")
+    starts = F.when(F.lag("end_index").over(across) == F.col("start_index"), 0).otherwise(1)
+    numbered = pieces.withColumn("_starts", starts).withColumn("number", F.sum("_starts").over(across) - 1)
+    return numbered.groupBy(*keys, "number").agg(
+        F.min("start_index").alias("start_index"), F.max("end_index").alias("end_index"), *whole)
+
+
 def condition_flags(indexed: DataFrame, s: SegmentSettings = SEGMENTS, block_rows: int = SAMPLES.block_rows) -> DataFrame:
     """The four condition flags of every sample (``indexed`` carries ``seq``)."""
     h = with_halo(indexed.select(*FLAG_INPUTS), before=1, after=0, block_rows=block_rows)
@@ -65,10 +81,8 @@ def condition_runs(flags: DataFrame, s: SegmentSettings = SEGMENTS, block_rows:
         "vehicle_id", "seq",
         F.explode(F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in G.CONDITIONS]))).alias("condition"),
     )
-    ranked = rank_by_position(fired, ["vehicle_id", "condition"], "seq", "_rank", block_rows)
-    runs = ranked.groupBy("vehicle_id", "condition", (F.col("seq") - F.col("_rank")).alias("_island")).agg(
-        F.min("seq").alias("start_index"), (F.max("seq") + 1).alias("end_index"), F.count("*").alias("_n"))
-    return runs.where(F.col("_n") >= s.min_run).select("vehicle_id", "condition", "start_index", "end_index")
+    runs = stretches(fired, ("vehicle_id", "condition"), block_rows)
+    return runs.where(F.col("end_index") - F.col("start_index") >= s.min_run).drop("number")
 
 
 def covered_samples(indexed: DataFrame, s: SegmentSettings = SEGMENTS, block_rows: int = SAMPLES.block_rows) -> DataFrame:
@@ -86,49 +100,29 @@ def covered_samples(indexed: DataFrame, s: SegmentSettings = SEGMENTS, block_row
                                                                    *G.CONDITIONS)
 
 
-def _islands(indexed: DataFrame, s: SegmentSettings, block_rows: int) -> DataFrame:
-    cov = covered_samples(indexed, s, block_rows)
-    counts = cov.groupBy("vehicle_id", "_blk").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy("vehicle_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select("vehicle_id", "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    local = cov.withColumn("_local", F.row_number().over(Window.partitionBy("vehicle_id", "_blk").orderBy("seq")) - 1)
-    ranked = local.join(counts, ["vehicle_id", "_blk"])
-    return ranked.withColumn("_island", F.col("seq") - F.col("_before") - F.col("_local"))
-
-
 def merged_periods(indexed: DataFrame, s: SegmentSettings = SEGMENTS, block_rows: int = SAMPLES.block_rows) -> DataFrame:
     """Non-overlapping, non-touching periods covered by long runs of any condition."""
-    isl = _islands(indexed, s, block_rows)
-    return isl.groupBy("vehicle_id", "_island").agg(
-        F.min("seq").alias("start_index"), (F.max("seq") + 1).alias("end_index")).drop("_island")
+    return stretches(covered_samples(indexed, s, block_rows), ("vehicle_id",), block_rows).drop("number")
 
 
 def stress_segments(indexed: DataFrame, s: SegmentSettings = SEGMENTS, block_rows: int = SAMPLES.block_rows,
                     sample_period_ms: int = SAMPLES.sample_period_ms, full_scale: bool = False) -> DataFrame:
     """One row per merged period with statistics, type, severity and test value."""
-    isl = _islands(indexed, s, block_rows)
     current = F.col("battery_current")
-    stats = isl.groupBy("vehicle_id", "_island").agg(
-        F.min("seq").alias("start_index"),
-        (F.max("seq") + 1).alias("end_index"),
-        F.min("ts").alias("start_time"),
-        F.max("ts").alias("end_time"),
-        F.count("*").alias("_n"),
-        exact_avg("motor_temperature").alias("_avg_motor"),
-        F.max("motor_temperature").alias("_max_motor"),
-        exact_avg("battery_temperature").alias("_avg_batt"),
-        F.max("battery_temperature").alias("_max_batt"),
-        exact_avg("throttle").alias("_avg_thr"),
-        F.max("throttle").alias("_max_thr"),
-        exact_avg("speed").alias("_avg_speed"),
-        F.max("speed").alias("_max_speed"),
-        exact_avg(current).alias("_avg_cur"),
-        F.max(F.abs(current)).alias("_max_abs_cur"),
-        exact_avg(F.abs(current)).alias("_avg_abs_cur"),
-    )
+    signals = {"motor": F.col("motor_temperature"), "batt": F.col("battery_temperature"), "thr": F.col("throttle"),
+               "speed": F.col("speed"), "cur": current, "abs_cur": F.abs(current)}
+    parts = [m for name, c in signals.items() for m in (
+        exact_sum(c).alias(f"_sum_{name}"), F.count(c).alias(f"_n_{name}"), F.max(c).alias(f"_max_{name}"))]
+    whole = [m for name in signals for m in (
+        F.try_divide(F.sum(f"_sum_{name}").cast("double"), F.sum(f"_n_{name}").cast("double")).alias(f"_avg_{name}"),
+        F.max(f"_max_{name}").alias(f"_max_{name}"))]
+    stats = stretches(
+        covered_samples(indexed, s, block_rows), ("vehicle_id",), block_rows,
+        (F.min("ts").alias("start_time"), F.max("ts").alias("end_time"), *parts),
+        (F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), *whole))
     typed = stats.select(
-        "vehicle_id", "start_index", "end_index", "start_time", "end_time",
-        (F.col("_n") * (sample_period_ms / 1000.0)).alias("duration_seconds"),
+        "vehicle_id", F.col("number").alias("segment_id"), "start_index", "end_index", "start_time", "end_time",
+        ((F.col("end_index") - F.col("start_index")) * (sample_period_ms / 1000.0)).alias("duration_seconds"),
         G.condition_type(F.col("_avg_thr"), F.col("_avg_motor"), F.col("_avg_abs_cur"), F.col("_avg_cur"), s)
         .alias("condition_type"),
         r2("_avg_motor").alias("avg_motor_temp"), r2("_max_motor").alias("max_motor_temp"),
@@ -139,8 +133,7 @@ def stress_segments(indexed: DataFrame, s: SegmentSettings = SEGMENTS, block_row
     )
     scored = typed.withColumn("severity_score", G.severity_score("condition_type", full_scale))
     scored = scored.withColumn("test_value", G.test_value("severity_score", s))
-    numbered = rank_by_position(scored, ["vehicle_id"], "start_index", "segment_id", block_rows)
-    return numbered.select(
+    return scored.select(
         "vehicle_id", "segment_id", "start_index", "end_index", "start_time", "end_time", "duration_seconds",
         "condition_type", "avg_motor_temp", "max_motor_temp", "avg_battery_temp", "max_battery_temp",
         "avg_throttle", "max_throttle", "avg_speed", "max_speed", "avg_current", "max_current",
@@ -217,15 +210,14 @@ def high_value_segments(indexed: DataFrame, s: SegmentSettings = SEGMENTS, block
         "vehicle_id", "segment_id", "condition_type", "duration_seconds", "severity_score", "start_time")
 
 
-def vehicle_test_plan(sequence: DataFrame, n: int = 20, block_rows: int = SAMPLES.block_rows) -> DataFrame:
+def vehicle_test_plan(sequence: DataFrame, n: int = 20) -> DataFrame:
     """Each vehicle's first ``n`` sequence segments, with totals over all of them."""
-    totals = sequence.groupBy("vehicle_id").agg(
-        F.count("*").alias("total_segments"),
-        r2(exact_sum("duration_seconds").cast("double") / 60).alias("total_minutes"),
-        r2(exact_avg("severity_score")).alias("avg_severity"),
-        F.count_if(F.col("test_value") == "high").alias("high_value"),
-    )
-    ranked = rank_by_position(sequence, ["vehicle_id"], "segment_id", "_pos", block_rows).where(F.col("_pos") < n)
-    return ranked.join(totals, "vehicle_id").select(
+    every = Window.partitionBy("vehicle_id")
+    minutes = exact_sum("duration_seconds").over(every).cast("double") / 60
+    severity = exact_sum("severity_score").over(every).cast("double") / F.count("severity_score").over(every)
+    ranked = sequence.select(
         "vehicle_id", "segment_id", "condition_type", "duration_seconds", "severity_score",
-        "total_segments", "total_minutes", "avg_severity", "high_value")
+        F.count("*").over(every).alias("total_segments"), r2(minutes).alias("total_minutes"), r2(severity).alias("avg_severity"),
+        F.count(F.when(F.col("test_value") == "high", 1)).over(every).alias("high_value"),
+        F.row_number().over(every.orderBy("segment_id")).alias("_at"))
+    return ranked.where(F.col("_at") <= n).drop("_at")

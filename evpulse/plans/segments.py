@@ -9,9 +9,9 @@ from evpulse.plans import tables
 from evpulse.plans.sql import INDEXED_SAMPLES, SAMPLE_ORDER, VALID_SAMPLES, exact_sum, mean, r2
 
 
-def _indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _indexed(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
     """Indexed samples with only the columns the condition flags and segment statistics read."""
-    return tables.indexed_samples(spark, tables_dir, segments.FLAG_INPUTS, reused=True)
+    return tables.indexed_samples(spark, tables_dir, segments.FLAG_INPUTS, reused)
 
 
 def sample_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def stress_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    indexed = _indexed(spark, tables_dir)
+    indexed = _indexed(spark, tables_dir, reused=True)
     vehicles = indexed.select("vehicle_id").distinct()
     return segments.segment_summary(segments.stress_segments(indexed), vehicles)
 
