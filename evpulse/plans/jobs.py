@@ -17,7 +17,7 @@ from evpulse.plans.sql import VALID_SAMPLES
 from evpulse.schema import DOUBLE_COLUMNS, SIGNAL_COLUMNS, TELEMETRY_COLUMNS
 from evpulse.session import run_dir
 from evpulse.sources import catalog, store
-from evpulse.sources.telemetry import latest_snapshot, read_telemetry, read_telemetry_in_file_order
+from evpulse.sources.telemetry import latest_snapshot, read_telemetry_in_file_order
 
 CLEAN_COLUMNS: tuple[str, ...] = ("vehicle_id", "ts", "event_date", *[c for c in TELEMETRY_COLUMNS if c != "vehicle_id"])
 
@@ -122,8 +122,14 @@ def latest_snapshot_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- nightly batch
 
 
-def write_result_tables(valid: DataFrame, out_dir: str) -> dict[str, str]:
-    """Compute and overwrite the four result tables from valid samples."""
+RESULT_TABLES = ("vehicle_stats", "user_profiles", "health_reports", "test_sequence")
+
+
+def write_result_tables(valid: DataFrame, out_dir: str) -> int:
+    """Compute the four result tables from valid samples and replace the stored ones together; returns their version.
+
+    Readers see the tables of one run only: those of the last run until all four new ones are written.
+    """
     from evpulse.operators import vehicles
 
     stats = vehicles.vehicle_stats(valid)
@@ -131,29 +137,21 @@ def write_result_tables(valid: DataFrame, out_dir: str) -> dict[str, str]:
     report_time = valid.agg(F.max("ts").alias("t")).first()["t"]
     reports = health.health_reports(valid, F.lit(report_time).cast("timestamp"))
     sequence = segments.test_sequence(segments.stress_segments(samples.with_seq(valid)))
-    outputs = {"vehicle_stats": stats, "user_profiles": profiles, "health_reports": reports,
-               "test_sequence": sequence}
-    paths = {}
-    for name, df in outputs.items():
-        paths[name] = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
-    return paths
+    return store.commit(valid.sparkSession, out_dir, dict(zip(RESULT_TABLES, (stats, profiles, reports, sequence))))
 
 
 def read_result_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """Load whichever of the four result tables exist."""
-    names = ("vehicle_stats", "user_profiles", "health_reports", "test_sequence")
-    return {n: spark.read.parquet(f"{out_dir}/{n}") for n in names if store.exists(spark, f"{out_dir}/{n}")}
+    """Those of the four result tables that the last finished run wrote."""
+    version = store.committed_version(spark, out_dir)
+    found = {n: store.try_read(spark, f"{out_dir}/v={version}/{n}") for n in RESULT_TABLES} if version else {}
+    return {n: table for n, table in found.items() if table is not None}
 
 
 def fleet_batch_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the nightly batch and return one row per written table with its row count."""
     out = out_dir or run_dir(spark, "fleet_batch")
-    valid = tables.valid_samples(spark, tables_dir).persist()
-    try:
-        write_result_tables(valid, out)
-    finally:
-        valid.unpersist()
+    # Written once to the shared checkpoint folder, so that a lost executor doesn't repeat the validation.
+    write_result_tables(tables.valid_samples(spark, tables_dir).checkpoint(), out)
     written = read_result_tables(spark, out)
     counts = None
     for name, df in written.items():
@@ -231,11 +229,6 @@ def catalog_harvest_job(spark: SparkSession, tables_dir: str, state_dir: str | N
     return catalog_listing(spark, state)
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Telemetry from a CSV snapshot (header row, declared schema)."""
-    return read_telemetry(spark, path, "csv")
-
-
 # Reference SQL (DuckDB) of the queries above, compared with them by the tests.
 
 LATEST_SNAPSHOT_READ_SQL = """

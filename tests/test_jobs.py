@@ -326,9 +326,13 @@ def test_result_tables_round_trip_and_rerun_replaces(spark, data_dir, scratch):
         assert got.columns == df.columns, name
         assert got.count() == df.count() == first[name], name
         assert got.exceptAll(df).count() == 0 and df.exceptAll(got).count() == 0, name
+    # A run that stopped before its last table changes nothing for readers.
+    stored["vehicle_stats"].limit(1).write.parquet(f"{out}/v=3/vehicle_stats")
+    assert jobs.read_result_tables(spark, out)["vehicle_stats"].count() == first["vehicle_stats"]
     # Only the tables that exist are loaded.
     partial = os.path.join(scratch, "partial")
-    stored["vehicle_stats"].write.parquet(os.path.join(partial, "vehicle_stats"))
+    assert jobs.read_result_tables(spark, partial) == {}
+    store.commit(spark, partial, {"vehicle_stats": stored["vehicle_stats"]})
     assert set(jobs.read_result_tables(spark, partial)) == {"vehicle_stats"}
 
 
