@@ -1,9 +1,8 @@
 """Threshold alerts and their summaries.
 
-Rules come from a small configuration table. They are read once on the driver
-(the table is checked to stay small) and compiled into one expression that builds
-the array of breached rules per sample, so alerts cost a single pass over the
-samples with no join; the same expression runs unchanged on a stream.
+A table of rules of any size decides what raises an alert. For each signal only the threshold that is breached first
+reaches the driver; it picks out breaching samples in the pass that reads them. Those few samples are then joined to the
+rules. The same code runs on a stream.
 """
 
 from __future__ import annotations
@@ -16,39 +15,25 @@ from pyspark.sql import functions as F
 from evpulse.functions.numeric import round_even
 from evpulse.schema import TELEMETRY_COLUMNS
 
-# A rules table is configuration, not data; refuse one that is not.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
-class AlertRule:
-    alert_type: str
-    alert_name: str
-    signal: str
-    comparison: str
-    threshold: float
-    severity: str
-    unit: str
-    enabled: bool
-    rule_order: int
-
-
-def load_rules(rules: DataFrame) -> list[AlertRule]:
-    """Read a rules table into rule objects, in emission order."""
-    rows = rules.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"alert rules table has more than {MAX_RULES} rows")
-    out = [
-        AlertRule(r["alert_type"], r["alert_name"], r["signal"], r["comparison"], float(r["threshold"]),
-                  r["severity"], r["unit"], bool(r["enabled"]), int(r["rule_order"]))
-        for r in rows
-    ]
-    return sorted(out, key=lambda r: (r.rule_order, r.alert_type))
-
-
-def sample_rules(rules: list[AlertRule]) -> list[AlertRule]:
+class AlertRules:
+    """All rules, and the loosest threshold of the enabled sample rules for each (signal, comparison)."""
+
+    table: DataFrame
+    loosest: dict[tuple[str, str], float]
+
+
+def sample_rules(rules: DataFrame) -> DataFrame:
     """Enabled rules on a telemetry column (window rules such as voltage spread excluded)."""
-    return [r for r in rules if r.enabled and r.signal in TELEMETRY_COLUMNS and r.comparison in (">", "<")]
+    return rules.where(F.col("enabled") & F.col("signal").isin(*TELEMETRY_COLUMNS) & F.col("comparison").isin(">", "<"))
+
+
+def load_rules(rules: DataFrame) -> AlertRules:
+    """Prepares a rules table; two thresholds per signal at most are brought to the driver."""
+    loosest = F.when(F.col("comparison") == ">", F.min("threshold")).otherwise(F.max("threshold"))
+    rows = sample_rules(rules).groupBy("signal", "comparison").agg(loosest.cast("double").alias("threshold")).collect()
+    return AlertRules(rules, {(r["signal"], r["comparison"]): r["threshold"] for r in sorted(rows)})
 
 
 def message(name: Column, value: Column, unit: Column, threshold: Column) -> Column:
@@ -59,52 +44,37 @@ def message(name: Column, value: Column, unit: Column, threshold: Column) -> Col
     )
 
 
-def breaches(rules: list[AlertRule]) -> Column:
-    """Array of structs, one per breached rule of this sample, in rule order."""
+def breaches(rules: AlertRules) -> Column:
+    """Array of (signal, comparison, value), one for every loosest threshold that this sample breaches."""
     hits = []
-    for r in rules:
-        v = F.col(r.signal).cast("double")
-        cond = v > r.threshold if r.comparison == ">" else v < r.threshold
-        hits.append(
-            F.when(
-                F.coalesce(cond, F.lit(False)),
-                F.struct(
-                    F.lit(r.alert_type).alias("alert_type"),
-                    F.lit(r.alert_name).alias("alert_name"),
-                    F.lit(r.severity).alias("severity"),
-                    v.alias("value"),
-                    F.lit(r.threshold).alias("threshold"),
-                    F.lit(r.unit).alias("unit"),
-                    F.lit(r.rule_order).alias("rule_order"),
-                ),
-            )
-        )
-    if not hits:
-        return F.array().cast(
-            "array<struct<alert_type:string,alert_name:string,severity:string,value:double,threshold:double,"
-            "unit:string,rule_order:int>>")
-    return F.array_compact(F.array(*hits))
-
-
-def threshold_alerts(samples: DataFrame, rules: list[AlertRule]) -> DataFrame:
+    for (signal, comparison), threshold in rules.loosest.items():
+        value = F.col(signal).cast("double")
+        hit = F.struct(F.lit(signal).alias("signal"), F.lit(comparison).alias("comparison"), value.alias("value"))
+        hits.append(F.when(value > threshold if comparison == ">" else value < threshold, hit))
+    return F.array_compact(F.array(*hits)) if hits else F.array().cast(
+        "array<struct<signal:string,comparison:string,value:double>>")
+
+
+def threshold_alerts(samples: DataFrame, rules: AlertRules) -> DataFrame:
     """One alert per sample and breached rule; works on batch and streaming frames."""
-    hits = samples.select(F.col("ts").alias("timestamp"), "vehicle_id", F.inline(breaches(sample_rules(rules))))
-    return hits.select(
+    hits = samples.select(F.col("ts").alias("timestamp"), "vehicle_id", F.inline(breaches(rules)))
+    found = hits.join(sample_rules(rules.table), ["signal", "comparison"]).where(
+        F.when(F.col("comparison") == ">", F.col("value") > F.col("threshold")).otherwise(F.col("value") < F.col("threshold")))
+    return found.select(
         "timestamp", "vehicle_id", "alert_type", "alert_name", "severity", "value", "threshold", "unit",
         F.col("rule_order").cast("int").alias("rule_order"),
         message(F.col("alert_name"), F.col("value"), F.col("unit"), F.col("threshold")).alias("message"),
     )
 
 
-def voltage_fluctuation_alerts(windows: DataFrame, rules: list[AlertRule], alert_type: str = "voltage_fluctuation") -> DataFrame:
+def voltage_fluctuation_alerts(windows: DataFrame, rules: AlertRules, alert_type: str = "voltage_fluctuation") -> DataFrame:
     """Warnings for windows whose voltage standard deviation exceeds the rule's threshold.
 
     The rule applies whether or not it is enabled for sample alerts.
     """
-    match = [r for r in rules if r.alert_type == alert_type]
-    if not match:
+    r = rules.table.where(F.col("alert_type") == alert_type).orderBy("rule_order").first()
+    if r is None:
         raise ValueError(f"no rule {alert_type!r} in the rules table")
-    r = match[0]
     return windows.where(F.col("voltage_std") > r.threshold).select(
         F.col("window_end").alias("timestamp"), "vehicle_id", "window_id",
         F.lit(r.alert_type).alias("alert_type"), F.lit(r.alert_name).alias("alert_name"),

@@ -81,10 +81,10 @@ def trip_log(samples: DataFrame, gap_seconds: float = 30) -> DataFrame:
         profiles.driving_scenario().alias("driving_scenario"))
 
 
-def alert_incidents(alerts: DataFrame, above: list[str], quiet_seconds: float = 10) -> DataFrame:
-    """Lasting breaches as one row each, with their peak; ``above`` lists the alert types that fire above a threshold."""
+def alert_incidents(alerts: DataFrame, quiet_seconds: float = 10) -> DataFrame:
+    """Lasting breaches as one row each, with the value furthest from the threshold."""
     both = [F.max("value").alias("most"), F.min("value").alias("least")]
     found = sessions(alerts.withColumnRenamed("timestamp", "ts"), ("vehicle_id", "alert_type", "severity", "threshold"), quiet_seconds,
                      [*both, F.count("*").alias("n")], [F.max("most").alias("most"), F.min("least").alias("least"), F.sum("n").alias("alerts")])
-    peak = F.when(F.col("alert_type").isin(above), F.col("most")).otherwise(F.col("least"))
+    peak = F.when(F.col("most") > F.col("threshold"), F.col("most")).otherwise(F.col("least"))
     return found.select("vehicle_id", "alert_type", "start_time", "end_time", "severity", "threshold", "alerts", peak.alias("peak_value"))

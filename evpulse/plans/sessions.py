@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evpulse.operators import alerts, samples, sessions
+from evpulse.operators import samples, sessions
 from evpulse.plans import monitor, tables
 from evpulse.plans.sql import ALERTS, VALID_SAMPLES, mean
 
@@ -24,8 +24,7 @@ def trip_log(spark: SparkSession, tables_dir: str, gap_seconds: float = 30) -> D
 
 
 def alert_incidents(spark: SparkSession, tables_dir: str, quiet_seconds: float = 10) -> DataFrame:
-    above = [r.alert_type for r in alerts.sample_rules(tables.rules(spark, tables_dir)) if r.comparison == ">"]
-    return sessions.alert_incidents(monitor.threshold_alerts(spark, tables_dir), above, quiet_seconds)
+    return sessions.alert_incidents(monitor.threshold_alerts(spark, tables_dir), quiet_seconds)
 
 
 # Reference SQL (DuckDB) of the queries above, compared with them by the tests.

@@ -31,7 +31,7 @@ def indexed_samples(spark: SparkSession, tables_dir: str, columns: tuple[str, ..
     return indexed.checkpoint() if reused else indexed
 
 
-def rules(spark: SparkSession, tables_dir: str) -> list[alerts.AlertRule]:
+def rules(spark: SparkSession, tables_dir: str) -> alerts.AlertRules:
     return alerts.load_rules(spark.read.schema(ALERT_RULE_SCHEMA).parquet(table_path(tables_dir, "alert_rules")))
 
 

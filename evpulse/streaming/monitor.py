@@ -152,11 +152,11 @@ def _write_batches(stream: DataFrame, sink: str, checkpoint: str, mode: str, pre
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def start_alerts(samples: DataFrame, rules: list[alerts.AlertRule], sink: str, checkpoint: str,
+def start_alerts(samples: DataFrame, rules: alerts.AlertRules, sink: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Alerts of all samples, however late; samples repeated within a micro-batch alert once."""
     def found(batch: DataFrame) -> DataFrame:
-        breaching = batch.where(F.size(alerts.breaches(alerts.sample_rules(rules))) > 0)
+        breaching = batch.where(F.size(alerts.breaches(rules)) > 0)
         return alerts.threshold_alerts(breaching.dropDuplicates(), rules)
 
     return _write_batches(samples, sink, checkpoint, "append", found, available_now)
@@ -182,13 +182,13 @@ def start_time_windows(samples: DataFrame, sink: str, checkpoint: str, s: Window
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def start_alert_counts(samples: DataFrame, rules: list[alerts.AlertRule], sink: str, checkpoint: str,
+def start_alert_counts(samples: DataFrame, rules: alerts.AlertRules, sink: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Running counts over all samples; a repeated sample counts once, in whichever micro-batch it comes.
 
     The state that recognises repeats holds the breaching samples only.
     """
-    breaching = samples.where(F.size(alerts.breaches(alerts.sample_rules(rules))) > 0).dropDuplicates([*TELEMETRY_COLUMNS, "ts"])
+    breaching = samples.where(F.size(alerts.breaches(rules)) > 0).dropDuplicates([*TELEMETRY_COLUMNS, "ts"])
     counts = alerts.threshold_alerts(breaching, rules).groupBy("severity", "alert_type").agg(F.count("*").alias("n"))
     return _write_batches(counts, sink, checkpoint, "complete", lambda batch: batch, available_now)
 

@@ -36,5 +36,5 @@ def test_incident_peaks_on_the_breached_side(spark):
             for kind, limit, values in (("hot", 50.0, (55.0, 70.0, 60.0)), ("low", 15.0, (9.0, 4.0, 12.0)))
             for s, v in zip((0, 10, 20.001), values)]
     alerts = spark.createDataFrame(rows, "timestamp timestamp, vehicle_id string, alert_type string, severity string, value double, threshold double")
-    got = sessions.alert_incidents(alerts, above=["hot"]).orderBy("alert_type", "start_time").collect()
+    got = sessions.alert_incidents(alerts).orderBy("alert_type", "start_time").collect()
     assert [(r["alert_type"], r["alerts"], r["peak_value"]) for r in got] == [("hot", 2, 70.0), ("hot", 1, 60.0), ("low", 2, 4.0), ("low", 1, 12.0)]
