@@ -117,24 +117,21 @@ def signal_summary(samples: DataFrame, signals: tuple[str, ...] = SIGNAL_COLUMNS
 
 
 def signal_quantiles_approx(samples: DataFrame, quantiles: tuple[float, ...] = APPROX_QUANTILES,
-                            accuracy: int = 10_000, signals: tuple[str, ...] = SIGNAL_COLUMNS) -> DataFrame:
-    """Approximate quantiles (rank error about ``1/accuracy``) with exact counts, per signal."""
-    qs = F.array(*[F.lit(q) for q in quantiles])
-    aggs = []
-    for c in signals:
-        aggs += [F.count(c).alias(f"{c}__count"), F.percentile_approx(c, qs, accuracy).alias(f"{c}__q")]
-    wide = samples.agg(*aggs)
-    rows = F.array(*[
-        F.struct(
-            F.lit(c).alias("signal"),
-            F.arrays_zip(qs.alias("q"), F.col(f"{c}__q").alias("value")).alias("qv"),
-            F.col(f"{c}__count").alias("count"),
-        )
+                            sketch_size: int = 8192, parts: int = 64, signals: tuple[str, ...] = SIGNAL_COLUMNS) -> DataFrame:
+    """Approximate quantiles (rank error well below 0.001 with the default size) with exact counts, per signal.
+
+    Every task sketches its samples. The sketches are merged in ``parts`` groups first, so no task merges those of all others.
+    """
+    sketches = F.array(*[
+        F.struct(F.lit(c).alias("signal"), F.count(c).alias("n"), F.kll_sketch_agg_double(F.col(c).cast("double"), F.lit(sketch_size)).alias("sketch"))
         for c in signals
     ])
-    long = wide.select(F.inline(rows)).select("signal", F.explode_outer("qv").alias("x"), "count")
-    return long.select("signal", F.col("x.q").alias("q"), F.col("x.value").alias("value"), "count").where(
-        F.col("q").isNotNull())
+    partial = samples.withColumn("_part", F.spark_partition_id() % parts).groupBy("_part").agg(sketches.alias("s"))
+    merged = partial.select(F.inline("s")).where("n > 0").groupBy("signal").agg(
+        F.sum("n").alias("count"), F.kll_merge_agg_double("sketch", F.lit(sketch_size)).alias("sketch"))
+    found = merged.select("signal", "count", F.explode(F.array(*[
+        F.struct(F.lit(q).alias("q"), F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias("value")) for q in quantiles])).alias("x"))
+    return found.select("signal", "x.q", "x.value", "count")
 
 
 def vehicle_count_approx(samples: DataFrame, rsd: float = 0.01) -> DataFrame:
