@@ -100,23 +100,22 @@ _RAW_COLUMNS = ("vehicle_id", "overall_score", "overall_level", "component_score
 def upsert_health_history(spark: SparkSession, batch: DataFrame, state_dir: str) -> int:
     """Merge a batch of saved (text) reports into the current-report table under ``state_dir``.
 
-    The state holds ``seen`` (each distinct log row once, as saved) and ``current``
-    (one latest row per vehicle). Merging is a union with the stored tables and a
-    per-vehicle ``max_by`` on a total order, so replaying a batch or merging in
+    Each version adds to ``seen`` the log rows that are new, once each and as saved, and replaces ``current``, which has
+    one latest row per vehicle. The latest row is the greatest by a total order, so replaying a batch or merging in
     another order gives the same table. Returns the committed version.
     """
-    batch = batch.select(*_RAW_COLUMNS)
-    seen_old = store.read_version(spark, state_dir, "seen")
-    current_old = store.read_version(spark, state_dir, "current")
-    seen = (batch if seen_old is None else seen_old.unionByName(batch)).dropDuplicates(list(_RAW_COLUMNS))
-    candidates = batch if current_old is None else current_old.select(*_RAW_COLUMNS).unionByName(batch)
-    keyed = candidates.withColumn(
-        "_score_key", F.coalesce(F.col("overall_score"), F.lit(float("-inf"))))
-    winner = keyed.groupBy("vehicle_id").agg(
-        F.max_by(F.struct(*_RAW_COLUMNS), F.struct(*_REPORT_ORDER)).alias("_w"))
-    counts = seen.groupBy("vehicle_id").agg(F.count("*").alias("report_count"))
-    current = winner.select("_w.*").join(counts, "vehicle_id")
-    return store.commit(spark, state_dir, {"seen": seen, "current": current})
+    new = batch.select(*_RAW_COLUMNS).distinct()
+    seen = store.read_all_versions(spark, state_dir, "seen")
+    if seen is not None:
+        # Only the history of the batch's vehicles is compared.
+        new = new.subtract(seen.join(new.select("vehicle_id").distinct(), "vehicle_id", "left_semi").select(*_RAW_COLUMNS))
+    candidates, old = new.withColumn("report_count", F.lit(1).cast("long")), store.read_version(spark, state_dir, "current")
+    if old is not None:
+        candidates = candidates.unionByName(old)
+    keyed = candidates.withColumn("_score_key", F.coalesce(F.col("overall_score"), F.lit(float("-inf"))))
+    current = keyed.groupBy("vehicle_id").agg(
+        F.max_by(F.struct(*_RAW_COLUMNS), F.struct(*_REPORT_ORDER)).alias("_w"), F.sum("report_count").alias("report_count"))
+    return store.commit(spark, state_dir, {"seen": new, "current": current.select("_w.*", "report_count")})
 
 
 def current_health(spark: SparkSession, state_dir: str) -> DataFrame:

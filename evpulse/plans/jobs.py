@@ -176,13 +176,13 @@ def harvest_batch(spark: SparkSession, responses: DataFrame, state_dir: str) ->
 
     Responses already processed are skipped (their ids are kept in ``processed``),
     the batch's listings are merged with the stored listing by ``(source, id)``
-    keeping the earliest, and malformed or unknown-source responses are counted in
+    keeping the earliest, and malformed or unknown-source responses are listed in
     ``rejected``. All three tables are committed together, so a stop before the
-    commit leaves the previous version in force and a rerun redoes the batch.
+    commit leaves the previous version in force and a rerun redoes the batch. A
+    version holds the whole listing, but only its own processed and rejected ids.
     """
-    processed = store.read_version(spark, state_dir, "processed")
+    processed = store.read_all_versions(spark, state_dir, "processed")
     listing = store.read_version(spark, state_dir, "listing")
-    rejected = store.read_version(spark, state_dir, "rejected")
     batch = responses.select("response_id", "source", "body").dropDuplicates(["response_id"])
     if processed is not None:
         batch = batch.join(processed, "response_id", "left_anti")
@@ -195,13 +195,7 @@ def harvest_batch(spark: SparkSession, responses: DataFrame, state_dir: str) ->
             merged = listing.unionByName(merged)
         kept = catalog.catalog_dedup(merged, with_copies=False)
         bad = batch.where(~catalog.is_listable()).select("response_id", "source")
-        done = batch.select("response_id")
-        tables_out = {
-            "listing": kept,
-            "processed": done if processed is None else processed.unionByName(done),
-            "rejected": bad if rejected is None else rejected.unionByName(bad),
-        }
-        return store.commit(spark, state_dir, tables_out)
+        return store.commit(spark, state_dir, {"listing": kept, "processed": batch.select("response_id"), "rejected": bad})
     finally:
         batch.unpersist()
 

@@ -42,6 +42,12 @@ def read_version(spark: SparkSession, root: str, name: str, version: int | None
     return spark.read.parquet(f"{root}/v={v}/{name}")
 
 
+def read_all_versions(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """All rows of a table that each version adds to, or ``None`` before the first commit."""
+    last = committed_version(spark, root)
+    return spark.read.parquet(*[f"{root}/v={v}/{name}" for v in range(1, last + 1)]) if last else None
+
+
 def commit(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> int:
     """Write ``tables`` as the next version and mark it committed; returns the version."""
     v = committed_version(spark, root) + 1

@@ -92,8 +92,8 @@ def test_harvest_restart_adds_nothing_twice(spark, scratch):
     got = {tuple(r) for r in jobs.catalog_listing(spark, state).collect()}
     want = {tuple(r) for r in catalog.catalog_dedup(catalog.catalog_normalize(responses), with_copies=False).collect()}
     assert got == want
-    assert store.read_version(spark, state, "rejected").count() == 4
-    assert store.read_version(spark, state, "processed").count() == 8
+    assert store.read_all_versions(spark, state, "rejected").count() == 4
+    assert store.read_all_versions(spark, state, "processed").count() == 8
 
 
 def log_rows():
