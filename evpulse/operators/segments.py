@@ -38,6 +38,12 @@ SEQUENCE_COLUMNS: tuple[str, ...] = (
     "max_motor_temp", "max_battery_temp", "max_throttle", "max_speed", "severity_score", "test_value",
 )
 
+# What a test bench replays of every sample.
+TRACE_SIGNALS: tuple[str, ...] = (
+    "speed", "throttle", "brake", "motor_rpm", "motor_torque", "battery_current", "battery_voltage",
+    "motor_temperature", "battery_temperature",
+)
+
 
 def _flag_columns(w: Window, s: SegmentSettings) -> list[Column]:
     prev_soc = F.when(F.lag("seq").over(w) == F.col("seq") - 1, F.lag("battery_soc").over(w))
@@ -176,6 +182,23 @@ def test_sequence(segments: DataFrame, max_minutes: float = SEGMENTS.max_minutes
     return segments.where(F.col("duration_seconds") <= max_minutes * 60).select(*SEQUENCE_COLUMNS)
 
 
+def replay_traces(indexed: DataFrame, segments: DataFrame, max_minutes: float = SEGMENTS.max_minutes,
+                  sample_period_ms: int = SAMPLES.sample_period_ms, block_rows: int = 1024) -> DataFrame:
+    """Every sample of the test sequence's segments, numbered by ``step`` from the segment's start.
+
+    A bench plays one sample per sample period, so gaps in the recorded time are closed. Samples meet segments by block
+    of ``seq``: a block touches few segments, and a busy vehicle is spread over many blocks.
+    """
+    first, last = F.floor(F.col("start_index") / block_rows), F.floor((F.col("end_index") - 1) / block_rows)
+    wanted = segments.where(F.col("duration_seconds") <= max_minutes * 60).select(
+        "vehicle_id", "segment_id", "condition_type", "start_index", "end_index", F.explode(F.sequence(first, last)).alias("_blk"))
+    found = indexed.withColumn("_blk", F.floor(F.col("seq") / block_rows)).join(wanted, ["vehicle_id", "_blk"]).where(
+        (F.col("seq") >= F.col("start_index")) & (F.col("seq") < F.col("end_index")))
+    step = F.col("seq") - F.col("start_index")
+    return found.select("vehicle_id", "segment_id", step.alias("step"), (step * (sample_period_ms / 1000.0)).alias("offset_seconds"),
+                        "ts", "condition_type", *TRACE_SIGNALS)
+
+
 def _sequence_totals(df: DataFrame) -> list[Column]:
     return [
         F.count("*").alias("segments"),

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from evpulse.operators import segments
 from evpulse.plans import tables
 from evpulse.plans.sql import INDEXED_SAMPLES, SAMPLE_ORDER, VALID_SAMPLES, exact_sum, mean, r2
+from evpulse.session import run_dir
+from evpulse.sources import store
 
 
 def _indexed(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
@@ -64,6 +66,19 @@ def vehicle_test_plan(spark: SparkSession, tables_dir: str, n: int = 20) -> Data
     return segments.vehicle_test_plan(test_sequence(spark, tables_dir), n)
 
 
+def test_replay_traces(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the signal traces that a test bench replays, in replay order, and read them back.
+
+    Readers see the last finished run's traces until the new ones are complete.
+    """
+    out, order = out_dir or run_dir(spark, "replay_traces"), ("vehicle_id", "segment_id", "step")
+    columns = tuple(dict.fromkeys((*segments.FLAG_INPUTS, *segments.TRACE_SIGNALS)))
+    indexed = tables.indexed_samples(spark, tables_dir, columns, reused=True)
+    traces = segments.replay_traces(indexed, segments.stress_segments(indexed))
+    store.commit(spark, out, {"traces": traces.repartitionByRange(*order).sortWithinPartitions(*order)})
+    return store.read_version(spark, out, "traces")
+
+
 # Reference SQL (DuckDB) of the queries above, compared with them by the tests.
 
 SAMPLE_INDEX_SQL = f"""
@@ -267,3 +282,13 @@ WITH seg AS ({_stress_segments_sql(full_scale=True)})
 SELECT vehicle_id, segment_id, condition_type, duration_seconds, severity_score, start_time FROM seg
 WHERE duration_seconds <= 3600 AND test_value = 'high'
 """
+
+TEST_REPLAY_TRACES_SQL = f"""
+WITH {INDEXED_SAMPLES},
+seg AS ({STRESS_SEGMENTS_SQL})
+SELECT i.vehicle_id, g.segment_id, i.seq - g.start_index AS step, (i.seq - g.start_index) * 0.1::DOUBLE AS offset_seconds,
+  i.ts, g.condition_type, i.speed, i.throttle, i.brake, i.motor_rpm, i.motor_torque, i.battery_current, i.battery_voltage,
+  i.motor_temperature, i.battery_temperature
+FROM seg g JOIN indexed i ON i.vehicle_id = g.vehicle_id AND i.seq >= g.start_index AND i.seq < g.end_index
+WHERE g.duration_seconds <= 3600
+"""

@@ -46,6 +46,7 @@ CASES = {
     "segment_summary": (segments.segment_summary, segments.SEGMENT_SUMMARY_SQL),
     "segment_type_summary": (segments.segment_type_summary, segments.SEGMENT_TYPE_SUMMARY_SQL),
     "test_sequence": (segments.test_sequence, segments.TEST_SEQUENCE_SQL),
+    "test_replay_traces": (segments.test_replay_traces, segments.TEST_REPLAY_TRACES_SQL),
     "sequence_kpis": (segments.sequence_kpis, segments.SEQUENCE_KPIS_SQL),
     "severity_histogram": (segments.severity_histogram, segments.SEVERITY_HISTOGRAM_SQL),
     "vehicle_test_plan": (segments.vehicle_test_plan, segments.VEHICLE_TEST_PLAN_SQL),
