@@ -3,6 +3,9 @@
 Every stage takes ``(spark, docs, tables_dir)``, works on all documents that the stage before it kept, and returns the
 columns of ``docs``; the last one returns token ids. ``run`` writes each stage's result as Parquet to the shared folder
 before the next one reads it, so a lost executor never repeats an earlier stage.
+
+A doc_id names one document: rows that share it are kept or removed together, and rows without one are only removed by the
+quality stage. Null and empty texts pass through every stage like other short texts; no documents give an empty result.
 """
 
 from __future__ import annotations
