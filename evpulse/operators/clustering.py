@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
@@ -25,7 +26,7 @@ def vehicle_clusters(scaled: DataFrame, s: ClusterSettings = CLUSTERS) -> DataFr
     The best of ``s.restarts`` k-means runs (lowest within-cluster sum of squares)
     wins. Cluster numbers are then ordered by centre, comparing coordinates in
     feature order, so they do not depend on the seed. ``distance`` is to the
-    member mean of the cluster.
+    member mean of the cluster. Warns if the best run stopped at ``s.max_iter`` iterations.
     """
     feats = s.features
     points = scaled.select("vehicle_id", *feats).persist()
@@ -53,6 +54,8 @@ def vehicle_clusters(scaled: DataFrame, s: ClusterSettings = CLUSTERS) -> DataFr
         best = min(fits, key=lambda f: (f[0], f[1]))
         best = (best[0], best[2])
         model = best[1]
+        if model.summary.numIter >= s.max_iter:
+            warnings.warn(f"k-means stopped after {s.max_iter} iterations without settling; raise max_iter", stacklevel=2)
         centres = [list(map(float, c)) for c in model.clusterCenters()]
         order = sorted(range(len(centres)), key=lambda i: centres[i])
         renumber = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])

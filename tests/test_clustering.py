@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import warnings
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -33,6 +35,16 @@ def test_well_separated_groups_are_recovered(spark):
     assert got == truth
 
 
+def test_warns_when_stopped_before_it_settled(spark):
+    random = np.random.default_rng(5)
+    points = _points(spark, [(f"EV-{i}", *map(float, random.random(len(FEATURES)))) for i in range(300)])
+    with pytest.warns(UserWarning, match="max_iter"):
+        clustering.vehicle_clusters(points, replace(CLUSTERS, max_iter=1, restarts=1))
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", UserWarning)
+        clustering.vehicle_clusters(points, replace(CLUSTERS, restarts=1))
+
+
 def test_one_vehicle_is_cluster_zero(spark):
     got = clustering.vehicle_clusters(_points(spark, [("EV-1", *[0.5] * len(FEATURES))])).collect()
     assert [(r["vehicle_id"], r["cluster"], r["distance"]) for r in got] == [("EV-1", 0, 0.0)]
