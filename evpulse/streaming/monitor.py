@@ -2,9 +2,10 @@
 
 Each output is its own checkpointed query, and every micro-batch lands exactly once,
 also after a stop and restart from the checkpoint. Vehicles upload at different
-times, so alerts, counts and count windows never drop a sample for being behind other
-vehicles; only event-time windows have a lateness bound. Running counts are a stateful
-aggregate written whole, in a new version, at every trigger.
+times, so no output drops a sample for being behind other vehicles, except event-time
+windows that are asked for once and final (``start_time_windows``). Running time windows
+take every sample, however late, and write a window anew whenever it changes. Running
+counts are a stateful aggregate written whole, in a new version, at every trigger.
 
 Count windows keep per-vehicle state with ``applyInPandasWithState``: fewer than
 ``N`` accepted samples, the last accepted time and the next window number. A
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -36,6 +38,8 @@ from evpulse.streaming.source import stream_samples, telemetry_stream
 _TIE = [c for c in TELEMETRY_COLUMNS if c != "vehicle_id"]
 _MEASURE_INPUTS = ("motor_temperature", "battery_temperature", "battery_voltage", "battery_current",
                    "speed", "throttle", "brake")
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_SCHEMA = "last_ts long, last_keys string, buffer string, next_id long"
 
 
@@ -182,6 +186,40 @@ def start_time_windows(samples: DataFrame, sink: str, checkpoint: str, s: Window
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on disk, so it may outgrow an executor's memory."""
+    before = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, _ON_DISK)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_STATE_STORE)
+        else:
+            spark.conf.set(_STATE_STORE, before)
+
+
+def start_running_time_windows(samples: DataFrame, sink: str, checkpoint: str, s: WindowSettings = WINDOWS,
+                               available_now: bool = True) -> StreamingQuery:
+    """Event-time windows over all samples, however late; every micro-batch writes the windows that it changed.
+
+    A repeated sample counts once, in whichever micro-batch it comes; the state that recognises repeats holds every sample.
+    """
+    distinct = samples.dropDuplicates([*TELEMETRY_COLUMNS, "ts"])
+    with _state_on_disk(samples.sparkSession):
+        return _write_batches(windows.time_windows(distinct, s.size_s, s.slide_s), sink, checkpoint, "update",
+                              lambda batch: batch, available_now)
+
+
+def read_time_windows(spark: SparkSession, sink: str) -> DataFrame:
+    """Every running time window as the latest micro-batch that changed it left it."""
+    found = spark.read.parquet(sink)
+    values = [c for c in found.columns if c not in ("vehicle_id", "window_start", "batch")]
+    latest = found.groupBy("vehicle_id", "window_start").agg(F.max_by(F.struct(*values), "batch").alias("_w"))
+    return latest.select("vehicle_id", "window_start", "_w.*")
+
+
 def start_alert_counts(samples: DataFrame, rules: alerts.AlertRules, sink: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Running counts over all samples; a repeated sample counts once, in whichever micro-batch it comes.
@@ -207,12 +245,12 @@ def await_all(*queries: StreamingQuery) -> None:
             raise RuntimeError(str(q.exception()))
 
 
-def _stream_of_table(spark: SparkSession, tables_dir: str, lateness: str | None = None) -> DataFrame:
+def _stream_of_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The telemetry table as a stream, stored as one file or as a folder of files.
 
     The path is a pattern that matches the table only, since a stream takes a single file by pattern alone.
     """
-    return stream_samples(telemetry_stream(spark, f"{tables_dir.rstrip('/')}/telemetry.parque[t]"), lateness)
+    return stream_samples(telemetry_stream(spark, f"{tables_dir.rstrip('/')}/telemetry.parque[t]"))
 
 
 def threshold_alerts_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -231,12 +269,11 @@ def count_windows_stream(spark: SparkSession, tables_dir: str, state_dir: str |
     return spark.read.schema(COUNT_WINDOW_SCHEMA).parquet(f"{state}/windows")
 
 
-def time_windows_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                        lateness: str = "10 seconds") -> DataFrame:
+def time_windows_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     state = state_dir or run_dir(spark, "time_windows_stream")
-    await_all(start_time_windows(_stream_of_table(spark, tables_dir, lateness), f"{state}/windows",
-                              f"{state}/checkpoints/windows"))
-    return spark.read.parquet(f"{state}/windows")
+    await_all(start_running_time_windows(_stream_of_table(spark, tables_dir), f"{state}/time_windows",
+                                         f"{state}/checkpoints/time_windows"))
+    return read_time_windows(spark, f"{state}/time_windows")
 
 
 def alert_counts_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
