@@ -33,10 +33,13 @@ class EntropyRule:
 
 #: Characters of the window.
 WINDOW = 20
-#: The first rule whose class a candidate belongs to decides. Words without digits are in no class.
+#: The first rule whose class a candidate belongs to decides. With one digit or none, mixed case must break up into
+#: pieces that names made of words seldom have: a capital soon after another, and four consonants in a row. Letters of a
+#: single case are in no class, since their entropy is that of words.
 RULES = (
     EntropyRule(r"^(?=.*[0-9])(?=.*[a-fA-F])([0-9a-f]+|[0-9A-F]+)$", 3.0),
     EntropyRule(r"^(?=.*[0-9].*[0-9])(?=.*[A-Za-z]).+$", 3.5),
+    EntropyRule(r"^(?=.*[A-Z][a-z]{1,2}[A-Z])(?=.*(?i:[b-df-hj-np-tv-xz]{4})).+$", 3.7),
 )
 #: Placeholders, UUIDs, and paths or names made of plain words.
 ALLOWED = (
