@@ -54,6 +54,16 @@ def places(text: bytes, part: bytes) -> Iterator[int]:
         at = text.find(part, at + 1)
 
 
+def matches(pattern: regex.Pattern, text: bytes, start: int, stop: int, least: int) -> Iterator[regex.Match]:
+    """All matches, in order. The pattern jumps to the best match ahead, so the text before each is searched again, if it
+    has the ``least`` length of a match."""
+    for m in pattern.finditer(text, start, stop):
+        if m.start() - start >= least:
+            yield from matches(pattern, text, start, m.start(), least)
+        yield m
+        start = m.end()
+
+
 class NoticeSearch:
     def __init__(self, phrases: tuple[Notice, ...] = PHRASES, notices: tuple[Notice, ...] = NOTICES):
         self.phrases = [(p, f" {p.text} ".encode()) for p in phrases]
@@ -74,7 +84,7 @@ class NoticeSearch:
             for a, b in around:
                 # Whole words at both ends, so that a cut never looks like a border of a word.
                 a, b = text.rfind(b" ", 0, a + 1) + 1, text.find(b" ", min(b, len(text) - 1))
-                for m in pattern.finditer(text, a, b):
+                for m in matches(pattern, text, a, b, len(notice.text) - notice.edits):
                     if m.start() > seen:
                         seen = m.end()
                         found.append((notice.label, m.start() - 1, m.end(), sum(m.fuzzy_counts), False))
