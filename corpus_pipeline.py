@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evpulse.llm.common import checkpointed, read_table
-from evpulse.llm.decontaminate import contamination
+from evpulse.llm.decontaminate import WINDOW_WORDS, contamination
 from evpulse.llm.pieces import default_model, encode_texts
 from evpulse.llm.quality import quality_scores, train_quality
 from evpulse.llm.secrets import mask_secrets
@@ -23,6 +23,8 @@ from evpulse.session import run_dir
 
 #: Ids of removed documents that may be broadcast; more are removed by a shuffled join.
 BROADCAST_IDS = 500_000
+#: Benchmark items shorter than a full window may be common words; they count against a document from this share of its words.
+SHORT_ITEMS_SHARE = 0.5
 
 
 def without(docs: DataFrame, removed: DataFrame) -> DataFrame:
@@ -43,8 +45,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Removes documents that repeat a benchmark passage."""
-    return without(docs, contamination(docs, read_table(spark, tables_dir, "benchmark")).where("contaminated"))
+    """Removes documents that repeat a full window of a benchmark passage, or that consist largely of shorter items."""
+    found = contamination(docs, read_table(spark, tables_dir, "benchmark"), longest="longest")
+    largely = F.col("n_hit") >= SHORT_ITEMS_SHARE * F.col("n_words")
+    return without(docs, found.where(F.col("contaminated") & ((F.col("longest") >= WINDOW_WORDS) | largely)))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

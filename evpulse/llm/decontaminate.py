@@ -95,12 +95,13 @@ def key_filter(keys: DataFrame) -> np.ndarray:
     return np.unpackbits(table.astype("<i8").view(np.uint8), bitorder="little").view(bool)
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORDS, longest: str | None = None) -> DataFrame:
     """(doc_id, n_words, n_hit, n_items, items, contaminated) for every row of ``docs`` (doc_id, text).
 
     A word is hit if it lies inside an occurrence of a window of ``benchmark`` (item_id, text). items holds the ids, as
     sorted strings, of the items with occurring windows; an item without an id hits words but isn't listed. Null and empty
-    texts have no words; items without words have no windows; repeated rows are judged one by one.
+    texts have no words; items without words have no windows; repeated rows are judged one by one. ``longest`` names one
+    more column, for the number of words of the longest occurring window (0 if there is none).
     """
     context = docs.sparkSession.sparkContext
     windows = checkpointed(benchmark_windows(benchmark, words))
@@ -147,14 +148,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WOR
 
     before = F.max("stop").over(Window.partitionBy("row").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
     new = F.col("stop") - F.greatest("start", F.coalesce("before", F.lit(0)))
-    covered = hits.select("row", "start", "stop").distinct().withColumn("before", before).groupBy("row").agg(F.sum(F.greatest(new, F.lit(0))).alias("n_hit"))
+    covered = hits.select("row", "start", "stop").distinct().withColumn("before", before).groupBy("row").agg(F.sum(F.greatest(new, F.lit(0))).alias("n_hit"), F.max(F.col("stop") - F.col("start")).alias("longest"))
     items = hits.select("row", "window").distinct().join(windows.select("window", "item_id").distinct(), "window")
     items = items.groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
     found = covered.join(items, "row").withColumnRenamed("row", "hit_row")
     out = marks.where("key is null").join(found, F.col("row") == F.col("hit_row"), "left")
     listed = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    return out.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(listed).cast("long").alias("n_items"), listed.alias("items"), (n_hit > 0).alias("contaminated"))
+    more = [F.coalesce("longest", F.lit(0)).cast("long").alias(longest)] if longest else []
+    return out.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(listed).cast("long").alias("n_items"), listed.alias("items"), (n_hit > 0).alias("contaminated"), *more)
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

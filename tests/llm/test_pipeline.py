@@ -1,6 +1,6 @@
 """The whole pipeline on made-up documents: each stage's decisions take effect, and clean documents stay."""
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, remove_benchmark_text, run
 
 from evpulse.llm.secrets import REPLACEMENT
 from tests.llm.conftest import prose
@@ -26,3 +26,12 @@ def test_each_stage_removes_what_it_should(spark, tmp_path):
     assert left == [clean | {300, 301, 302}, clean | {301, 302}, clean | {302}, clean | {302}]
     assert docs.where("doc_id = 302").first().text.endswith(REPLACEMENT)
     assert {r.doc_id for r in run(spark, str(tmp_path)).where("n_tokens > 0").collect()} == clean | {302}
+
+
+def test_short_benchmark_items_remove_only_documents_made_of_them(spark, tmp_path):
+    passage = prose(999, 10)
+    benchmark = [(1, "the"), (2, "Who wrote the first one?"), (3, passage)]
+    spark.createDataFrame(benchmark, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, prose(1, 60) + " the " + prose(2, 60)), (2, "who wrote the first one"), (3, "Q: who wrote the first one? A: nobody"), (4, f"{prose(3, 60)} {passage} {prose(4, 60)}"), (5, ""), (6, None), (7, "nothing of it")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in remove_benchmark_text(spark, docs, str(tmp_path)).collect()} == {1, 5, 6, 7}
