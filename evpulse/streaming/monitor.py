@@ -7,144 +7,55 @@ windows that are asked for once and final (``start_time_windows``). Running time
 take every sample, however late, and write a window anew whenever it changes. Running
 counts are a stateful aggregate written whole, in a new version, at every trigger.
 
-Count windows keep per-vehicle state with ``applyInPandasWithState``: fewer than
-``N`` accepted samples, the last accepted time and the next window number. A
-sample older than the last accepted one of its vehicle, or a repeat of it, is
-dropped; when ``N`` samples are held a window is emitted and the oldest ``S`` are
-released. State is per vehicle, so a hot vehicle costs ``N`` rows of state, not
-its history.
+Count windows number each vehicle's samples across micro-batches. A sample older than
+the last accepted one of its vehicle, or a repeat of it, is dropped; the others are
+numbered by vehicle and hour, so no task holds all samples of a vehicle. Between
+micro-batches only the samples of unfinished windows and those at the last accepted
+time are kept, in a table beside the checkpoint.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from evpulse.config import WINDOWS, WindowSettings
-from evpulse.operators import alerts, windows
+from evpulse.operators import alerts, samples as ordered, windows
 from evpulse.plans.monitor import COUNT_WINDOWS_SQL, MONITOR_SUMMARY_SQL, THRESHOLD_ALERTS_SQL
-from evpulse.schema import COUNT_WINDOW_SCHEMA, TELEMETRY_COLUMNS
+from evpulse.schema import COUNT_WINDOW_SCHEMA, TELEMETRY_COLUMNS, TELEMETRY_SCHEMA
 from evpulse.session import run_dir
 from evpulse.streaming.source import stream_samples, telemetry_stream
 
-_TIE = [c for c in TELEMETRY_COLUMNS if c != "vehicle_id"]
-_MEASURE_INPUTS = ("motor_temperature", "battery_temperature", "battery_voltage", "battery_current",
-                   "speed", "throttle", "brake")
+_SAMPLE = [*TELEMETRY_COLUMNS, "ts"]
+# Samples kept between micro-batches; ``open`` marks those of unfinished windows.
+_HELD_SCHEMA = T.StructType([*TELEMETRY_SCHEMA.fields, T.StructField("ts", T.TimestampType()), T.StructField("seq", T.LongType()),
+                             T.StructField("open", T.BooleanType())])
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_SCHEMA = "last_ts long, last_keys string, buffer string, next_id long"
 
 
-def _exact_mean(v: np.ndarray) -> float | None:
-    """Mean of non-null values, summed exactly in millionths like the batch aggregate."""
-    v = v[~np.isnan(v)]
-    if v.size == 0:
-        return None
-    total = int(np.rint(v * 1e6).astype(np.int64).sum())
-    return (total / 1e6) / v.size
+def number_new_samples(held: DataFrame, batch: DataFrame) -> DataFrame:
+    """The samples of ``batch`` that are accepted, with ``seq`` going on from the samples ``held`` of each vehicle."""
+    last = held.groupBy("vehicle_id").agg(F.max("ts").alias("_last"), (F.max("seq") + 1).alias("_count"))
+    timely = batch.select(*_SAMPLE).join(last, "vehicle_id", "left").where("_last is null or ts >= _last")
+    both = timely.drop("_last").unionByName(held.select(*_SAMPLE, F.col("seq").alias("_known")), allowMissingColumns=True)
+    placed = both.withColumn("_hour", ordered.hour_of("ts")).repartition("vehicle_id", "_hour")
+    distinct = placed.groupBy(*_SAMPLE, "_hour").agg(F.max("_known").alias("_known"), F.max("_count").alias("_count"))
+    new = ordered.with_seq(distinct.where("_known is null"))
+    return new.select(*_SAMPLE, (F.col("seq") + F.coalesce("_count", F.lit(0))).alias("seq"))
 
 
-def _r2(x: float | None) -> float | None:
-    return None if x is None or (isinstance(x, float) and np.isnan(x)) else float(np.rint(x * 100.0) / 100.0)
-
-
-def _stat(fn, v: np.ndarray) -> float | None:
-    v = v[~np.isnan(v)]
-    return None if v.size == 0 else float(fn(v))
-
-
-def _window_row(vehicle: str, wid: int, ts: np.ndarray, vals: np.ndarray) -> dict:
-    """Measures of one full window: ``ts`` in microseconds, ``vals`` one column per measure input."""
-    col = {name: vals[:, i] for i, name in enumerate(_MEASURE_INPUTS)}
-    mt, bt, bv, bc = (col[c] for c in _MEASURE_INPUTS[:4])
-    return {
-        "vehicle_id": vehicle, "window_id": wid,
-        "window_start": pd.Timestamp(int(ts[0]), unit="us", tz="UTC"),
-        "window_end": pd.Timestamp(int(ts[-1]), unit="us", tz="UTC"),
-        "record_count": len(ts),
-        "avg_motor_temp": _r2(_exact_mean(mt)), "max_motor_temp": _r2(_stat(np.max, mt)),
-        "avg_battery_temp": _r2(_exact_mean(bt)), "max_battery_temp": _r2(_stat(np.max, bt)),
-        "avg_battery_voltage": _r2(_exact_mean(bv)), "min_battery_voltage": _r2(_stat(np.min, bv)),
-        "max_battery_voltage": _r2(_stat(np.max, bv)), "voltage_std": _r2(_stat(lambda a: np.std(a, ddof=0), bv)),
-        "avg_battery_current": _r2(_exact_mean(bc)), "max_battery_current": _r2(_stat(np.max, bc)),
-        "avg_speed": _r2(_exact_mean(col["speed"])), "avg_throttle": _r2(_exact_mean(col["throttle"])),
-        "avg_brake": _r2(_exact_mean(col["brake"])),
-    }
-
-
-def _micros(ts: pd.Series) -> np.ndarray:
-    """Microseconds since the epoch. Spark passes timestamps without a zone, in the
-    session time zone, which the monitor requires to be UTC."""
-    t = pd.to_datetime(ts)
-    t = t.dt.tz_localize("UTC") if t.dt.tz is None else t.dt.tz_convert("UTC")
-    return t.astype("datetime64[us, UTC]").astype("int64").to_numpy()
-
-
-def _row_keys(pdf: pd.DataFrame) -> pd.Series:
-    """A text key per row over the raw columns, to recognise a repeat of an accepted sample.
-
-    Only rows at the latest accepted time need one, so the row-wise join stays small."""
-    return pdf[_TIE].astype(str).agg("|".join, axis=1)
-
-
-def _make_window_fn(size: int, slide: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        vehicle = key[0]
-        if state.exists:
-            last_ts, last_keys, buffer, next_id = state.get
-            last_keys = set(json.loads(last_keys))
-            held = np.array(json.loads(buffer), dtype="float64").reshape(-1, 1 + len(_MEASURE_INPUTS))
-        else:
-            last_ts, last_keys, next_id = None, set(), 0
-            held = np.empty((0, 1 + len(_MEASURE_INPUTS)))
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.assign(_us=_micros(pdf["ts"]))
-        pdf = pdf.sort_values(["_us", *_TIE], na_position="first", kind="mergesort")
-        pdf = pdf.drop_duplicates(["_us", *_TIE])
-        if last_ts is not None:
-            stale = pdf["_us"].to_numpy() < last_ts
-            tied = pdf["_us"].to_numpy() == last_ts
-            if tied.any():
-                stale[tied] = _row_keys(pdf[tied]).isin(last_keys).to_numpy()
-            pdf = pdf[~stale]
-        if len(pdf):
-            newest = int(pdf["_us"].iloc[-1])
-            at_newest = set(_row_keys(pdf[pdf["_us"] == newest]))
-            last_keys = (last_keys | at_newest) if newest == last_ts else at_newest
-            last_ts = newest
-            fresh = np.column_stack([pdf["_us"].to_numpy(dtype="float64")]
-                                    + [pdf[c].to_numpy(dtype="float64", na_value=np.nan) for c in _MEASURE_INPUTS])
-            held = np.vstack([held, fresh])
-        emitted = []
-        start = 0
-        while len(held) - start >= size:
-            window = held[start:start + size]
-            emitted.append(_window_row(vehicle, next_id, window[:, 0].astype("int64"), window[:, 1:]))
-            next_id += 1
-            start += slide
-        held = held[start:]
-        rest = [[None if np.isnan(x) else float(x) for x in row] for row in held.tolist()]
-        state.update((last_ts, json.dumps(sorted(last_keys)), json.dumps(rest), next_id))
-        if emitted:
-            out = pd.DataFrame(emitted)
-            yield out[[f.name for f in COUNT_WINDOW_SCHEMA.fields]]
-
-    return step
-
-
-def count_windows_stream_frame(samples: DataFrame, s: WindowSettings = WINDOWS) -> DataFrame:
-    """Incremental count windows of a streaming sample frame (append mode)."""
-    fn = _make_window_fn(s.rows, s.slide_rows)
-    return samples.select("vehicle_id", "ts", *_TIE).groupBy("vehicle_id").applyInPandasWithState(
-        fn, COUNT_WINDOW_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def samples_to_hold(rows: DataFrame, s: WindowSettings = WINDOWS) -> DataFrame:
+    """Of numbered ``rows``, those that later windows need, and those at each vehicle's last time, to recognise repeats."""
+    ends = rows.groupBy("vehicle_id").agg(F.max("ts").alias("_last"), (F.max("seq") + 1).alias("_count"))
+    next_start = F.greatest(F.lit(0), F.floor((F.col("_count") - s.rows) / s.slide_rows) + 1) * s.slide_rows
+    marked = rows.join(ends, "vehicle_id").withColumn("open", F.col("seq") >= next_start)
+    return marked.where(F.col("open") | (F.col("ts") == F.col("_last"))).select(*_HELD_SCHEMA.fieldNames())
 
 
 def _write_batches(stream: DataFrame, sink: str, checkpoint: str, mode: str, prepare, available_now: bool) -> StreamingQuery:
@@ -172,8 +83,24 @@ def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
 
 def start_count_windows(samples: DataFrame, sink: str, checkpoint: str, s: WindowSettings = WINDOWS,
                         available_now: bool = True) -> StreamingQuery:
-    w = count_windows_stream_frame(samples, s).writeStream.format("parquet").outputMode("append")
-    w = w.option("path", sink).option("checkpointLocation", checkpoint)
+    """Appends each count window to ``sink`` once, when it is full."""
+    ids, may_repeat = ["vehicle_id", "window_id"], True
+    samples.sparkSession.createDataFrame([], COUNT_WINDOW_SCHEMA).write.mode("append").parquet(sink)
+
+    def write(batch: DataFrame, number: int) -> None:
+        nonlocal may_repeat
+        spark, state = batch.sparkSession, f"{checkpoint}/held"
+        held = spark.read.schema(_HELD_SCHEMA).parquet(f"{state}/{number - 1}") if number else spark.createDataFrame([], _HELD_SCHEMA)
+        new = number_new_samples(held, batch).persist()
+        full = windows.count_windows(held.where("open").drop("open").unionByName(new), s).select(*COUNT_WINDOW_SCHEMA.fieldNames())
+        if may_repeat:  # The first micro-batch after a stop may have written windows before.
+            full = full.join(spark.read.schema(COUNT_WINDOW_SCHEMA).parquet(sink).select(*ids), ids, "left_anti")
+        full.select(*COUNT_WINDOW_SCHEMA.fieldNames()).write.mode("append").parquet(sink)
+        samples_to_hold(held.drop("open").unionByName(new), s).write.mode("overwrite").parquet(f"{state}/{number}")
+        new.unpersist()
+        may_repeat = False
+
+    w = samples.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
