@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evpulse.llm.common import by_bytes, checkpointed, flat_bytes, read_table, whole_groups
+from evpulse.llm.linking import BROADCAST_ROWS
 from evpulse.llm.suffixes import common_prefixes, suffix_array
 
 WIDTH = 200
@@ -114,12 +115,12 @@ def sharing_anchors(found: DataFrame) -> DataFrame:
 
 
 def with_text(docs: DataFrame, places: DataFrame, width: int) -> DataFrame:
-    """``places`` (doc, mark, start, strings and others) with the bytes of each segment."""
+    """``places`` (doc, mark, start, strings and others) with doc_id and the bytes of each segment."""
     others = [F.col(c) for c in places.columns if c not in ("doc", "mark")]
     wanted = places.groupBy("doc", "mark").agg(F.collect_list(F.struct(*others)).alias("places"))
     cut = lambda x: F.struct(x.alias("place"), F.substring(F.col("text").cast("binary"), x["start"] + 1, x["strings"] + width - 1).alias("text"))
-    found = docs.select("doc", "mark", "text").join(wanted, ["doc", "mark"])
-    return found.select("doc", "mark", F.inline(F.transform("places", cut))).select("doc", "mark", "place.*", "text")
+    found = docs.join(wanted, ["doc", "mark"])
+    return found.select("doc_id", "doc", "mark", F.inline(F.transform("places", cut))).select("doc_id", "doc", "mark", "place.*", "text")
 
 
 def repeated_strings(texts: list[bytes], copies: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -154,7 +155,9 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     groups = places.groupBy("key", "content").agg(F.count("*").alias("n"), F.min(F.struct("doc", "mark", "start", "strings")).alias("place"))
     crowded = checkpointed(groups.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > GROUP_ROWS).select("key"))
     if not crowded.isEmpty():
-        single = with_text(docs, places.join(crowded, "key", "left_semi").select("doc", "mark", "start", "strings"), width)
+        dense = checkpointed(places.join(crowded, "key", "left_semi").select("doc", "mark", "start", "strings"))
+        texts = docs.join(F.broadcast(dense.select("doc", "mark").distinct()), ["doc", "mark"], "left_semi") if dense.count() <= BROADCAST_ROWS else docs
+        single = checkpointed(with_text(texts, dense, width).drop("doc_id"))
         single = sharing_anchors(segments(single, width, width))
         places = places.join(crowded, "key", "left_anti").unionByName(single)
         groups = places.groupBy("key", "content").agg(F.count("*").alias("n"), F.min(F.struct("doc", "mark", "start", "strings")).alias("place"))
@@ -165,7 +168,8 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             key, content = (table[c].to_numpy()[text] for c in ("key", "content"))
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key, content, first, last)], names=["key", "content", "first", "last"])
 
-    shards = with_text(docs, groups.select("key", "content", "n", "place.*"), width).select("key", "content", "n", "text")
+    # With doc_id, which isn't needed here, the texts are shuffled just as remove_repeats() does, so Spark does it once for both.
+    shards = with_text(docs, groups.select("key", "content", "n", "place.*"), width).select("doc_id", "key", "content", "n", "text")
     runs = shards.repartition("key").sortWithinPartitions("key").mapInArrow(find, "key long, content long, first long, last long")
     span = F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + width - 1).alias("past"))
     return places.join(runs, ["key", "content"]).groupBy("doc", "mark").agg(F.collect_list(span).alias("spans"))
@@ -200,7 +204,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             columns = list(zip(*out))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    marked = docs.join(repeated_spans(docs, width), ["doc", "mark"], "left").select("doc_id", "text", "spans")
+    marked = docs.join(repeated_spans(docs, width), ["doc", "mark"], "left").select("doc_id", "text", "spans", "doc", "mark")
     return marked.mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
