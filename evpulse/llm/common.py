@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -11,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evpulse.session import shared_dir
+
 UPPER, LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 #: Lower-cases A-Z and leaves every other byte as it is.
 LOWERED = bytes.maketrans(UPPER, LOWER)
@@ -26,12 +27,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, which cuts its lineage.
 
-    The folder is the one the cluster names in ``spark.checkpoint.dir``; only a session
-    without one, such as a local trial, gets a temporary folder.
+    The folder is the one the cluster names in ``spark.checkpoint.dir``; a session without one gets an error.
     """
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="evpulse-"))
+        context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint()
 
 

@@ -41,12 +41,14 @@ RULES = (
     EntropyRule(r"^(?=.*[0-9].*[0-9])(?=.*[A-Za-z]).+$", 3.5),
     EntropyRule(r"^(?=.*[A-Z][a-z]{1,2}[A-Z])(?=.*(?i:[b-df-hj-np-tv-xz]{4})).+$", 3.7),
 )
-#: Placeholders, UUIDs, and paths or names made of plain words.
+#: Placeholders and UUIDs.
 ALLOWED = (
     r"(?i)example|sample|placeholder|dummy|changeme|x{6}|0123456789|abcdefgh",
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
-    r"^([A-Za-z]+|[0-9]{1,4})([/_=-]+([A-Za-z]+|[0-9]{1,4}))+$",
 )
+#: Paths and names made of plain words and short numbers are joined by one of JOINTS and never match MIXED. (One pattern for
+#: the whole name would repeat a group, which overflows the stack of Java's matcher on long names.)
+JOINTS, MIXED = r"[/_=-]", r"^[/_=-]|[/_=-]$|\+|[A-Za-z][0-9]|[0-9][A-Za-z]|[0-9]{5}"
 SPAN = "struct<start:int,kind:int,stop:int>"
 BLOCK = 256
 
@@ -92,7 +94,7 @@ def window_entropy(text: Column, width: int = WINDOW) -> Column:
 
 
 def looks_random(candidate: Column) -> Column:
-    allowed = reduce(Column.__or__, (candidate.rlike(p) for p in ALLOWED))
+    allowed = reduce(Column.__or__, (candidate.rlike(p) for p in ALLOWED), candidate.rlike(JOINTS) & ~candidate.rlike(MIXED))
     needed = F.coalesce(*(F.when(candidate.rlike(r.chars), r.bits) for r in RULES))
     return F.when(needed.isNull() | allowed, False).otherwise(window_entropy(candidate) >= needed)
 
