@@ -48,8 +48,9 @@ def exact_sum(c: str | Column) -> Column:
 
 
 def exact_avg(c: str | Column) -> Column:
-    """Mean of non-null values, summed exactly; null when there are none."""
-    return F.try_divide(exact_sum(c).cast("double"), F.count(col(c)).cast("double"))
+    """Mean of non-null values, summed exactly; null when there are none. Infinite values, which no decimal holds, decide it."""
+    infinite = F.sum(F.when(F.abs(col(c)) == float("inf"), col(c)))
+    return F.try_divide(F.coalesce(infinite, exact_sum(c).cast("double")), F.count(col(c)).cast("double"))
 
 
 def nan_to_null(c: str | Column) -> Column:

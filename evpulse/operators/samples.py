@@ -51,8 +51,13 @@ def hour_of(ts: str) -> Column:
 
 
 def valid_samples_by_hour(raw: DataFrame) -> DataFrame:
-    """The rows of ``valid_samples``, placed by vehicle and ``_hour`` in the one shuffle that ordering them needs."""
-    placed = normalise(raw).where(F.col("ts").isNotNull()).withColumn("_hour", hour_of("ts")).repartition("vehicle_id", "_hour")
+    """The rows of ``valid_samples``, placed by vehicle and ``_hour`` in the one shuffle that ordering them needs.
+
+    Rows without a vehicle are left out before it. Joins on the two columns would otherwise filter one side only, and Spark
+    would read and shuffle the samples once for each side.
+    """
+    timed = normalise(raw).where(F.col("ts").isNotNull()).withColumn("_hour", hour_of("ts"))
+    placed = timed.where("vehicle_id is not null and _hour is not null").repartition("vehicle_id", "_hour")
     return placed.dropDuplicates([*TELEMETRY_COLUMNS, "ts", "_hour"])
 
 

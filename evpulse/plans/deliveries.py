@@ -47,8 +47,10 @@ def visible(table: DataFrame, log: DataFrame) -> DataFrame:
 
 def stored_samples(spark: SparkSession, root: str) -> DataFrame:
     """The clean sample table: every distinct valid sample of all deliveries once, with the delivery that brought it."""
-    written = spark.read.schema(STORED_SCHEMA).parquet(f"{root}/samples")
-    return visible(written, delivery_log(spark, root)).select(*SAMPLE_COLUMNS)
+    log = delivery_log(spark, root)
+    if log is None:
+        return spark.createDataFrame([], STORED_SCHEMA).select(*SAMPLE_COLUMNS)
+    return visible(spark.read.schema(STORED_SCHEMA).parquet(f"{root}/samples"), log).select(*SAMPLE_COLUMNS)
 
 
 def daily_parts(samples: DataFrame) -> DataFrame:
@@ -65,7 +67,8 @@ def daily_health_inputs(spark: SparkSession, root: str) -> DataFrame:
             return F.try_divide(F.sum(f"sum_{name}").cast("double"), F.sum(f"n_{name}").cast("double"))
         return {"min": F.min, "max": F.max}[kind](f"{kind}_{name}")
 
-    parts = visible(spark.read.parquet(f"{root}/days"), delivery_log(spark, root))
+    log = delivery_log(spark, root)
+    parts = daily_parts(stored_samples(spark, root)) if log is None else visible(spark.read.parquet(f"{root}/days"), log)
     columns = [measure(kind, name).alias(f"{kind}_{name}") for name, (_, kinds) in DAILY.items() for kind in kinds]
     return parts.groupBy("vehicle_id", "event_date").agg(F.sum("samples").alias("samples"), *columns)
 

@@ -214,7 +214,8 @@ def catalog_harvest_job(spark: SparkSession, tables_dir: str, state_dir: str | N
     responses = tables.catalog_responses(spark, tables_dir)
     bounds = responses.agg(F.min("response_id").alias("lo"), F.max("response_id").alias("hi")).first()
     if bounds["lo"] is None:
-        raise ValueError("no stored responses")
+        harvest_batch(spark, responses, state)
+        return catalog_listing(spark, state)
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     step = max(1, (hi - lo + batches) // batches)
     for start in range(lo, hi + 1, step):

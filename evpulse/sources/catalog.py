@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 SOURCES: tuple[str, ...] = ("figshare", "zenodo", "mendeley")
 
 # Item arrays of the three layouts. Ids are read as text (numbers keep their digits),
-# and pass-through file lists are kept as JSON text.
+# pass-through file lists are kept as JSON text, and file sizes as they are, numbers or text.
 BODY_SCHEMA = (
     "struct<"
     "items: array<struct<id: string, title: string, doi: string, url: string, published_date: string,"
     " files: string>>,"
     "hits: struct<hits: array<struct<id: string, doi: string, links: struct<self: string>,"
     " metadata: struct<title: string, publication_date: string>,"
-    " files: array<struct<key: string, size: bigint, type: string>>>>>,"
+    " files: array<struct<key: string, size: variant, type: string>>>>>,"
     "data: array<struct<id: string, name: string, href: string, created: string, files: string>>"
     ">"
 )
@@ -56,7 +56,7 @@ def is_listable(source: str | Column = "source", body: str | Column = "body") ->
     """True when the response is of a known service and its body parses as JSON."""
     s = F.col(source) if isinstance(source, str) else source
     b = F.col(body) if isinstance(body, str) else body
-    return s.isin(*SOURCES) & F.coalesce(F.try_parse_json(b).isNotNull(), F.lit(False))
+    return s.isin(*SOURCES) & F.get_json_object(b, "$").isNotNull()
 
 
 def catalog_normalize(responses: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from evpulse.functions.numeric import col
 
 # One Python string literal, single- or double-quoted, with backslash escapes.
-_STRING_LITERAL = r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
-_LIST_OF_STRINGS = rf"""^\[\s*(?:{_STRING_LITERAL}\s*(?:,\s*{_STRING_LITERAL}\s*)*,?\s*)?\]$"""
+# Repeated groups are possessive (``*+``): others overflow the stack of Java's matcher on long texts.
+_STRING_LITERAL = r"""((?s)'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
+_LIST_OF_STRINGS = rf"""^\[\s*(?:{_STRING_LITERAL}\s*(?:,\s*{_STRING_LITERAL}\s*)*+,?\s*)?\]$"""
 
 
 def decode_scores(text: str | Column) -> Column:

@@ -126,3 +126,9 @@ def test_exact_quantiles_match_numpy(spark):
     for k, vs in groups.items():
         want = np.quantile(np.array(vs), qs, method="linear")
         assert np.allclose(got[k], want, rtol=0, atol=1e-9), k
+
+
+def test_an_infinite_reading_gives_an_infinite_mean(spark):
+    rows = [("a", 10.0)] * 19 + [("a", float("inf")), ("b", 10.0), ("b", None), ("c", None)]
+    got = spark.createDataFrame(rows, "k string, x double").groupBy("k").agg(numeric.exact_avg("x").alias("m")).collect()
+    assert {r.k: r.m for r in got} == {"a": float("inf"), "b": 10.0, "c": None}

@@ -396,3 +396,33 @@ def test_quality_report_on_tables_against_brute_force(spark, data_dir, folder):
     got = {r["vehicle_id"]: {k: r[k] for k in want[next(iter(want))]}
            for r in jobs.telemetry_quality(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_long_texts_of_saved_reports(spark):
+    """A megabyte of quotes and escapes, and a list of many items, all made up."""
+    texts = ["it\\'s \\\\ \"hot\" " * 70_000, "x" * 1_000_000]
+    rows = [(f"['{texts[0]}', '{texts[1]}']",), ("[" + "'a', " * 100_000 + "]",), (f"['{texts[0]}",)]
+    got = [r.a for r in spark.createDataFrame(rows, "a string").select(health_log.decode_alerts("a").alias("a")).collect()]
+    assert got[0] == [texts[0].replace("\\'", "'").replace("\\\\", "\\"), texts[1]]
+    assert got[1] == ["a"] * 100_000 and got[2] == [rows[2][0]]
+
+
+def test_odd_but_valid_responses_give_listings(spark):
+    bodies = ['{"hits": {"hits": [{"id": 1, "files": [{"key": "a", "size": "12 kB"}, {"key": "b", "size": 7, "x": 1}]}]}}',
+              '{"hits": {"hits": [{"id": 2, "doi": "x", "doi": "y"}]}, "took": 1, "took": 2}']
+    rows = [(i, "zenodo", b, datetime(2024, 3, 1)) for i, b in enumerate(bodies)]
+    got = catalog.catalog_normalize(spark.createDataFrame(rows, CATALOG_RESPONSE_SCHEMA)).orderBy("response_id").collect()
+    assert json.loads(got[0]["files"]) == [{"key": "a", "size": "12 kB"}, {"key": "b", "size": 7}]
+    assert got[1]["id"] == "2" and got[1]["files"] == "[]"
+
+
+def test_empty_tables_give_empty_results(spark, scratch):
+    from evpulse.plans import deliveries
+    from evpulse.schema import TELEMETRY_SCHEMA
+
+    spark.createDataFrame([], CATALOG_RESPONSE_SCHEMA).write.parquet(f"{scratch}/catalog_responses.parquet")
+    assert jobs.catalog_harvest_job(spark, scratch, f"{scratch}/harvest").count() == 0
+    empty = spark.createDataFrame([], TELEMETRY_SCHEMA).selectExpr("cast(null as bigint) as delivery_id", "*")
+    deliveries.ingest_deliveries(empty, f"{scratch}/root")
+    assert deliveries.stored_samples(spark, f"{scratch}/root").count() == 0
+    assert deliveries.daily_health_inputs(spark, f"{scratch}/root").count() == 0
