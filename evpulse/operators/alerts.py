@@ -7,13 +7,16 @@ rules. The same code runs on a stream.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evpulse.functions.conditions import condition
 from evpulse.functions.numeric import round_even
-from evpulse.schema import TELEMETRY_COLUMNS
+from evpulse.schema import SIGNAL_COLUMNS, TELEMETRY_COLUMNS, WINDOW_MEASURES
 
 
 @dataclass(frozen=True)
@@ -67,6 +70,27 @@ def threshold_alerts(samples: DataFrame, rules: AlertRules) -> DataFrame:
     )
 
 
+WINDOW_SUFFIX = re.compile(r"\s+over\s+window\s*$", re.IGNORECASE)
+
+
+def condition_alerts(samples: DataFrame, windows: DataFrame | None, rules: dict[str, str]) -> DataFrame:
+    """(rule, vehicle_id, timestamp) for every sample that meets a rule's condition text (see ``functions.conditions``).
+
+    A condition that ends in ``over window`` is tested on the measures of ``windows``; its time is the window's end.
+    """
+    over_window = {name: WINDOW_SUFFIX.sub("", text) for name, text in rules.items() if WINDOW_SUFFIX.search(text)}
+    of_samples = {name: text for name, text in rules.items() if name not in over_window}
+    found = []
+    for rows, time, columns, mine in ((samples, "ts", SIGNAL_COLUMNS, of_samples), (windows, "window_end", WINDOW_MEASURES, over_window)):
+        met = [F.when(condition(name, text, columns), F.lit(name)) for name, text in mine.items()]
+        if rows is not None and (met or rows is samples):
+            names = F.array_compact(F.array(*met)) if met else F.array().cast("array<string>")
+            found.append(rows.select(F.explode(names).alias("rule"), "vehicle_id", F.col(time).alias("timestamp")))
+        elif met:
+            raise ValueError("conditions over windows need windows")
+    return reduce(DataFrame.unionAll, found)
+
+
 def voltage_fluctuation_alerts(windows: DataFrame, rules: AlertRules, alert_type: str = "voltage_fluctuation") -> DataFrame:
     """Warnings for windows whose voltage standard deviation exceeds the rule's threshold.
 

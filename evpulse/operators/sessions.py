@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from evpulse.functions import features, profiles
 from evpulse.functions.numeric import exact_sum
 from evpulse.functions.time import time_period, utc_hour
+from evpulse.operators.latest import latest_before
 from evpulse.operators.samples import hour_of
 
 SAMPLE_HOURS = 0.1 / 3600
@@ -88,3 +89,13 @@ def alert_incidents(alerts: DataFrame, quiet_seconds: float = 10) -> DataFrame:
                      [*both, F.count("*").alias("n")], [F.max("most").alias("most"), F.min("least").alias("least"), F.sum("n").alias("alerts")])
     peak = F.when(F.col("most") > F.col("threshold"), F.col("most")).otherwise(F.col("least"))
     return found.select("vehicle_id", "alert_type", "start_time", "end_time", "severity", "threshold", "alerts", peak.alias("peak_value"))
+
+
+def incident_context(incidents: DataFrame, sessions: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each incident with the vehicle's last charging session and last saved health report before it."""
+    charges = sessions.select("vehicle_id", "end_time", "charge_type", "max_battery_temp")
+    found = latest_before(incidents.select("vehicle_id", "alert_type", "start_time"), "start_time", charges, "end_time", "charge")
+    found = latest_before(found, "start_time", reports.select("vehicle_id", "report_time", "overall_score"), "report_time", "report", "overall_score")
+    return found.select(
+        "vehicle_id", "alert_type", "start_time", F.col("charge.end_time").alias("charge_end_time"), "charge.charge_type",
+        F.col("charge.max_battery_temp").alias("charge_max_battery_temp"), "report.report_time", F.col("report.overall_score").alias("health_score"))

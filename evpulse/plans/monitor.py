@@ -13,6 +13,21 @@ def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.threshold_alerts(tables.valid_samples(spark, tables_dir), tables.rules(spark, tables_dir))
 
 
+#: Example rules: a hot motor at a standstill, a drained battery at speed, an unstable voltage.
+CONDITION_RULES = {
+    "hot_standstill": "motor_temperature > 100 and speed < 5",
+    "drained_at_speed": "battery_soc < 15 and (speed > 100 or throttle >= 80)",
+    "voltage_fluctuation": "voltage_std > 5 over window",
+}
+
+
+def condition_alerts(spark: SparkSession, tables_dir: str, rules: dict[str, str] | None = None) -> DataFrame:
+    """Every sample or window that meets one of ``rules``, which are given as text by name."""
+    rules = CONDITION_RULES if rules is None else rules
+    windowed = any(alerts.WINDOW_SUFFIX.search(text) for text in rules.values())
+    return alerts.condition_alerts(tables.valid_samples(spark, tables_dir), count_windows(spark, tables_dir) if windowed else None, rules)
+
+
 def count_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.count_windows(tables.indexed_samples(spark, tables_dir, windows.WINDOW_INPUTS))
 
@@ -180,3 +195,10 @@ by_type AS (
 SELECT rank, timestamp, vehicle_id, alert_type, severity, value, message, by_severity, by_type
 FROM top, by_severity, by_type
 """
+
+CONDITION_ALERTS_SQL = f"""
+WITH samples AS (WITH {VALID_SAMPLES} SELECT * FROM valid), windows AS ({COUNT_WINDOWS_SQL})
+SELECT 'hot_standstill' AS rule, vehicle_id, ts AS timestamp FROM samples WHERE motor_temperature > 100 AND speed < 5
+UNION ALL SELECT 'drained_at_speed', vehicle_id, ts FROM samples WHERE battery_soc < 15 AND (speed > 100 OR throttle >= 80)
+UNION ALL SELECT 'voltage_fluctuation', vehicle_id, window_end FROM windows WHERE voltage_std > 5
+"""

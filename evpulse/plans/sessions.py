@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evpulse.operators import samples, sessions
+from evpulse.operators import charging, samples, sessions
 from evpulse.plans import monitor, tables
 from evpulse.plans.sql import ALERTS, VALID_SAMPLES, mean
 
@@ -27,6 +27,22 @@ def alert_incidents(spark: SparkSession, tables_dir: str, quiet_seconds: float =
     return sessions.alert_incidents(monitor.threshold_alerts(spark, tables_dir), quiet_seconds)
 
 
+def incident_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the vehicle had been through before each alert incident: its last charge and its last saved health report."""
+    return sessions.incident_context(alert_incidents(spark, tables_dir), charging_sessions(spark, tables_dir), tables.health_log(spark, tables_dir))
+
+
+def charging_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many vehicles charge at once, and how much energy they draw, in every quarter hour."""
+    rows = samples_with_status(spark, tables_dir, sessions.CHARGING)
+    return charging.charging_demand(rows, sessions.charging_sessions(rows))
+
+
+def battery_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each battery's usable capacity, month by month."""
+    return charging.battery_capacity(charging_sessions(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) of the queries above, compared with them by the tests.
 
 
@@ -89,3 +105,42 @@ SELECT n.vehicle_id, n.alert_type, min(n.timestamp) AS start_time, max(n.timesta
 FROM numbered n JOIN rules r USING (alert_type)
 GROUP BY n.vehicle_id, n.alert_type, n.session
 """
+
+INCIDENT_CONTEXT_SQL = f"""
+WITH incidents AS ({ALERT_INCIDENTS_SQL}), charges AS ({CHARGING_SESSIONS_SQL})
+SELECT i.vehicle_id, i.alert_type, i.start_time, c.end_time AS charge_end_time, c.charge_type,
+  c.max_battery_temp AS charge_max_battery_temp, h.report_time, h.overall_score AS health_score
+FROM incidents i
+LEFT JOIN LATERAL (SELECT * FROM charges c WHERE c.vehicle_id = i.vehicle_id AND c.end_time < i.start_time
+                   ORDER BY end_time DESC LIMIT 1) c ON true
+LEFT JOIN LATERAL (SELECT * FROM health_log h WHERE h.vehicle_id = i.vehicle_id AND h.report_time < i.start_time
+                   ORDER BY report_time DESC, overall_score DESC NULLS LAST LIMIT 1) h ON true
+"""
+
+CHARGING_DEMAND_SQL = f"""
+WITH charges AS ({CHARGING_SESSIONS_SQL}),
+samples AS (WITH {VALID_SAMPLES} SELECT * FROM valid WHERE charging_status IN (1, 2, 3)),
+slots AS (
+  SELECT c.*, unnest(generate_series(time_bucket(INTERVAL 15 MINUTE, start_time), end_time, INTERVAL 15 MINUTE)) AS slot_start FROM charges c
+),
+peaks AS (
+  SELECT a.slot_start, a.vehicle_id, a.start_time, count(*) AS n FROM slots a JOIN slots b ON a.slot_start = b.slot_start
+    AND greatest(a.start_time, a.slot_start) BETWEEN greatest(b.start_time, b.slot_start) AND b.end_time
+  GROUP BY ALL
+),
+energy AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, ts) AS slot_start,
+    sum(abs(battery_current) * battery_voltage / 1000 * 0.1::DOUBLE / 3600) AS energy_kwh FROM samples GROUP BY 1
+)
+SELECT slot_start, count(*) AS sessions, max(n) AS peak_sessions, any_value(energy_kwh) AS energy_kwh
+FROM peaks LEFT JOIN energy USING (slot_start) GROUP BY slot_start
+"""
+
+BATTERY_CAPACITY_SQL = f"""
+WITH months AS (
+  SELECT vehicle_id, date_trunc('month', start_time)::DATE AS month, count(*) AS sessions, sum(max_soc - min_soc) AS soc_gained,
+    100 * sum(energy_kwh) / sum(max_soc - min_soc) AS capacity_kwh
+  FROM ({CHARGING_SESSIONS_SQL}) WHERE energy_kwh IS NOT NULL AND max_soc > min_soc GROUP BY 1, 2
+)
+SELECT *, capacity_kwh / first_value(capacity_kwh) OVER (PARTITION BY vehicle_id ORDER BY month) AS capacity_ratio FROM months
+"""

@@ -67,6 +67,10 @@ CASES = {
     "charging_sessions": (sessions.charging_sessions, sessions.CHARGING_SESSIONS_SQL),
     "trip_log": (sessions.trip_log, sessions.TRIP_LOG_SQL),
     "alert_incidents": (sessions.alert_incidents, sessions.ALERT_INCIDENTS_SQL),
+    "condition_alerts": (monitor.condition_alerts, monitor.CONDITION_ALERTS_SQL),
+    "incident_context": (sessions.incident_context, sessions.INCIDENT_CONTEXT_SQL),
+    "charging_demand": (sessions.charging_demand, sessions.CHARGING_DEMAND_SQL),
+    "battery_capacity": (sessions.battery_capacity, sessions.BATTERY_CAPACITY_SQL),
     "telemetry_delivery_ingest": (deliveries.telemetry_delivery_ingest, deliveries.TELEMETRY_DELIVERY_INGEST_SQL),
     "daily_health_inputs_job": (deliveries.daily_health_inputs_job, deliveries.DAILY_HEALTH_INPUTS_SQL),
     "high_value_segments": (segments.high_value_segments, segments.HIGH_VALUE_SEGMENTS_SQL),
