@@ -13,7 +13,7 @@ from evpulse.functions import features, profiles
 from evpulse.functions.numeric import exact_sum
 from evpulse.functions.time import time_period, utc_hour
 from evpulse.operators.latest import latest_before
-from evpulse.operators.samples import hour_of
+from evpulse.operators.samples import TIE_BREAK, hour_of
 
 SAMPLE_HOURS = 0.1 / 3600
 CHARGING, DRIVING = (1, 2, 3), (0,)
@@ -40,20 +40,26 @@ def sessions(rows: DataFrame, keys: tuple[str, ...], gap_seconds: float, parts:
     return joined.agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), *whole).drop("_session")
 
 
-def charging_sessions(samples: DataFrame, gap_seconds: float = 30) -> DataFrame:
-    """When, how and how far each vehicle charged, one row per charging session."""
+def charging_sessions(samples: DataFrame, gap_seconds: float = 30, position: bool = False) -> DataFrame:
+    """When, how and how far each vehicle charged, one row per charging session.
+
+    With ``position``, also latitude and longitude of the session's first sample that has both.
+    """
+    located = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), F.struct("ts", *TIE_BREAK))
+    at = [[F.min(c).alias("located")] for c in (located, "located")] if position else [[], []]
     status, energy = F.col("charging_status"), features.energy_rate_kw() * SAMPLE_HOURS
     found = sessions(
         samples.where(status.isin(*CHARGING)), ("vehicle_id",), gap_seconds,
         [F.max(status == 2).alias("fast"), F.max(status == 1).alias("slow"), F.max(status == 3).alias("full"),
          F.min("battery_soc").alias("lo"), F.max("battery_soc").alias("hi"), F.sum(energy).alias("kwh"),
-         F.max("battery_temperature").alias("heat")],
+         F.max("battery_temperature").alias("heat"), *at[0]],
         [F.max("fast").alias("fast"), F.max("slow").alias("slow"), F.max("full").alias("reached_full"),
          F.min("lo").alias("min_soc"), F.max("hi").alias("max_soc"), F.sum("kwh").alias("energy_kwh"),
-         F.max("heat").alias("max_battery_temp")])
+         F.max("heat").alias("max_battery_temp"), *at[1]])
     kind = F.when(F.col("fast"), "fast").when(F.col("slow"), "slow").otherwise("full")
     return found.select("vehicle_id", "start_time", "end_time", time_period(utc_hour("start_time")).alias("time_period"),
-                        kind.alias("charge_type"), "reached_full", "min_soc", "max_soc", "energy_kwh", "max_battery_temp")
+                        kind.alias("charge_type"), "reached_full", "min_soc", "max_soc", "energy_kwh", "max_battery_temp",
+                        *(["located.latitude", "located.longitude"] if position else []))
 
 
 def trip_log(samples: DataFrame, gap_seconds: float = 30) -> DataFrame:

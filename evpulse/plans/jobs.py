@@ -3,6 +3,8 @@ result tables, and catalogue listing jobs."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -123,6 +125,20 @@ def latest_snapshot_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RESULT_TABLES = ("vehicle_stats", "user_profiles", "health_reports", "test_sequence")
+#: All columns of the four tables. Those that several tables have are one column.
+RESULT_ROW_SCHEMA = """
+    result_table string, vehicle_id string, avg_speed double, max_speed double, min_speed double, speed_std double,
+    avg_throttle double, max_throttle double, throttle_std double, avg_brake double, max_brake double, brake_std double,
+    avg_battery_soc double, min_battery_soc double, avg_battery_temp double, max_battery_temp double, avg_motor_temp double,
+    max_motor_temp double, avg_battery_voltage double, min_battery_voltage double, max_battery_voltage double,
+    avg_battery_current double, avg_ac_power double, total_ac_power double, total_records bigint, avg_energy_rate double,
+    speed_range double, throttle_range double, high_throttle_ratio double, high_brake_ratio double, driving_scenario string,
+    driving_aggression_index double, ac_dependency double, charging_preference double, energy_consumption_level double,
+    high_temp_exposure double, rapid_accel_frequency double, braking_intensity double, range_anxiety double,
+    primary_scenario string, cluster int, profile_type string, overall_score double, overall_level string,
+    component_scores struct<motor:double,battery:double,operation:double>, report_time timestamp, critical_alerts array<string>,
+    summary_score int, weak_components array<string>, summary string, segment_id bigint, condition_type string,
+    start_time timestamp, end_time timestamp, duration_seconds double, severity_score double, test_value string"""
 
 
 def write_result_tables(valid: DataFrame, out_dir: str) -> int:
@@ -147,6 +163,22 @@ def read_result_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame
     return {n: table for n, table in found.items() if table is not None}
 
 
+def all_result_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows of all stored result tables in one table; result_table names each row's own, columns that it lacks are null."""
+    empty = spark.createDataFrame([], RESULT_ROW_SCHEMA)
+    found = [df.withColumn("result_table", F.lit(name)) for name, df in read_result_tables(spark, out_dir).items()]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found, empty)
+    return every.select(*(F.col(f.name).cast(f.dataType) for f in empty.schema))
+
+
+def fleet_result_tables_read(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What the nightly batch stored, as the serving side loads it. Without ``out_dir``, the batch runs first."""
+    if out_dir is None:
+        out_dir = run_dir(spark, "fleet_batch")
+        fleet_batch_job(spark, tables_dir, out_dir)
+    return all_result_rows(spark, out_dir)
+
+
 def fleet_batch_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the nightly batch and return one row per written table with its row count."""
     out = out_dir or run_dir(spark, "fleet_batch")

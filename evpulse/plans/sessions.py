@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evpulse.operators import charging, samples, sessions
+from evpulse.operators import charging, places, samples, sessions
 from evpulse.plans import monitor, tables
 from evpulse.plans.sql import ALERTS, VALID_SAMPLES, mean
 
@@ -43,6 +43,12 @@ def battery_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charging.battery_capacity(charging_sessions(spark, tables_dir))
 
 
+def charging_places(spark: SparkSession, tables_dir: str, radius_m: float = places.RADIUS_M) -> DataFrame:
+    """Where the fleet charges, how often and how much."""
+    rows = samples_with_status(spark, tables_dir, sessions.CHARGING)
+    return places.charging_places(sessions.charging_sessions(rows, position=True), radius_m)
+
+
 # Reference SQL (DuckDB) of the queries above, compared with them by the tests.
 
 

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from evpulse.plans import deliveries, fleet, health, jobs, monitor, profiles, segments, sessions
+from evpulse.plans import deliveries, fleet, health, jobs, monitor, patterns, profiles, segments, sessions
 from evpulse.streaming import monitor as streaming
 
 # Each query with the reference SQL kept beside its code.
@@ -71,6 +71,10 @@ CASES = {
     "incident_context": (sessions.incident_context, sessions.INCIDENT_CONTEXT_SQL),
     "charging_demand": (sessions.charging_demand, sessions.CHARGING_DEMAND_SQL),
     "battery_capacity": (sessions.battery_capacity, sessions.BATTERY_CAPACITY_SQL),
+    "sensor_outliers": (patterns.sensor_outliers, patterns.SENSOR_OUTLIERS_SQL),
+    "event_sequences": (patterns.event_sequences, patterns.EVENT_SEQUENCES_SQL),
+    "power_percentiles": (patterns.power_percentiles, patterns.POWER_PERCENTILES_SQL),
+    "snapshot_diff": (patterns.snapshot_diff, patterns.SNAPSHOT_DIFF_SQL),
     "telemetry_delivery_ingest": (deliveries.telemetry_delivery_ingest, deliveries.TELEMETRY_DELIVERY_INGEST_SQL),
     "daily_health_inputs_job": (deliveries.daily_health_inputs_job, deliveries.DAILY_HEALTH_INPUTS_SQL),
     "high_value_segments": (segments.high_value_segments, segments.HIGH_VALUE_SEGMENTS_SQL),
