@@ -22,6 +22,8 @@ from evpulse.llm.linking import BROADCAST_ROWS
 UNITS, STRETCH, SIDE_BY_SIDE = 8, 64, 2048
 #: Documents per language, at most, that the network learns from, and the size and number of training steps.
 SAMPLE_ROWS, BATCH, STEPS, RATE, SEED = 500, 256, 300, 0.02, 11
+#: Bytes of one document, at most, that the network learns from. Predictions read whole texts.
+SAMPLE_BYTES = 1 << 14
 #: Stands after a text's end; its gate is shut, so the state stays as it is.
 PAD = 256
 UNKNOWN = "und"
@@ -157,15 +159,20 @@ def fit_language(texts: pa.Array, languages: list[str], steps: int = STEPS) -> L
 
 
 def train_language(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Learns from ``docs`` (doc_id, text, lang) that aren't held out: about ``rows`` of each language, chosen by a hash."""
+    """Learns from ``docs`` (doc_id, text, lang) that aren't held out: about ``rows`` of each language, chosen by a hash.
+
+    Of a long text, SAMPLE_BYTES from a place chosen by the hash are brought to the driver.
+    """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out()).select("doc_id", "text", "lang")
     counts = checkpointed(known.groupBy("lang").agg(F.count("*").alias("n")))
     # One row per language: sent to the texts, which would otherwise meet language by language in a few tasks.
     counts = F.broadcast(counts) if counts.count() <= BROADCAST_ROWS else counts
     share = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(1 << 20)) / (1 << 20)
-    sample = known.join(counts, "lang").where(share < rows / F.col("n")).select("lang", "doc_id", "text").toArrow()
+    room = F.greatest(F.octet_length("text") - SAMPLE_BYTES, F.lit(0))
+    part = F.substring(F.col("text").cast("binary"), F.pmod(F.xxhash64("doc_id", "lang"), room + 1).cast("int") + 1, F.lit(SAMPLE_BYTES))
+    sample = known.join(counts, "lang").where(share < rows / F.col("n")).select("lang", "doc_id", part.alias("text")).toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("doc_id", "ascending")])
-    return fit_language(sample["text"].combine_chunks() if len(sample) else pa.array([], pa.string()), sample["lang"].to_pylist())
+    return fit_language(sample["text"].combine_chunks() if len(sample) else pa.array([], pa.binary()), sample["lang"].to_pylist())
 
 
 def languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

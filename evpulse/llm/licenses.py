@@ -6,6 +6,7 @@ substring search; only their surroundings are then matched with a bounded number
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -54,14 +55,13 @@ def places(text: bytes, part: bytes) -> Iterator[int]:
         at = text.find(part, at + 1)
 
 
-def matches(pattern: regex.Pattern, text: bytes, start: int, stop: int, least: int) -> Iterator[regex.Match]:
-    """All matches, in order. The pattern jumps to the best match ahead, so the text before each is searched again, if it
-    has the ``least`` length of a match."""
-    for m in pattern.finditer(text, start, stop):
-        if m.start() - start >= least:
-            yield from matches(pattern, text, start, m.start(), least)
-        yield m
-        start = m.end()
+def near(starts: list[int], width: int) -> Iterator[tuple[int, int]]:
+    """First and last of each group of ``starts`` (sorted) that lie within ``width``."""
+    at = 0
+    while at < len(starts):
+        first, stop = starts[at], bisect_right(starts, starts[at] + width)
+        yield first, starts[stop - 1]
+        at = stop
 
 
 class NoticeSearch:
@@ -74,20 +74,18 @@ class NoticeSearch:
         text = b" " + b" ".join(words) + b" "
         found = [(p.label, at, at + len(part) - 1, 0, True) for p, part in self.phrases for at in places(text, part)]
         for notice, parts, pattern in self.notices:
-            around, seen = [], -1
-            for start in sorted({at - offset for offset, part in parts for at in places(text, part)}):
-                a, b = max(0, start - 2 * notice.edits), start + len(notice.text) + 2 * notice.edits + 1
-                if around and a <= around[-1][1]:
-                    around[-1][1] = b
-                else:
-                    around.append([a, b])
-            for a, b in around:
-                # Whole words at both ends, so that a cut never looks like a border of a word.
-                a, b = text.rfind(b" ", 0, a + 1) + 1, text.find(b" ", min(b, len(text) - 1))
-                for m in matches(pattern, text, a, b, len(notice.text) - notice.edits):
-                    if m.start() > seen:
-                        seen = m.end()
-                        found.append((notice.label, m.start() - 1, m.end(), sum(m.fuzzy_counts), False))
+            seen, slack = 0, 2 * notice.edits
+            for first, last in near(sorted({at - offset for offset, part in parts for at in places(text, part)}), slack):
+                if last + slack < seen:
+                    continue
+                # The surroundings have room for one notice. Whole words at both ends, so that a cut never looks like a border of a word.
+                a, size = text.rfind(b" ", 0, max(0, first - slack, seen) + 1) + 1, len(notice.text) + slack + 1
+                if m := pattern.search(text, a, text.find(b" ", min(last + size, len(text) - 1))):
+                    # A piece may also occur shortly before the notice; then its last words were out of reach.
+                    if any(m.fuzzy_counts) and m.start() > last:
+                        m = pattern.search(text, a, text.find(b" ", min(m.start() + size, len(text) - 1)))
+                    seen = m.end()
+                    found.append((notice.label, m.start() - 1, m.end(), sum(m.fuzzy_counts), False))
         out, word, at = [], 0, 1
         for label, start, stop, edits, exact in sorted(found, key=lambda x: x[1]):
             word, at = word + text.count(b" ", at, max(at, start + 1)), max(at, start + 1)

@@ -96,7 +96,10 @@ def fit_quality(texts: list[np.ndarray], good: np.ndarray) -> QualityModel:
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Learns from ``labels`` (doc_id, quality) of documents that aren't held out: the ``rows`` with the lowest hashes."""
+    """Learns from ``labels`` (doc_id, quality) of documents that aren't held out: the ``rows`` with the lowest hashes.
+
+    A document with several labels counts with the lowest.
+    """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
@@ -105,9 +108,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -
             features = pa.array([indicators(t) for t in texts_of(batch.column("text"))], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), features], names=["doc_id", "quality", "features"])
 
-    # The sample has a fixed number of rows, so it may be broadcast and its features brought to the driver.
-    sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), "text").limit(2 * rows)
-    found = sample.mapInArrow(run, "doc_id long, quality int, features array<int>").toArrow().sort_by("doc_id")
+    # The sample has a fixed number of rows, so it may be broadcast. Only features leave the tasks, SIZE for a text at most.
+    sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), "text")
+    found = sample.mapInArrow(run, "doc_id long, quality int, features array<int>").limit(2 * rows).toArrow().sort_by("doc_id")
     texts = found["features"].combine_chunks() if len(found) else []
     return fit_quality([t.values.to_numpy() for t in texts], found["quality"].to_numpy() == 1)
 

@@ -29,14 +29,14 @@ def row_bytes() -> F.Column:
 
 
 def write_shuffled(docs: DataFrame, path: str, seed: int = SEED, bucket_bytes: int = BUCKET_BYTES) -> None:
-    """Writes all rows and columns of ``docs`` (with a ``text``) to ``path`` as shuffled buckets.
+    """Writes all rows of ``docs`` (with a ``text``) to ``path`` as shuffled buckets.
 
-    Adds bucket and place, the row's place in its bucket. Rows are dealt by their position in the input, so neither
-    repeated rows nor null ids crowd a bucket.
+    Stores the columns of ``docs`` as row, with bucket and place, the row's place in its bucket. Rows are dealt by their
+    position in the input, so neither repeated rows nor null ids crowd a bucket.
     """
     total = docs.agg(F.sum(row_bytes())).first()[0] or 0
     buckets = max(MIN_BUCKETS, -(-total // bucket_bytes))
-    dealt = docs.withColumn("place", F.monotonically_increasing_id())
+    dealt = docs.select(F.struct("*").alias("row")).withColumn("place", F.monotonically_increasing_id())
     dealt = dealt.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "place"), F.lit(buckets)).cast("long"))
 
     def shuffle(rows: pa.Table) -> pa.Table:
@@ -51,7 +51,8 @@ def write_shuffled(docs: DataFrame, path: str, seed: int = SEED, bucket_bytes: i
 def read_shards(spark: SparkSession, path: str, shards: int = SHARDS) -> DataFrame:
     """The rows that ``write_shuffled`` wrote, with shard (from 0) and slot, the row's place in its shard.
 
-    Row counts of shards differ by one at most. With fewer rows than shards the last shards are empty.
+    Row counts of shards differ by one at most. With fewer rows than shards the last shards are empty. Columns of the rows
+    named shard or slot are replaced.
     """
     rows = spark.read.parquet(path)
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("n"))
@@ -65,7 +66,16 @@ def read_shards(spark: SparkSession, path: str, shards: int = SHARDS) -> DataFra
     shard = F.when(at < border, F.floor(at / (size + 1))).otherwise(larger + F.floor(after / max(size, 1)))
     slot = F.when(at < border, at % (size + 1)).otherwise(after % max(size, 1))
     placed = rows.join(F.broadcast(sizes) if buckets < BROADCAST_ROWS else sizes, "bucket")
-    return placed.withColumn("shard", shard.cast("int")).withColumn("slot", slot.cast("long")).drop("bucket", "place", "before")
+    return placed.select("row.*", shard.cast("int").alias("_shard"), slot.cast("long").alias("_slot")).drop("shard", "slot").withColumnsRenamed({"_shard": "shard", "_slot": "slot"})
+
+
+def write_shards(docs: DataFrame, work_path: str, path: str, shards: int = SHARDS, seed: int = SEED) -> None:
+    """Shuffles ``docs`` and writes every shard to ``<path>/shard=<n>``; slot is a row's place in its shard.
+
+    Each bucket lies in one shard or at the border of two, so no further shuffle is needed. ``work_path`` holds the buckets.
+    """
+    write_shuffled(docs, work_path, seed)
+    read_shards(docs.sparkSession, work_path, shards).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from evpulse.llm import embeddings, sharding
 from evpulse.llm.embeddings import near_duplicates
-from evpulse.llm.sharding import read_shards, write_shuffled
+from evpulse.llm.sharding import read_shards, write_shards, write_shuffled
+from pyspark.sql import functions as F
 
 
 @pytest.mark.parametrize("group_rows", [2048, 30])
@@ -45,3 +46,13 @@ def test_more_shards_than_rows_and_no_rows(docs, no_docs, spark, tmp_path):
     assert sorted((r.shard, r.slot) for r in read_shards(spark, str(tmp_path / "few"), 5).collect()) == [(0, 0), (1, 0), (2, 0)]
     write_shuffled(no_docs, str(tmp_path / "none"))
     assert read_shards(spark, str(tmp_path / "none"), 5).count() == 0
+
+
+def test_stored_shards_keep_columns_with_any_name(docs, spark, texts, tmp_path):
+    names = ["before", "place", "bucket", "row", "shard", "slot"]
+    rows = docs.select("doc_id", "text", *(F.col("n").alias(c) for c in names))
+    write_shards(rows, str(tmp_path / "work"), str(tmp_path / "shards"), 4)
+    got = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(p.name for p in (tmp_path / "shards").glob("shard=*")) == [f"shard={i}" for i in range(4)]
+    assert sorted((str(r.doc_id), r.before, r.place, r.bucket, r.row) for r in got.collect()) == sorted((str(i),) * 5 for i, _ in texts)
+    assert got.select("shard", "slot").distinct().count() == len(texts)

@@ -3,9 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from evpulse.llm import language
 from evpulse.llm.language import PAD, LanguageModel, languages, train_language
 from evpulse.llm.quality import quality_scores, train_quality
+from pyspark.sql import functions as F
 
 SOUNDS = {"xa": ["ta", "ri", "mon", "ku "], "yb": ["sch", "ung ", "ver", "ei"], "zc": ["ção ", "lhe", "nh", "os "]}
 
@@ -46,6 +49,16 @@ def test_languages_of_held_out_texts(corpus, docs, texts):
     assert all(0 <= r.score <= 1 for r in found.values()) and len(found) == len({i for i, _ in texts})
 
 
+def test_only_bounded_parts_of_long_texts_are_learned_from(spark, corpus, monkeypatch):
+    long = corpus.withColumn("text", F.when(F.col("doc_id") < 5, F.repeat("text", 20_000)).otherwise(F.col("text")))
+    learned = []
+    monkeypatch.setattr(language, "fit_language", lambda texts, names: learned.append(texts))
+    train_language(long)
+    assert learned[0].type == pa.binary() and max(len(t.as_py()) for t in learned[0]) == language.SAMPLE_BYTES
+    model = train_quality(long.drop("quality"), corpus.select("doc_id", "quality"))
+    assert quality_scores(corpus, model).where("predicted <> quality").count() < 45
+
+
 def test_gradients_equal_measured_slopes():
     model, random_codes = LanguageModel.fresh(["a", "b", "c"], 4), np.random.default_rng(0)
     codes, truth = random_codes.integers(0, 255, (10, 6)).astype(np.intp), np.array([0, 1, 2, 0, 1, 2])
