@@ -82,6 +82,16 @@ def with_seq(samples: DataFrame, keys: tuple[str, ...] = ("vehicle_id",),
     return out.withColumn("seq", (F.col("_before") + F.col("_at") - 1).cast("long")).drop("_hour", "_at", "_before")
 
 
+def with_vehicle_values(rows: DataFrame, values: DataFrame, time: str = "ts") -> DataFrame:
+    """``rows`` with the columns of ``values``, which has one row per vehicle; null for vehicles that it lacks.
+
+    The join is by vehicle and hour, so the rows of a busy vehicle spread over many tasks.
+    """
+    rows = rows.withColumn("_hour", hour_of(time))
+    hours = rows.select("vehicle_id", "_hour").distinct().join(values, "vehicle_id")
+    return rows.join(hours, ["vehicle_id", "_hour"], "left").drop("_hour")
+
+
 def with_halo(df: DataFrame, before: int, after: int, block_rows: int = SAMPLES.block_rows) -> DataFrame:
     """Key rows by block of ``seq`` and copy edge rows into neighbouring blocks.
 

@@ -100,8 +100,8 @@ _RAW_COLUMNS = ("vehicle_id", "overall_score", "overall_level", "component_score
 def upsert_health_history(spark: SparkSession, batch: DataFrame, state_dir: str) -> int:
     """Merge a batch of saved (text) reports into the current-report table under ``state_dir``.
 
-    Each version adds to ``seen`` the log rows that are new, once each and as saved, and replaces ``current``, which has
-    one latest row per vehicle. The latest row is the greatest by a total order, so replaying a batch or merging in
+    Each version adds to ``seen`` the log rows that are new, once each and as saved, and changes ``current``, which has
+    one latest row per vehicle, in the buckets of the batch's vehicles only. The latest row is the greatest by a total order, so replaying a batch or merging in
     another order gives the same table. Returns the committed version.
     """
     new = batch.select(*_RAW_COLUMNS).distinct()
@@ -109,18 +109,19 @@ def upsert_health_history(spark: SparkSession, batch: DataFrame, state_dir: str)
     if seen is not None:
         # Only the history of the batch's vehicles is compared.
         new = new.subtract(seen.join(new.select("vehicle_id").distinct(), "vehicle_id", "left_semi").select(*_RAW_COLUMNS))
-    candidates, old = new.withColumn("report_count", F.lit(1).cast("long")), store.read_version(spark, state_dir, "current")
+    candidates = new.withColumn("report_count", F.lit(1).cast("long"))
+    old = store.read_buckets(spark, state_dir, "current", store.touched_buckets(new, "vehicle_id"))
     if old is not None:
         candidates = candidates.unionByName(old)
     keyed = candidates.withColumn("_score_key", F.coalesce(F.col("overall_score"), F.lit(float("-inf"))))
     current = keyed.groupBy("vehicle_id").agg(
         F.max_by(F.struct(*_RAW_COLUMNS), F.struct(*_REPORT_ORDER)).alias("_w"), F.sum("report_count").alias("report_count"))
-    return store.commit(spark, state_dir, {"seen": new, "current": current.select("_w.*", "report_count")})
+    return store.commit(spark, state_dir, {"seen": new}, {"current": (current.select("_w.*", "report_count"), ("vehicle_id",))})
 
 
 def current_health(spark: SparkSession, state_dir: str) -> DataFrame:
     """The merged current-report table, decoded (scores as a map, alerts as an array)."""
-    cur = store.read_version(spark, state_dir, "current")
+    cur = store.read_buckets(spark, state_dir, "current")
     if cur is None:
         raise ValueError(f"no committed health history under {state_dir}")
     decoded = cur.select(

@@ -211,10 +211,10 @@ def harvest_batch(spark: SparkSession, responses: DataFrame, state_dir: str) ->
     keeping the earliest, and malformed or unknown-source responses are listed in
     ``rejected``. All three tables are committed together, so a stop before the
     commit leaves the previous version in force and a rerun redoes the batch. A
-    version holds the whole listing, but only its own processed and rejected ids.
+    version holds the buckets of the listing that the batch changed, and its own
+    processed and rejected ids.
     """
     processed = store.read_all_versions(spark, state_dir, "processed")
-    listing = store.read_version(spark, state_dir, "listing")
     batch = responses.select("response_id", "source", "body").dropDuplicates(["response_id"])
     if processed is not None:
         batch = batch.join(processed, "response_id", "left_anti")
@@ -223,17 +223,18 @@ def harvest_batch(spark: SparkSession, responses: DataFrame, state_dir: str) ->
         new_listings = catalog.catalog_normalize(batch)
         merged = new_listings.select(
             "source", "id", "response_id", "pos", "title", "doi", "url", "published_date")
+        listing = store.read_buckets(spark, state_dir, "listing", store.touched_buckets(merged, "source", "id"))
         if listing is not None:
             merged = listing.unionByName(merged)
         kept = catalog.catalog_dedup(merged, with_copies=False)
         bad = batch.where(~catalog.is_listable()).select("response_id", "source")
-        return store.commit(spark, state_dir, {"listing": kept, "processed": batch.select("response_id"), "rejected": bad})
+        return store.commit(spark, state_dir, {"processed": batch.select("response_id"), "rejected": bad}, {"listing": (kept, ("source", "id"))})
     finally:
         batch.unpersist()
 
 
 def catalog_listing(spark: SparkSession, state_dir: str) -> DataFrame:
-    listing = store.read_version(spark, state_dir, "listing")
+    listing = store.read_buckets(spark, state_dir, "listing")
     if listing is None:
         raise ValueError(f"no committed listing under {state_dir}")
     return listing

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from evpulse.config import WINDOWS, WindowSettings
 from evpulse.operators import windows
-from evpulse.operators.samples import hour_of
+from evpulse.operators.samples import with_vehicle_values
 from evpulse.schema import TELEMETRY_COLUMNS, TELEMETRY_SCHEMA
 from evpulse.session import run_dir
 from evpulse.sources import store
@@ -33,13 +33,6 @@ def clocks(held: DataFrame, late_s: int) -> DataFrame:
     return held.groupBy("vehicle_id").agg((F.max("ts") - F.make_dt_interval(secs=F.lit(late_s))).alias("closed"))
 
 
-def with_clock(rows: DataFrame, clock: DataFrame, time: str, name: str = "closed") -> DataFrame:
-    """``rows`` with their vehicle's clock, null for a new vehicle. The join is by vehicle and hour, which spreads a busy vehicle."""
-    rows = rows.withColumn("_hour", hour_of(time))
-    hours = rows.select("vehicle_id", "_hour").distinct().join(clock.withColumnRenamed("closed", name), "vehicle_id")
-    return rows.join(hours, ["vehicle_id", "_hour"], "left").drop("_hour")
-
-
 def last_end(ts: str, s: WindowSettings) -> Column:
     """The end of the last window that holds a sample."""
     step = s.slide_s * 1_000_000
@@ -48,10 +41,10 @@ def last_end(ts: str, s: WindowSettings) -> Column:
 
 def final_windows(rows: DataFrame, before: DataFrame, now: DataFrame | None, s: WindowSettings) -> DataFrame:
     """The windows over ``rows`` that became final between two states of the clocks; without ``now``, all that were open."""
-    found = with_clock(windows.time_windows(rows, s.size_s, s.slide_s), before, "window_start", "before")
+    found = with_vehicle_values(windows.time_windows(rows, s.size_s, s.slide_s), before.withColumnRenamed("closed", "before"), "window_start")
     found = found.where("before is null or window_end > before").drop("before")
     if now is not None:
-        found = with_clock(found, now, "window_start").where("window_end <= closed").drop("closed")
+        found = with_vehicle_values(found, now, "window_start").where("window_end <= closed").drop("closed")
     return found
 
 
@@ -72,8 +65,8 @@ def start_final_windows(samples: DataFrame, sink: str, checkpoint: str, late_s:
         spark = batch.sparkSession
         held = open_samples(spark, checkpoint, number - 1)
         before = clocks(held, late_s)
-        still_open = with_clock(held, before, "ts").where(last_end("ts", s) > F.col("closed")).select(*SAMPLE)
-        timed = with_clock(batch.select(*SAMPLE), before, "ts")
+        still_open = with_vehicle_values(held, before).where(last_end("ts", s) > F.col("closed")).select(*SAMPLE)
+        timed = with_vehicle_values(batch.select(*SAMPLE), before)
         timed.where("ts < closed").select(*SAMPLE).write.mode("overwrite").parquet(f"{sink}/late/batch={number}")
         rows = still_open.union(timed.where("closed is null or ts >= closed").select(*SAMPLE)).dropDuplicates()
         rows.withColumn("number", F.lit(number).cast("long")).write.mode("overwrite").parquet(f"{checkpoint}/open/slot={number % 2}")

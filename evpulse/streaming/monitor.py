@@ -42,7 +42,7 @@ _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def number_new_samples(held: DataFrame, batch: DataFrame) -> DataFrame:
     """The samples of ``batch`` that are accepted, with ``seq`` going on from the samples ``held`` of each vehicle."""
     last = held.groupBy("vehicle_id").agg(F.max("ts").alias("_last"), (F.max("seq") + 1).alias("_count"))
-    timely = batch.select(*_SAMPLE).join(last, "vehicle_id", "left").where("_last is null or ts >= _last")
+    timely = ordered.with_vehicle_values(batch.select(*_SAMPLE), last).where("_last is null or ts >= _last")
     both = timely.drop("_last").unionByName(held.select(*_SAMPLE, F.col("seq").alias("_known")), allowMissingColumns=True)
     placed = both.withColumn("_hour", ordered.hour_of("ts")).repartition("vehicle_id", "_hour")
     distinct = placed.groupBy(*_SAMPLE, "_hour").agg(F.max("_known").alias("_known"), F.max("_count").alias("_count"))
@@ -54,7 +54,7 @@ def samples_to_hold(rows: DataFrame, s: WindowSettings = WINDOWS) -> DataFrame:
     """Of numbered ``rows``, those that later windows need, and those at each vehicle's last time, to recognise repeats."""
     ends = rows.groupBy("vehicle_id").agg(F.max("ts").alias("_last"), (F.max("seq") + 1).alias("_count"))
     next_start = F.greatest(F.lit(0), F.floor((F.col("_count") - s.rows) / s.slide_rows) + 1) * s.slide_rows
-    marked = rows.join(ends, "vehicle_id").withColumn("open", F.col("seq") >= next_start)
+    marked = ordered.with_vehicle_values(rows, ends).withColumn("open", F.col("seq") >= next_start)
     return marked.where(F.col("open") | (F.col("ts") == F.col("_last"))).select(*_HELD_SCHEMA.fieldNames())
 
 

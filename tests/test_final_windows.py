@@ -49,7 +49,7 @@ def test_windows_are_final_per_vehicle_and_late_samples_are_kept(spark, scratch)
 
 def test_a_hot_vehicle_is_joined_hour_by_hour(spark):
     rows = samples.valid_samples(frame(spark, [dict(sample("EV-A", i), timestamp=stamp(i, 600_000)) for i in range(60)]))
-    joined = final.with_clock(rows, final.clocks(rows, 0), "ts")
+    joined = samples.with_vehicle_values(rows, final.clocks(rows, 0))
     counts = defaultdict(int)
     for r in joined.collect():
         counts[r.closed] += 1

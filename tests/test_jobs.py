@@ -96,6 +96,21 @@ def test_harvest_restart_adds_nothing_twice(spark, scratch):
     assert store.read_all_versions(spark, state, "processed").count() == 8
 
 
+def test_a_batch_rewrites_only_its_own_buckets(spark, scratch):
+    table = lambda rows: spark.createDataFrame(rows, "k long, x long")
+    store.commit(spark, scratch, {}, {"t": (table([(i, 0) for i in range(500)]), ("k",))})
+    few = table([(3, 1), (4, 1)])
+    touched = store.touched_buckets(few, "k")
+    old = store.read_buckets(spark, scratch, "t", touched)
+    assert 2 <= old.count() < 100
+    store.commit(spark, scratch, {}, {"t": (old.where("k not in (3, 4)").union(few), ("k",))})
+    assert sorted(os.listdir(f"{scratch}/v=2/t/rows"))[-len(touched):] == sorted(f"bucket={b}" for b in touched)
+    assert {tuple(r) for r in store.read_buckets(spark, scratch, "t").collect()} == {(i, int(i in (3, 4))) for i in range(500)}
+    # A step that stops before its commit changes nothing.
+    few.write.parquet(f"{scratch}/v=3/t/rows/bucket=0")
+    assert store.read_buckets(spark, scratch, "t").count() == 500
+
+
 def log_rows():
     """Made-up saved reports, with re-runs at the same time and a repeated row."""
     t1, t2 = datetime(2024, 3, 1, 8), datetime(2024, 3, 2, 8)
