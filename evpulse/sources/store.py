@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Buckets of a table that is stored by key.
-BUCKETS = 64
+BUCKETS = 32
 
 
 def try_read(spark: SparkSession, path: str) -> DataFrame | None:
