@@ -23,7 +23,7 @@ from evpulse.llm.common import LOWERED, by_bytes, checkpointed, read_table, text
 MIN_COUNT, ABSORBED, TOP = 10, 0.5, 2000
 UNKNOWN = "und"
 #: Bytes of text whose stripes are made together; one longer text is still read in chunks.
-BATCH, CHUNK = 16 << 20, 1 << 20
+BATCH, CHUNK = 8 << 20, 1 << 20
 #: Stripes of words that make up more than a thousandth of the corpus, of which there can't be more than a thousand, are dealt
 #: into this many parts by the next word.
 WIDE, PARTS = 0.001, 64
