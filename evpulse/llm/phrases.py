@@ -69,21 +69,29 @@ class Words:
             pieces.append(found[first])
             total, inside, borders = running[-1], kinds[-1] == INSIDE, found[-1]
             scale, back = (int(p[-1]) * s & (1 << 64) - 1 for p, s in ((self.up, scale), (self.down, back)))
+        del data, kinds, edges, running, found
         starts, ends, pieces = map(np.concatenate, (starts, ends, pieces))
-        numbers = (np.concatenate(sums[1]) - np.concatenate(sums[0])) * np.concatenate(unscaled)
+        numbers = np.concatenate(sums.pop())
+        numbers -= np.concatenate(sums.pop())
+        numbers *= np.concatenate(unscaled)
+        del unscaled
         known = {lang: xxhash.xxh64_intdigest(lang, self.seed) for lang in set(langs)}
         text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
         numbers ^= np.array([known[lang] for lang in langs], np.uint64)[text]
-        numbers = (numbers ^ (numbers >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
-        return joined, starts, ends, (numbers ^ (numbers >> np.uint64(29))).view(np.int64), pieces
+        del text
+        numbers ^= numbers >> np.uint64(32)
+        numbers *= np.uint64(0x9E3779B97F4A7C15)
+        numbers ^= numbers >> np.uint64(29)
+        return joined, starts, ends, numbers.view(np.int64), pieces
 
 
-def batches_of_words(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[tuple]:
+def batches_of_words(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The number and piece of every word, for one batch of texts after another."""
     words = Words(seed)
     for batch in by_bytes(batches, "text", BATCH):
         if batch.num_rows:
             langs = batch.column("lang").to_pylist()
-            yield words.split(list(texts_of(batch.column("text"))), langs)
+            yield words.split(list(texts_of(batch.column("text"))), langs)[3:]
 
 
 def word_table(docs: DataFrame, seed: int) -> DataFrame:
@@ -113,7 +121,7 @@ def stripes(docs: DataFrame, seed: int, wide: np.ndarray, frequent: np.ndarray |
     shared = docs.sparkSession.sparkContext.broadcast(frequent) if frequent is not None else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *_, ids, pieces in batches_of_words(batches, seed):
+        for ids, pieces in batches_of_words(batches, seed):
             known, at = np.unique(ids, return_inverse=True)
             follows = pieces[1:] == pieces[:-1]
             prefix, after = at[:-1], at[1:]
@@ -125,8 +133,14 @@ def stripes(docs: DataFrame, seed: int, wide: np.ndarray, frequent: np.ndarray |
                 first, second = known[pairs // len(known)], known[pairs % len(known)]
             else:
                 first, second = known, np.zeros(len(known), np.int64)
-            parts = np.where(np.isin(first, wide)[prefix], known[after] % PARTS, 0)
-            codes, n = np.unique(((prefix * PARTS + parts) * len(known) + after)[follows], return_counts=True)
+            del ids, pieces, at
+            prefix, after = prefix[follows], after[follows]
+            codes = prefix * PARTS
+            codes += np.where(np.isin(first, wide)[prefix], known[after] % PARTS, 0)
+            codes *= len(known)
+            codes += after
+            del prefix, after, follows
+            codes, n = np.unique(codes, return_counts=True)
             stripe, after = np.divmod(codes, max(len(known), 1))
             starts = np.flatnonzero(np.diff(stripe, prepend=-1))
             borders = pa.array(np.append(starts, len(codes)).astype(np.int32))
