@@ -142,7 +142,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame
     roots = components(found.select("a", "b")).withColumnRenamed("node", "class")
     named = classes.join(degrees, "class", "left").join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
     named = checkpointed(named.select("label", "embedding", "first", "root", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links")))
-    lowest = named.groupBy("root").agg(F.min("first").alias("component_id"))
+    # Written first: Spark splits the rows of a very large component only if both sides of the join come as plain rows.
+    lowest = checkpointed(named.groupBy("root").agg(F.min("first").alias("component_id")))
     named = named.join(lowest, "root").select("label", "embedding", "n_links", "component_id")
     linked = vectors.where("usable").join(named, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
     alone = vectors.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))

@@ -123,7 +123,8 @@ def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     classes = checkpointed(marked.groupBy("bits").agg(F.min("doc_id").alias("first")))
     linked = checkpointed(components(links(classes.select("bits"), max_bits)))
     rooted = classes.join(linked.withColumnRenamed("node", "bits"), "bits", "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
-    lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    # Written first: Spark splits the rows of a very large component only if both sides of the join come as plain rows.
+    lowest = checkpointed(rooted.groupBy("root").agg(F.min("first").alias("component_id")))
     named = rooted.join(lowest, "root").select("bits", "component_id")
     return marked.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
