@@ -29,14 +29,14 @@ def vehicle_clusters(scaled: DataFrame, s: ClusterSettings = CLUSTERS) -> DataFr
     member mean of the cluster. Warns if the best run stopped at ``s.max_iter`` iterations.
     """
     feats = s.features
-    points = scaled.select("vehicle_id", *feats).persist()
+    points = scaled.select("vehicle_id", *feats).checkpoint()
     n = points.count()
     # k-means cannot place more centres than there are distinct points; with fewer
     # distinct points than k, each distinct point becomes its own cluster.
     k = min(s.k, n, points.select(*feats).distinct().limit(s.k).count())
     # One k-means iteration is a job per restart over this table; size its partitions to
     # the number of vehicles so that small fleets do not pay for empty tasks.
-    points = points.repartition(max(1, -(-n // POINTS_PER_PARTITION))).persist()
+    points = points.repartition(max(1, -(-n // POINTS_PER_PARTITION)))
     if k <= 1:
         one = points.select("vehicle_id", *feats, F.lit(0).alias("cluster"))
     else:
@@ -51,6 +51,7 @@ def vehicle_clusters(scaled: DataFrame, s: ClusterSettings = CLUSTERS) -> DataFr
         # together lets the scheduler run them side by side. The lowest cost wins, ties by seed.
         with ThreadPoolExecutor(max_workers=min(s.restarts, 8)) as pool:
             fits = list(pool.map(fit, range(s.restarts)))
+        assembled.unpersist()
         best = min(fits, key=lambda f: (f[0], f[1]))
         best = (best[0], best[2])
         model = best[1]

@@ -42,9 +42,9 @@ def user_profiles_from(samples_df: DataFrame) -> DataFrame:
     """Profiles of the given valid samples: statistics, clusters, tags and types.
 
     The per-vehicle statistics (one row per vehicle) feed both the clustering and
-    the tags, so they are cached rather than aggregated from the samples twice.
+    the tags, so they are checkpointed rather than aggregated from the samples twice.
     """
-    stats = vehicles.vehicle_stats(samples_df).persist()
+    stats = vehicles.vehicle_stats(samples_df).checkpoint()
     clusters = clustering.vehicle_clusters(vehicles.scaled_features(stats))
     return profiles.user_profiles(stats, clusters)
 
